@@ -13,6 +13,7 @@ split.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -255,7 +256,7 @@ def _board_update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState)
     Ticks that arrive late but sort earlier never replace the latest; they
     can still become the previous tick. Times are held as epoch microseconds.
     """
-    parts = [f[["timestamp", "seq", "price", "change_percent"]] for f in frames]
+    parts = [f[["timestamp", "seq", "price", "change_percent"]] for f in frames if len(f)]
     rows = pd.concat(parts, ignore_index=True)
     rows = pd.DataFrame(
         {
@@ -272,30 +273,33 @@ def _board_update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState)
             held.append({"ts": ts2, "seq": seq2, "price": p2, "cp": float("nan")})
         rows = pd.concat([pd.DataFrame(held), rows], ignore_index=True)
     top = rows.drop_duplicates("seq").sort_values(["ts", "seq"]).tail(2)
-    last = top.iloc[-1]
-    prev = top.iloc[-2] if len(top) > 1 else None
+    # Read column by column: a whole-row Series would turn the 64-bit seq
+    # into a float and lose its low digits.
+    ts, seqs, prices, cps = (top[c].tolist() for c in ("ts", "seq", "price", "cp"))
+    has_prev = len(seqs) > 1
+    prev_price = float(prices[-2]) if has_prev else None
     state.update(
         (
-            int(last.ts), int(last.seq), float(last.price), float(last.cp),
-            None if prev is None else int(prev.ts),
-            None if prev is None else int(prev.seq),
-            None if prev is None else float(prev.price),
+            int(ts[-1]), int(seqs[-1]), float(prices[-1]), float(cps[-1]),
+            int(ts[-2]) if has_prev else None,
+            int(seqs[-2]) if has_prev else None,
+            prev_price,
         )
     )
-    prev_price = None if prev is None else float(prev.price)
+    price = float(prices[-1])
     changed = (
         prev_price is not None
-        and not pd.isna(prev_price)
-        and not pd.isna(last.price)
-        and prev_price != float(last.price)
+        and not math.isnan(prev_price)
+        and not math.isnan(price)
+        and prev_price != price
     )
     yield pd.DataFrame(
         {
             "symbol": [key[0]],
-            "timestamp": [pd.Timestamp(int(last.ts), unit="us")],
-            "seq": [int(last.seq)],
-            "price": [float(last.price)],
-            "change_percent": [float(last.cp)],
+            "timestamp": [pd.Timestamp(int(ts[-1]), unit="us")],
+            "seq": [int(seqs[-1])],
+            "price": [price],
+            "change_percent": [float(cps[-1])],
             "prev_price": [prev_price],
             "changed": [bool(changed)],
         }
