@@ -45,3 +45,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than the cluster has cores.
+
+    CPU-heavy per-row work (decoding, parsing) on one unsplittable file
+    would otherwise run in a single task. Inputs that already have enough
+    partitions, as any large landed table does, pass through untouched, so
+    no shuffle is added at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -67,15 +67,16 @@ def start_message_ingest(
     """Validate landed messages, store accepted ticks by day and keep rejected
     messages with their reason."""
 
-    def outputs(batch: DataFrame):
-        classified = quotes.classify_messages(batch)
+    def outputs(classified: DataFrame):
         ticks = quotes.accepted_ticks(classified)
         return {
             "ticks": (ticks.withColumn("day", F.to_date("timestamp")), ["day"]),
             "rejects": (quotes.rejected_messages(classified), []),
         }
 
-    writer = messages.writeStream.foreachBatch(idempotent_batch_writer(outputs, out))
+    writer = messages.writeStream.foreachBatch(
+        idempotent_batch_writer(outputs, out, prepare=quotes.classify_messages)
+    )
     return start(writer, checkpoint, trigger)
 
 

@@ -35,17 +35,22 @@ def per_batch_folder(root: str, batch_id: int) -> str:
 
 
 def idempotent_batch_writer(
-    outputs: Callable[[DataFrame], dict[str, tuple[DataFrame, list[str]]]], root: str
+    outputs: Callable[[DataFrame], dict[str, tuple[DataFrame, list[str]]]],
+    root: str,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each output to ``<root>/<name>/batch_id=N``.
 
     ``outputs(batch)`` maps output names to ``(frame, partition columns)``.
     Each write overwrites its batch folder, so a batch that runs twice after
-    a failure replaces its own output instead of adding to it. The batch is
-    persisted while its outputs are written, so its input is read once.
+    a failure replaces its own output instead of adding to it. The batch
+    (after ``prepare``, when given) is persisted while its outputs are
+    written, so shared work runs once per batch.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if prepare is not None:
+            batch = prepare(batch)
         batch.persist()
         try:
             for name, (frame, parts) in outputs(batch).items():
