@@ -198,3 +198,27 @@ def test_load_statuses_follow_the_three_outcomes(spark):
     assert [e["symbol"] for e in summary["results"]] == ["TEST", "INVALID", "EMPTY", "NONE"]
     flat = loads.normalize_bars(payloads).collect()
     assert [(r["symbol"], r["date"], r["close"]) for r in flat] == [("TEST", dt.date(2024, 1, 1), 102.0)]
+
+
+def test_provider_answers_become_statuses(spark):
+    from tickline.sources.provider import fetch_payloads
+
+    # A made-up provider standing in for a remote service.
+    def provider(symbol, period="1d", start=None, end=None):
+        if symbol == "INVALID":
+            raise ConnectionError("Connection failed")
+        if symbol == "EMPTY":
+            return None
+        return {
+            "symbol": symbol,
+            "records": [{"date": "2024-01-01", "open": 100.0, "high": 105.0, "low": 99.0, "close": 102.0, "volume": 1000000}],
+            "record_count": 1,
+            "date_range": {"start": None, "end": None, "period": period},
+        }
+
+    requests = spark.createDataFrame([(0, "TEST"), (1, "INVALID"), (2, "EMPTY")], "position INT, symbol STRING")
+    payloads = fetch_payloads(requests, provider, run_id=3, tasks=2)
+    got = {r["symbol"]: (r["status"], r["records_inserted"], r["error"]) for r in loads.load_status(payloads).collect()}
+    assert got == {"TEST": ("success", 1, None), "INVALID": ("error", None, "Connection failed"), "EMPTY": ("no_data", 0, None)}
+    (bar,) = loads.normalize_bars(payloads).collect()
+    assert (bar["symbol"], bar["date"], bar["volume"]) == ("TEST", dt.date(2024, 1, 1), 1000000)

@@ -131,3 +131,15 @@ def test_sessions_do_not_depend_on_slices(sample):
     one_slice = rows(10_000)
     assert rows(1) == one_slice
     assert sum(r[3] for r in one_slice) == df.count()
+
+
+def test_trailing_stats_over_seconds(sample):
+    rows, df = sample
+    got = {r["seq"]: r for r in signals.trailing_stats(df, 120, slice_seconds=SLICE, unit="seconds").collect()}
+    for seq_rows in _by_symbol(rows).values():
+        for r in seq_rows:
+            frame = [x for x in seq_rows if r[1] - dt.timedelta(seconds=120) <= x[1] <= r[1]]
+            g = got[r[0]]
+            assert g["frame_rows"] == len(frame)
+            assert g["total_volume"] == sum(x[4] for x in frame)
+            assert g["max_price"] == max(x[3] for x in frame)

@@ -102,11 +102,39 @@ def price_changed(ticks: DataFrame, slice_seconds: int = DAY_SECONDS) -> DataFra
     )
 
 
-def trailing_stats(ticks: DataFrame, preceding: int = 60, slice_seconds: int = DAY_SECONDS) -> DataFrame:
-    """Mean and highest price and total volume over each tick and up to
-    ``preceding`` ticks before it, with the frame's tick count."""
-    rows = _framed(ticks, preceding, slice_seconds)
-    frame = _order().rowsBetween(-preceding, 0)
+def trailing_stats(
+    ticks: DataFrame, preceding: int = 60, slice_seconds: int = DAY_SECONDS, unit: str = "rows"
+) -> DataFrame:
+    """Mean and highest price and total volume over each tick and the ticks
+    before it, with the frame's tick count.
+
+    ``unit="rows"``: the tick and up to ``preceding`` ticks before it.
+    ``unit="seconds"``: every tick of the symbol stamped within ``preceding``
+    seconds before it, up to its own second (ticks sharing its second
+    included). For the time frame the halo of a slice is simply the ticks of
+    the last ``preceding`` seconds before it.
+    """
+    if unit == "rows":
+        rows = _framed(ticks, preceding, slice_seconds)
+        frame = _order().rowsBetween(-preceding, 0)
+    elif unit == "seconds":
+        if preceding >= slice_seconds:
+            raise ValueError("a time frame must be shorter than a slice")
+        sliced = distinct_ticks(ticks, slice_seconds)
+        next_start = (F.col("slice") + 1) * slice_seconds
+        halo = (
+            sliced.where(F.unix_seconds("timestamp") >= next_start - preceding)
+            .withColumn("slice", F.col("slice") + 1)
+            .withColumn("own", F.lit(False))
+        )
+        rows = sliced.withColumn("own", F.lit(True)).unionByName(halo)
+        frame = (
+            Window.partitionBy("symbol", "slice")
+            .orderBy(F.unix_seconds("timestamp"))
+            .rangeBetween(-preceding, 0)
+        )
+    else:
+        raise ValueError(f"unknown unit {unit!r}")
     out = rows.select(
         "*",
         F.avg("price").over(frame).alias("avg_price"),
