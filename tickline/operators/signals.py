@@ -9,10 +9,13 @@ a *halo*: copies of exactly the ticks from earlier slices that its frames
 reach back to. Windows then run per ``(symbol, slice)``; results are exact,
 and no task holds more than one slice of one symbol plus ``n`` halo rows.
 
-The halo is found from a small per-slice count table: for each slice the
-running tick count gives every tick a global position, and a tick is copied
-into a later slice only when it lies within ``n`` positions of that slice's
-first tick. Copies per tick are bounded by ``n``.
+The ticks are shuffled once, clustered by ``(symbol, slice)``. The halo comes
+from a second, cheap read: each slice's last ``n`` ticks, picked with a rank
+filter that Spark applies inside every task before the (small) shuffle. A
+tick reaches a later slice when the slices in between hold fewer than ``n``
+ticks together; counting each slice's ticks only up to ``n`` decides that
+exactly, from those last ``n`` ticks alone. The copies are partitioned like
+the ticks, so joining them with the ticks needs no second full shuffle.
 """
 
 from __future__ import annotations
@@ -23,61 +26,64 @@ from pyspark.sql import functions as F
 DAY_SECONDS = 86_400
 
 
-def distinct_ticks(ticks: DataFrame, slice_seconds: int = DAY_SECONDS) -> DataFrame:
-    """One row per tick (rows sharing ``seq`` are copies), with its slice.
-
-    Rows are clustered by ``(symbol, slice)`` once; the de-duplication and
-    every later window reuse that clustering.
-    """
-    sliced = ticks.withColumn(
+def with_slice(ticks: DataFrame, slice_seconds: int = DAY_SECONDS) -> DataFrame:
+    return ticks.withColumn(
         "slice", F.floor(F.unix_seconds("timestamp") / F.lit(slice_seconds)).cast("bigint")
     )
-    return sliced.repartition("symbol", "slice").dropDuplicates(["symbol", "slice", "seq"])
 
 
-def slice_index(sliced: DataFrame, n: int) -> DataFrame:
-    """Per ``(symbol, slice)``: tick count, running count and the later slices
-    (up to ``n``) with the global position of their first tick."""
-    counts = sliced.groupBy("symbol", "slice").agg(F.count(F.lit(1)).alias("cnt"))
-    w = Window.partitionBy("symbol").orderBy("slice")
-    idx = counts.withColumn(
-        "cum_end", F.sum("cnt").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    ).withColumn("start_cum", F.col("cum_end") - F.col("cnt"))
-    return idx.withColumn(
-        "next_slices",
-        F.collect_list(F.struct("slice", "start_cum")).over(w.rowsBetween(1, max(n, 1))),
-    )
-
+def distinct_ticks(ticks: DataFrame, slice_seconds: int = DAY_SECONDS) -> DataFrame:
+    """One row per tick (rows sharing ``seq`` are copies), with its slice,
+    clustered by ``(symbol, slice)``: the one full shuffle."""
+    sliced = with_slice(ticks, slice_seconds)
+    return sliced.repartition("symbol", "slice").dropDuplicates(["symbol", "slice", "seq"])
 
-def with_positions(sliced: DataFrame, idx: DataFrame) -> DataFrame:
-    """Adds ``g`` (0-based position of the tick in its symbol's timeline) and
-    ``r_end`` (1-based position counted from the end of its slice)."""
-    w = Window.partitionBy("symbol", "slice").orderBy(F.desc("timestamp"), F.desc("seq"))
-    ranked = sliced.withColumn("r_end", F.row_number().over(w))
-    joined = ranked.join(idx.select("symbol", "slice", "cum_end"), ["symbol", "slice"])
-    return joined.withColumn("g", F.col("cum_end") - F.col("r_end")).drop("cum_end")
 
+def slice_tails(ticks: DataFrame, n: int, slice_seconds: int = DAY_SECONDS) -> DataFrame:
+    """The last ``n`` distinct ticks of every ``(symbol, slice)`` with
+    ``r_end``, their 1-based position from the end of the slice.
 
-def with_halo(positioned: DataFrame, idx: DataFrame, n: int) -> DataFrame:
-    """Own rows (``own`` true) plus halo copies (``own`` false) re-labelled to
-    the later slices whose first ``n`` frames reach them."""
-    tail = positioned.where(F.col("r_end") <= n).join(
-        idx.select("symbol", "slice", "next_slices"), ["symbol", "slice"]
-    )
-    reach = F.filter("next_slices", lambda s: s["start_cum"] <= F.col("g") + n)
-    halo = (
-        tail.withColumn("target", F.explode(reach))
-        .withColumn("slice", F.col("target.slice"))
-        .drop("target", "next_slices")
+    Copies of a tick share its ``(timestamp, seq)`` and so its dense rank;
+    the rank filter is applied per task before the shuffle, so at most ``n``
+    ticks per slice and task cross the network.
+    """
+    sliced = with_slice(ticks, slice_seconds)
+    from_end = Window.partitionBy("symbol", "slice").orderBy(F.desc("timestamp"), F.desc("seq"))
+    ranked = sliced.withColumn("r_end", F.dense_rank().over(from_end)).where(F.col("r_end") <= n)
+    return ranked.dropDuplicates(["symbol", "slice", "seq"])
+
+
+def halo_rows(tails: DataFrame, n: int, columns: list[str]) -> DataFrame:
+    """Copies of slice tails re-labelled to every later slice whose first
+    frames reach them (``own`` false), hash-partitioned like the ticks.
+
+    Put a symbol's tail ticks in time order. Between a tail tick and the
+    first tail tick of a later slice lie exactly the ticks that separate it
+    from that slice (a slice with ``n`` or more ticks fills the whole
+    distance on its own), so a tick belongs to the halo of each slice whose
+    first tail tick comes within the next ``n`` tail ticks. One forward
+    window over the tails finds those slices; no join is needed.
+    """
+    in_slice = Window.partitionBy("symbol", "slice")
+    timeline = Window.partitionBy("symbol").orderBy("slice", F.desc("r_end"))
+    first_of_slice = F.col("r_end") == F.max("r_end").over(in_slice)
+    marked = tails.withColumn("starts", F.when(first_of_slice, F.col("slice")))
+    ahead = F.collect_list("starts").over(timeline.rowsBetween(1, n))
+    return (
+        marked.withColumn("ahead", ahead)
+        .withColumn("slice", F.explode("ahead"))
+        .select(*columns)
         .withColumn("own", F.lit(False))
+        .repartition("symbol", "slice")
     )
-    return positioned.withColumn("own", F.lit(True)).unionByName(halo)
 
 
-def _framed(ticks: DataFrame, n: int, slice_seconds: int) -> DataFrame:
-    sliced = distinct_ticks(ticks, slice_seconds)
-    idx = slice_index(sliced, n)
-    return with_halo(with_positions(sliced, idx), idx, n)
+def framed(ticks: DataFrame, n: int, slice_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Distinct ticks (``own`` true) plus the halo their ``n``-tick frames
+    need, clustered by ``(symbol, slice)``."""
+    own = distinct_ticks(ticks, slice_seconds)
+    halo = halo_rows(slice_tails(ticks, n, slice_seconds), n, own.columns)
+    return own.withColumn("own", F.lit(True)).unionByName(halo)
 
 
 def _order(*extra) -> Window:
@@ -87,7 +93,7 @@ def _order(*extra) -> Window:
 def price_changed(ticks: DataFrame, slice_seconds: int = DAY_SECONDS) -> DataFrame:
     """Every tick flagged when its price differs from the symbol's previous
     tick; false on the first tick. A NaN on either side is never a change."""
-    rows = _framed(ticks, 1, slice_seconds)
+    rows = framed(ticks, 1, slice_seconds)
     prev = F.lag("price").over(_order())
     out = rows.withColumn("prev_price", prev).where("own")
     changed = (
@@ -115,7 +121,7 @@ def trailing_stats(
     the last ``preceding`` seconds before it.
     """
     if unit == "rows":
-        rows = _framed(ticks, preceding, slice_seconds)
+        rows = framed(ticks, preceding, slice_seconds)
         frame = _order().rowsBetween(-preceding, 0)
     elif unit == "seconds":
         if preceding >= slice_seconds:
@@ -126,6 +132,7 @@ def trailing_stats(
             sliced.where(F.unix_seconds("timestamp") >= next_start - preceding)
             .withColumn("slice", F.col("slice") + 1)
             .withColumn("own", F.lit(False))
+            .repartition("symbol", "slice")
         )
         rows = sliced.withColumn("own", F.lit(True)).unionByName(halo)
         frame = (
@@ -153,7 +160,7 @@ def price_anomalies(
     """Ticks whose price lies ``z`` or more sample standard deviations from the
     mean of the symbol's previous ``n`` ticks (the tick itself excluded).
     Undefined with fewer than two previous ticks or zero deviation."""
-    rows = _framed(ticks, n, slice_seconds)
+    rows = framed(ticks, n, slice_seconds)
     frame = _order().rowsBetween(-n, -1)
     scored = rows.select(
         "*",
@@ -175,36 +182,29 @@ def falling_runs(ticks: DataFrame, k: int = 3, slice_seconds: int = DAY_SECONDS)
     """Runs of at least ``k`` consecutive price falls per symbol.
 
     A tick is a fall when its price is below the previous tick's. A run is
-    keyed by the position of the tick just before it (the last non-fall), a
-    running maximum that crosses slices through the small slice table; runs
-    are then summarised with an ordinary aggregate.
+    keyed by its anchor, the ``(timestamp, seq)`` of the last non-fall tick
+    before it: a running maximum inside the slice, carried across slices
+    through a small per-slice table. Runs are then summarised with an
+    ordinary aggregate.
     """
-    sliced = distinct_ticks(ticks, slice_seconds)
-    idx = slice_index(sliced, 1)
-    rows = with_halo(with_positions(sliced, idx), idx, 1)
+    rows = framed(ticks, 1, slice_seconds)
+    pos = F.struct("timestamp", "seq")
     prev = F.lag("price").over(_order())
-    fall = (
-        prev.isNotNull() & ~F.isnan("price") & ~F.isnan(prev) & (F.col("price") < prev)
-    )
-    flagged = rows.select("*", prev.alias("prev_price"), F.coalesce(fall, F.lit(False)).alias("fall")).where("own")
-    in_slice = Window.partitionBy("symbol", "slice").orderBy("g").rowsBetween(Window.unboundedPreceding, 0)
-    flagged = flagged.withColumn(
-        "anchor_local", F.max(F.when(~F.col("fall"), F.col("g"))).over(in_slice)
-    )
-    # Last non-fall position of all earlier slices, from the per-slice maxima.
-    per_slice = flagged.groupBy("symbol", "slice").agg(
-        F.max(F.when(~F.col("fall"), F.col("g"))).alias("slice_anchor")
-    )
-    carry = per_slice.withColumn(
-        "carry",
-        F.max("slice_anchor").over(
-            Window.partitionBy("symbol").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-        ),
-    ).select("symbol", "slice", "carry")
-    falls = flagged.where("fall").join(carry, ["symbol", "slice"])
-    falls = falls.withColumn("anchor", F.greatest("anchor_local", "carry"))
-    start = F.min_by(F.struct("seq", "timestamp", "prev_price"), "g")
-    end = F.max_by(F.struct("seq", "timestamp", "price"), "g")
+    fall = prev.isNotNull() & ~F.isnan("price") & ~F.isnan(prev) & (F.col("price") < prev)
+    flagged = rows.select(
+        "*", prev.alias("prev_price"), F.coalesce(fall, F.lit(False)).alias("fall")
+    ).where("own")
+    not_fall = F.when(~F.col("fall"), pos)
+    upto = _order().rowsBetween(Window.unboundedPreceding, 0)
+    flagged = flagged.withColumn("anchor_local", F.max(not_fall).over(upto))
+    # Last non-fall of all earlier slices, from the per-slice maxima.
+    per_slice = flagged.groupBy("symbol", "slice").agg(F.max(not_fall).alias("slice_anchor"))
+    earlier = Window.partitionBy("symbol").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_slice.select("symbol", "slice", F.max("slice_anchor").over(earlier).alias("carry"))
+    falls = flagged.where("fall").join(carry, ["symbol", "slice"], "left")
+    falls = falls.withColumn("anchor", F.coalesce(F.col("anchor_local"), F.col("carry")))
+    start = F.min_by(F.struct("seq", "timestamp", "prev_price"), pos)
+    end = F.max_by(F.struct("seq", "timestamp", "price"), pos)
     runs = falls.groupBy("symbol", "anchor").agg(
         F.count(F.lit(1)).alias("falls"), start.alias("s"), end.alias("e")
     )
