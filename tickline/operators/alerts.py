@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickline.functions.messages import is_empty_object, is_object, parse_message
+from tickline.functions.messages import parse_message
 from tickline.functions.text import drop_message, iso_utc, rise_message, two_decimals
 from tickline.schemas import ALERT_COLUMNS, TICK_COLUMNS
 from tickline.session import bounded_broadcast
@@ -118,9 +118,13 @@ def alert_events(alerts: DataFrame) -> DataFrame:
 
 def update_events(messages: DataFrame) -> DataFrame:
     """One ``price_update`` per message that is a non-empty JSON object; the
-    data is the message as sent, every key included."""
-    v = parse_message(F.col("payload"))
-    return messages.where(is_object(v) & ~is_empty_object(v)).select(
+    data is the message as sent, every key included.
+
+    The test is a single expression on the parsed shape, so the payload is
+    parsed once per row even where the filter is evaluated.
+    """
+    shape = F.schema_of_variant(parse_message(F.col("payload")))
+    return messages.where(shape.rlike(r"^OBJECT<.+>$")).select(
         F.lit("price_update").alias("type"), F.col("payload").alias("data"), "seq"
     )
 

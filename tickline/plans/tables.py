@@ -93,6 +93,18 @@ def write_ticks(rows: DataFrame, path: str, mode: str = "append") -> None:
     )
 
 
+def write_partitioned(rows: DataFrame, path: str, column: str, mode: str = "errorifexists") -> None:
+    """Write tick rows partitioned by ``column``, files sorted by symbol and
+    time; range partitioning splits a busy symbol over several tasks."""
+    (
+        rows.repartitionByRange(column, "symbol", "timestamp")
+        .sortWithinPartitions(column, "symbol", "timestamp", "seq")
+        .write.mode(mode)
+        .partitionBy(column)
+        .parquet(path)
+    )
+
+
 def append_ticks(ticks: DataFrame, path: str, now=None) -> None:
     """Append a batch of ticks to the tick folder; an empty batch writes nothing."""
     write_ticks(prepare_ticks(ticks, now), path)

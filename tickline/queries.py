@@ -334,6 +334,13 @@ def trailing_stats(spark, root, preceding: int = 60):
     return signals.trailing_stats(_ticks(spark, root), preceding)
 
 
+def trailing_time_stats(spark, root, seconds: int = 60):
+    """Mean, highest price and volume over each tick and the symbol's ticks of
+    the 60 seconds before it (its own second included)."""
+    _prep(spark)
+    return signals.trailing_stats(_ticks(spark, root), seconds, unit="seconds")
+
+
 def price_anomalies(spark, root, n: int = 60, z: float = 3.0):
     """Ticks three or more standard deviations from the previous 60 ticks' mean."""
     _prep(spark)
@@ -476,7 +483,7 @@ def route_by_asset(spark, root):
     _prep(spark)
     work = session.work_dir(spark, "route_by_asset")
     tagged = ticks.tag_asset_class(_ticks(spark, root), read_table(spark, root, "symbol_directory"))
-    tagged.write.partitionBy("asset_class").parquet(f"{work}/ticks")
+    tables.write_partitioned(tagged, f"{work}/ticks", "asset_class")
     return spark.read.parquet(f"{work}/ticks").select(*TICK_COLUMNS, "asset_class")
 
 
