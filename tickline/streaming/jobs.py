@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -255,52 +256,52 @@ def _board_update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState)
     """Keep the two latest distinct ticks of a symbol by ``(timestamp, seq)``.
 
     Ticks that arrive late but sort earlier never replace the latest; they
-    can still become the previous tick. Times are held as epoch microseconds.
+    can still become the previous tick. Times are held as epoch microseconds;
+    the 64-bit ``seq`` stays an integer throughout.
     """
-    parts = [f[["timestamp", "seq", "price", "change_percent"]] for f in frames if len(f)]
-    rows = pd.concat(parts, ignore_index=True)
-    rows = pd.DataFrame(
-        {
-            "ts": rows["timestamp"].astype("datetime64[us]").astype("int64"),
-            "seq": rows["seq"].astype("int64"),
-            "price": rows["price"].astype("float64"),
-            "cp": rows["change_percent"].astype("float64"),
-        }
-    )
+    ts_parts, seq_parts, price_parts, cp_parts = [], [], [], []
+    for f in frames:
+        if len(f):
+            ts_parts.append(f["timestamp"].to_numpy(dtype="datetime64[us]").astype(np.int64))
+            seq_parts.append(f["seq"].to_numpy(dtype=np.int64))
+            price_parts.append(f["price"].to_numpy(dtype=np.float64))
+            cp_parts.append(f["change_percent"].to_numpy(dtype=np.float64))
     if state.exists:
         ts1, seq1, p1, cp1, ts2, seq2, p2 = state.get
-        held = [{"ts": ts1, "seq": seq1, "price": p1, "cp": cp1}]
-        if seq2 is not None:
-            held.append({"ts": ts2, "seq": seq2, "price": p2, "cp": float("nan")})
-        rows = pd.concat([pd.DataFrame(held), rows], ignore_index=True)
-    top = rows.drop_duplicates("seq").sort_values(["ts", "seq"]).tail(2)
-    # Read column by column: a whole-row Series would turn the 64-bit seq
-    # into a float and lose its low digits.
-    ts, seqs, prices, cps = (top[c].tolist() for c in ("ts", "seq", "price", "cp"))
-    has_prev = len(seqs) > 1
-    prev_price = float(prices[-2]) if has_prev else None
+        held = [(ts1, seq1, p1, cp1)] + ([(ts2, seq2, p2, math.nan)] if seq2 is not None else [])
+        ts_parts.append(np.array([h[0] for h in held], dtype=np.int64))
+        seq_parts.append(np.array([h[1] for h in held], dtype=np.int64))
+        price_parts.append(np.array([h[2] for h in held], dtype=np.float64))
+        cp_parts.append(np.array([h[3] for h in held], dtype=np.float64))
+    ts, seq = np.concatenate(ts_parts), np.concatenate(seq_parts)
+    price, cp = np.concatenate(price_parts), np.concatenate(cp_parts)
+    order = np.lexsort((seq, ts))  # ascending by (timestamp, seq)
+    last = order[-1]
+    prev = None
+    for i in order[-2::-1]:  # the latest tick with another seq (copies share seq)
+        if seq[i] != seq[last]:
+            prev = i
+            break
+    prev_price = None if prev is None else float(price[prev])
     state.update(
         (
-            int(ts[-1]), int(seqs[-1]), float(prices[-1]), float(cps[-1]),
-            int(ts[-2]) if has_prev else None,
-            int(seqs[-2]) if has_prev else None,
+            int(ts[last]), int(seq[last]), float(price[last]), float(cp[last]),
+            None if prev is None else int(ts[prev]),
+            None if prev is None else int(seq[prev]),
             prev_price,
         )
     )
-    price = float(prices[-1])
+    now = float(price[last])
     changed = (
-        prev_price is not None
-        and not math.isnan(prev_price)
-        and not math.isnan(price)
-        and prev_price != price
+        prev_price is not None and not math.isnan(prev_price) and not math.isnan(now) and prev_price != now
     )
     yield pd.DataFrame(
         {
             "symbol": [key[0]],
-            "timestamp": [pd.Timestamp(int(ts[-1]), unit="us")],
-            "seq": [int(seqs[-1])],
-            "price": [price],
-            "change_percent": [float(cps[-1])],
+            "timestamp": [pd.Timestamp(int(ts[last]), unit="us")],
+            "seq": [int(seq[last])],
+            "price": [now],
+            "change_percent": [float(cp[last])],
             "prev_price": [prev_price],
             "changed": [bool(changed)],
         }
