@@ -15,6 +15,7 @@ behind by compaction or retention are reported, not removed.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -154,34 +155,48 @@ def read_bars(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def compact_days(spark: SparkSession, table: str, target_root: str, files_per_day: int = 1) -> list[str]:
-    """Rewrite every closed day (all but the latest) into few large files.
+def _files_per_day(spark: SparkSession, table: str) -> dict[str, int]:
+    """Number of data files behind each ``day`` partition, from the file
+    listing only (no rows are read)."""
+    counts: dict[str, int] = {}
+    for path in spark.table(table).inputFiles():
+        m = re.search(r"day=(\d{4}-\d{2}-\d{2})", path)
+        if m:
+            counts[m.group(1)] = counts.get(m.group(1), 0) + 1
+    return counts
+
 
-    Each closed day is rewritten under ``target_root`` sorted by symbol and
-    time, then the partition is switched to the new folder in one catalog
-    operation, so a reader sees either the old files or the new ones. The
-    latest (open) day is not touched. Returns the days compacted.
+def compact_days(spark: SparkSession, table: str, target_root: str, files_per_day: int = 1) -> list[str]:
+    """Rewrite closed days (all but the latest) that hold more than
+    ``files_per_day`` files into few large files.
+
+    The chosen days are rewritten under ``target_root`` sorted by symbol and
+    time (range partitioning splits a busy day over several tasks), then each
+    partition is switched to its new folder in one catalog operation, so a
+    reader sees either the old files or the new ones. The latest (open) day is
+    never touched. Returns the days compacted.
     """
-    days = [r["day"] for r in spark.table(table).select("day").distinct().collect()]
-    if len(days) < 2:
+    counts = _files_per_day(spark, table)
+    if len(counts) < 2:
+        return []
+    closed = sorted(counts)[:-1]
+    chosen = [d for d in closed if counts[d] > files_per_day]
+    if not chosen:
         return []
-    closed = sorted(days)[:-1]
-    run = uuid.uuid4().hex[:8]
-    target = f"{target_root.rstrip('/')}/{run}"
-    closed_rows = spark.table(table).where(F.col("day").isin(closed))
+    target = f"{target_root.rstrip('/')}/{uuid.uuid4().hex[:8]}"
+    rows = spark.table(table).where(F.col("day").isin([dt.date.fromisoformat(d) for d in chosen]))
     (
-        closed_rows.repartitionByRange(files_per_day * len(closed), "day", "symbol", "timestamp")
+        rows.repartitionByRange(files_per_day * len(chosen), "day", "symbol", "timestamp")
         .sortWithinPartitions("day", "symbol", "timestamp", "seq")
         .write.partitionBy("day")
         .parquet(target)
     )
-    for d in closed:
+    for d in chosen:
         spark.sql(
-            f"ALTER TABLE {_quote(table)} PARTITION (day='{d.isoformat()}') "
-            f"SET LOCATION '{target}/day={d.isoformat()}'"
+            f"ALTER TABLE {_quote(table)} PARTITION (day='{d}') SET LOCATION '{target}/day={d}'"
         )
     spark.catalog.refreshTable(table)
-    return [d.isoformat() for d in closed]
+    return chosen
 
 
 def expire_days(spark: SparkSession, table: str, as_of, keep_days: int = 90) -> list[str]:
