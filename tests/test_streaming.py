@@ -140,3 +140,24 @@ def test_frame_ingest_equals_batch(spark, data_dir, scratch):
     rejects = jobs.read_frame_rejects(spark, out)
     assert rejects.count() == decoded.where(~F.col("decoded")).count()
     assert set(r["reason"] for r in rejects.collect()) <= {"not_base64", "malformed", "empty"}
+
+
+def test_board_and_sessions_survive_a_restart(spark, tick_source, scratch):
+    root = f"{scratch}/landing"
+    folder = f"{root}/price_ticks.parquet"
+    os.makedirs(folder)
+    table = tick_source.sort_by("seq")
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), f"{folder}/part-000.parquet")
+    _run(jobs.start_quote_board, spark, root, f"{scratch}/b")
+    _run(jobs.start_sessions, spark, root, f"{scratch}/s")
+    pq.write_table(table.slice(half), f"{folder}/part-001.parquet")  # the rest lands after a stop
+    board = jobs.read_quote_board(spark, _run(jobs.start_quote_board, spark, root, f"{scratch}/b"))
+    sessions = jobs.read_sessions(spark, _run(jobs.start_sessions, spark, root, f"{scratch}/s"))
+    batch = spark.read.parquet(folder)
+    flags = signals.price_changed(batch)
+    expected = flags.groupBy("symbol").agg(
+        F.max_by(F.struct("timestamp", "seq", "price", "prev_price", "changed"), F.struct("timestamp", "seq")).alias("b")
+    ).select("symbol", "b.timestamp", "b.seq", "b.price", "b.prev_price", "b.changed")
+    _same(board.select("symbol", "timestamp", "seq", "price", "prev_price", "changed"), expected)
+    _same(sessions, rollups.session_rollup(batch))
