@@ -161,3 +161,19 @@ def test_board_and_sessions_survive_a_restart(spark, tick_source, scratch):
     ).select("symbol", "b.timestamp", "b.seq", "b.price", "b.prev_price", "b.changed")
     _same(board.select("symbol", "timestamp", "seq", "price", "prev_price", "changed"), expected)
     _same(sessions, rollups.session_rollup(batch))
+
+
+def test_consolidated_partials_equal_batch(spark, landed, scratch):
+    batch = spark.read.parquet(f"{landed}/price_ticks.parquet")
+
+    def run(start_fn, name, *args):
+        stream = stream_table(spark, landed, "price_ticks", max_files_per_trigger=1)
+        q = start_fn(stream, *args, f"{scratch}/{name}/out", f"{scratch}/{name}/ck", trigger=DRAIN, consolidate_every=2)
+        q.awaitTermination()
+        assert q.exception() is None
+        assert os.path.isdir(f"{scratch}/{name}/out/consolidated/upto=3")
+        return f"{scratch}/{name}/out"
+
+    _same(jobs.read_rollup(spark, run(jobs.start_rollup, "r", "1 minute"), "minute_timestamp"), rollups.rollup_1min(batch))
+    _same(jobs.read_candles(spark, run(jobs.start_candles, "c")), rollups.minute_candles(batch))
+    _same(jobs.read_sessions(spark, run(jobs.start_sessions, "s")), rollups.session_rollup(batch))

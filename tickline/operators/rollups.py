@@ -39,6 +39,17 @@ def merge_partials(parts: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def merge_partials_keep_form(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge partial rollups into fewer partials of the same form."""
+    return parts.groupBy(*keys).agg(
+        F.sum("price_sum").alias("price_sum"),
+        F.sum("tick_count").cast("bigint").alias("tick_count"),
+        F.max("max_price").alias("max_price"),
+        F.min("min_price").alias("min_price"),
+        F.sum("total_volume").cast("bigint").alias("total_volume"),
+    )
+
+
 def rollup(ticks: DataFrame, width: str = "1 minute", name: str = "minute_timestamp") -> DataFrame:
     """Per symbol and UTC bucket of ``width``: mean, highest and lowest price,
     total volume and tick count. Empty buckets have no row."""
@@ -132,6 +143,20 @@ def merge_candles(parts: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def merge_candles_keep_form(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge OHLCV partials into fewer partials of the same form."""
+    return parts.groupBy(*keys).agg(
+        F.min("first_key").alias("first_key"),
+        F.min_by("open", "first_key").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max("last_key").alias("last_key"),
+        F.max_by("close", "last_key").alias("close"),
+        F.sum("volume").cast("bigint").alias("volume"),
+        F.sum("tick_count").cast("bigint").alias("tick_count"),
+    )
+
+
 def minute_candles(ticks: DataFrame, width: str = "1 minute") -> DataFrame:
     """Per symbol and bucket: open, high, low, close, volume and tick count."""
     parts = candle_partials(ticks, [F.col("symbol"), _bucket("timestamp", width).alias("bucket_start")])
@@ -182,8 +207,10 @@ def local_sessions(ticks: DataFrame, gap_seconds: int, part: list[str]) -> DataF
     ).drop("local_id")
 
 
-def merge_sessions(parts: DataFrame, gap_seconds: int) -> DataFrame:
-    """Merge partial sessions per symbol into final sessions.
+def merge_session_parts(parts: DataFrame, gap_seconds: int) -> DataFrame:
+    """Merge partial sessions per symbol into whole sessions, still in the
+    partial form (first and last tick time, price sum, count, extremes,
+    volume), so the result can itself be merged with later partials.
 
     Partial sessions sorted by first tick join the running session while
     their first tick is before the running last tick plus the gap. This is
@@ -198,16 +225,30 @@ def merge_sessions(parts: DataFrame, gap_seconds: int) -> DataFrame:
         F.when(running_end.isNull() | (F.col("first_ts") >= running_end + gap), 1).otherwise(0),
     ).withColumn("session_id", F.sum("new_session").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return flagged.groupBy("symbol", "session_id").agg(
-        F.min("first_ts").alias("session_start"),
-        (F.max("last_ts") + gap).alias("session_end"),
-        (F.sum("price_sum") / F.sum("tick_count")).alias("avg_price"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("price_sum").alias("price_sum"),
+        F.sum("tick_count").cast("bigint").alias("tick_count"),
         F.max("max_price").alias("max_price"),
         F.min("min_price").alias("min_price"),
         F.sum("total_volume").cast("bigint").alias("total_volume"),
-        F.sum("tick_count").cast("bigint").alias("tick_count"),
     ).drop("session_id")
 
 
+def merge_sessions(parts: DataFrame, gap_seconds: int) -> DataFrame:
+    """Final sessions from partial sessions: start, end (last tick plus the
+    gap) and the rollup measures."""
+    gap = F.make_interval(secs=F.lit(gap_seconds))
+    merged = merge_session_parts(parts, gap_seconds)
+    return merged.select(
+        "symbol",
+        F.col("first_ts").alias("session_start"),
+        (F.col("last_ts") + gap).alias("session_end"),
+        (F.col("price_sum") / F.col("tick_count")).alias("avg_price"),
+        "max_price", "min_price", "total_volume", "tick_count",
+    )
+
+
 def session_rollup(ticks: DataFrame, gap_minutes: int = 30, slice_hours: int = 24) -> DataFrame:
     """Per symbol, bursts of ticks separated by at least ``gap_minutes``.
 

@@ -28,7 +28,7 @@ from tickline.operators import quotes, rollups
 from tickline.operators.ticks import subscribed_ticks
 from tickline.plans.tables import TICK_TABLE_DDL
 from tickline.schemas import TICK_COLUMNS
-from tickline.streaming.runner import idempotent_batch_writer, read_batches, start
+from tickline.streaming.runner import consolidate, idempotent_batch_writer, read_batches, read_partials, start
 
 ALERT_SCHEMA = (
     "type STRING, symbol STRING, price DOUBLE, change_percent DOUBLE, "
@@ -128,15 +128,31 @@ def _bucket(width: str):
     return F.window("timestamp", width).start.alias("bucket")
 
 
+def _consolidator(spark, out: str, schema: str, merge, every: int | None):
+    """An ``after(batch_id)`` hook merging older partials every ``every`` batches."""
+    if not every:
+        return None
+
+    def after(batch_id: int) -> None:
+        if (batch_id + 1) % every == 0:
+            consolidate(spark, out, schema, batch_id, merge)
+
+    return after
+
+
 def start_rollup(
-    ticks: DataFrame, width: str, out: str, checkpoint: str, trigger: dict | None = None
+    ticks: DataFrame, width: str, out: str, checkpoint: str, trigger: dict | None = None,
+    consolidate_every: int | None = None,
 ) -> StreamingQuery:
-    """Keep per-batch partial rollups per symbol and bucket of ``width``."""
+    """Keep per-batch partial rollups per symbol and bucket of ``width``;
+    every ``consolidate_every`` batches, older partials are merged into one."""
 
     def outputs(batch: DataFrame):
         return {"partials": (rollups.partials(batch, [F.col("symbol"), _bucket(width)]), [])}
 
-    writer = ticks.writeStream.foreachBatch(idempotent_batch_writer(outputs, out))
+    merge = lambda df: rollups.merge_partials_keep_form(df, ["symbol", "bucket"])
+    after = _consolidator(ticks.sparkSession, out, PARTIAL_SCHEMA, merge, consolidate_every)
+    writer = ticks.writeStream.foreachBatch(idempotent_batch_writer(outputs, out, after=after))
     return start(writer, checkpoint, trigger)
 
 
@@ -149,7 +165,7 @@ PARTIAL_SCHEMA = (
 def read_rollup(spark: SparkSession, out: str, name: str) -> DataFrame:
     """Merge stored partials into final rollup rows; the bucket column is
     named ``name``."""
-    parts = read_batches(spark, f"{out}/partials", PARTIAL_SCHEMA)
+    parts = read_partials(spark, out, PARTIAL_SCHEMA)
     merged = rollups.merge_partials(parts, ["symbol", "bucket"])
     return merged.select(
         "symbol", F.col("bucket").alias(name), "avg_price", "max_price", "min_price",
@@ -159,7 +175,7 @@ def read_rollup(spark: SparkSession, out: str, name: str) -> DataFrame:
 
 def read_sliding_rollup(spark: SparkSession, out: str, width_minutes: int = 5) -> DataFrame:
     """Sliding windows from stored one-minute partials."""
-    parts = read_batches(spark, f"{out}/partials", PARTIAL_SCHEMA).withColumnRenamed("bucket", "minute")
+    parts = read_partials(spark, out, PARTIAL_SCHEMA).withColumnRenamed("bucket", "minute")
     return rollups.slide_minutes(parts, width_minutes)
 
 
@@ -171,7 +187,8 @@ CANDLE_SCHEMA = (
 
 
 def start_candles(
-    ticks: DataFrame, out: str, checkpoint: str, width: str = "1 minute", trigger: dict | None = None
+    ticks: DataFrame, out: str, checkpoint: str, width: str = "1 minute", trigger: dict | None = None,
+    consolidate_every: int | None = None,
 ) -> StreamingQuery:
     """Keep per-batch OHLCV partials; a late tick can still move its
     bucket's open or close when merged."""
@@ -179,12 +196,14 @@ def start_candles(
     def outputs(batch: DataFrame):
         return {"partials": (rollups.candle_partials(batch, [F.col("symbol"), _bucket(width)]), [])}
 
-    writer = ticks.writeStream.foreachBatch(idempotent_batch_writer(outputs, out))
+    merge = lambda df: rollups.merge_candles_keep_form(df, ["symbol", "bucket"])
+    after = _consolidator(ticks.sparkSession, out, CANDLE_SCHEMA, merge, consolidate_every)
+    writer = ticks.writeStream.foreachBatch(idempotent_batch_writer(outputs, out, after=after))
     return start(writer, checkpoint, trigger)
 
 
 def read_candles(spark: SparkSession, out: str) -> DataFrame:
-    parts = read_batches(spark, f"{out}/partials", CANDLE_SCHEMA)
+    parts = read_partials(spark, out, CANDLE_SCHEMA)
     merged = rollups.merge_candles(parts, ["symbol", "bucket"])
     return merged.select(
         "symbol", F.col("bucket").alias("bucket_start"), "open", "high", "low", "close", "volume", "tick_count"
@@ -198,7 +217,8 @@ SESSION_PARTS = (
 
 
 def start_sessions(
-    ticks: DataFrame, out: str, checkpoint: str, gap_minutes: int = 30, trigger: dict | None = None
+    ticks: DataFrame, out: str, checkpoint: str, gap_minutes: int = 30, trigger: dict | None = None,
+    consolidate_every: int | None = None,
 ) -> StreamingQuery:
     """Keep per-batch partial sessions (found per symbol and day slice)."""
     gap = gap_minutes * 60
@@ -208,14 +228,16 @@ def start_sessions(
         parts = rollups.local_sessions(sliced, gap, ["symbol", "slice"]).drop("slice")
         return {"partials": (parts, [])}
 
-    writer = ticks.writeStream.foreachBatch(idempotent_batch_writer(outputs, out))
+    merge = lambda df: rollups.merge_session_parts(df, gap)
+    after = _consolidator(ticks.sparkSession, out, SESSION_PARTS, merge, consolidate_every)
+    writer = ticks.writeStream.foreachBatch(idempotent_batch_writer(outputs, out, after=after))
     return start(writer, checkpoint, trigger)
 
 
 def read_sessions(spark: SparkSession, out: str, gap_minutes: int = 30) -> DataFrame:
     """Merge stored partial sessions; late ticks join or bridge sessions
     exactly as in the batch result."""
-    parts = read_batches(spark, f"{out}/partials", SESSION_PARTS).drop("batch_id")
+    parts = read_partials(spark, out, SESSION_PARTS)
     return rollups.merge_sessions(parts, gap_minutes * 60)
 
 

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 LIVE_TRIGGER = {"processingTime": "1 second"}
@@ -38,10 +39,12 @@ def idempotent_batch_writer(
     outputs: Callable[[DataFrame], dict[str, tuple[DataFrame, list[str]]]],
     root: str,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
+    after: Callable[[int], None] | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each output to ``<root>/<name>/batch_id=N``.
 
-    ``outputs(batch)`` maps output names to ``(frame, partition columns)``.
+    ``outputs(batch)`` maps output names to ``(frame, partition columns)``;
+    ``after(batch_id)``, when given, runs once the batch is written.
     Each write overwrites its batch folder, so a batch that runs twice after
     a failure replaces its own output instead of adding to it. The batch
     (after ``prepare``, when given) is persisted while its outputs are
@@ -60,6 +63,8 @@ def idempotent_batch_writer(
                 w.parquet(per_batch_folder(f"{root}/{name}", batch_id))
         finally:
             batch.unpersist()
+        if after is not None:
+            after(batch_id)
 
     return write
 
@@ -73,3 +78,52 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
         return df
     except AnalysisException:
         return spark.createDataFrame([], full)
+
+
+def read_partials(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """Mergeable partials of a streaming job: its latest consolidation plus
+    the per-batch partials written after it.
+
+    ``root`` holds ``partials/batch_id=N`` folders and, once consolidated,
+    ``consolidated/upto=N`` folders; readers never need old batch folders
+    again, so the set they merge stays small on a long-running stream.
+    """
+    batches = read_batches(spark, f"{root}/partials", schema)
+    done = read_consolidations(spark, root, schema)
+    if done is None:
+        return batches.drop("batch_id")
+    frame, upto = done
+    newer = batches.where(F.col("batch_id") > upto).drop("batch_id")
+    return frame.unionByName(newer)
+
+
+def read_consolidations(spark: SparkSession, root: str, schema: str):
+    """``(rows, upto)`` of the latest consolidation, or ``None``."""
+    try:
+        cons = spark.read.schema(f"{schema}, upto BIGINT").option("basePath", f"{root}/consolidated").parquet(
+            f"{root}/consolidated"
+        )
+        cons.schema
+    except AnalysisException:
+        return None
+    latest = cons.agg(F.max("upto")).first()[0]
+    if latest is None:
+        return None
+    return cons.where(F.col("upto") == latest).drop("upto"), latest
+
+
+def consolidate(
+    spark: SparkSession, root: str, schema: str, upto: int, merge: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Merge the latest consolidation and all batch partials up to ``upto``
+    into ``consolidated/upto=<upto>`` (overwritten if it exists, so a retry
+    is harmless). The merged rows keep the partial form."""
+    batches = read_batches(spark, f"{root}/partials", schema)
+    done = read_consolidations(spark, root, schema)
+    rows = batches.where(F.col("batch_id") <= upto)
+    if done is not None:
+        frame, prev = done
+        rows = frame.unionByName(rows.where(F.col("batch_id") > prev).drop("batch_id"))
+    else:
+        rows = rows.drop("batch_id")
+    merge(rows).write.mode("overwrite").parquet(f"{root}/consolidated/upto={upto}")
