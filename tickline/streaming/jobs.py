@@ -330,9 +330,32 @@ def _board_update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState)
     )
 
 
+BOARD_INPUT = "seq BIGINT, timestamp TIMESTAMP, symbol STRING, price DOUBLE, change_percent DOUBLE"
+
+
+def _two_latest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each symbol's two latest distinct ticks within one input partition.
+
+    The board only ever needs a symbol's last two ticks, so this stateless
+    step cuts a busy symbol's rows before they are grouped for the state.
+    """
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        pdf = pdf.drop_duplicates("seq").sort_values(["symbol", "timestamp", "seq"], kind="stable")
+        yield pdf.groupby("symbol", sort=False).tail(2)
+
+
 def quote_board(ticks: DataFrame) -> DataFrame:
-    """Latest quote per symbol with the changed flag, as a stateful stream."""
-    return ticks.groupBy("symbol").applyInPandasWithState(
+    """Latest quote per symbol with the changed flag, as a stateful stream.
+
+    Every input partition is first reduced to each symbol's two latest
+    ticks, then the per-symbol state merges them with what it holds.
+    """
+    reduced = ticks.select("seq", "timestamp", "symbol", "price", "change_percent").mapInPandas(
+        _two_latest, BOARD_INPUT
+    )
+    return reduced.groupBy("symbol").applyInPandasWithState(
         _board_update, BOARD_OUT, BOARD_STATE, "Update", "NoTimeout"
     )
 
