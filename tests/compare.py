@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 import math
 from collections import Counter
 
@@ -34,10 +35,22 @@ def _close(a, b) -> bool:
     return a == b
 
 
-def diff_rows(left: list, right: list) -> tuple[list, list]:
-    """Rows only in ``left`` and only in ``right``, as multisets."""
-    lc = Counter(tuple(norm(x) for x in r) for r in left)
-    rc = Counter(tuple(norm(x) for x in r) for r in right)
+def _cell(value, json_text: bool):
+    if json_text and isinstance(value, str):
+        try:
+            parsed = json.loads(value)
+        except ValueError:
+            return norm(value)
+        if isinstance(parsed, dict):
+            return ("json", tuple(sorted((k, norm(v)) for k, v in parsed.items())))
+    return norm(value)
+
+
+def diff_rows(left: list, right: list, json_columns: tuple[int, ...] = ()) -> tuple[list, list]:
+    """Rows only in ``left`` and only in ``right``, as multisets. Cells at
+    ``json_columns`` holding JSON objects compare as parsed objects."""
+    lc = Counter(tuple(_cell(x, i in json_columns) for i, x in enumerate(r)) for r in left)
+    rc = Counter(tuple(_cell(x, i in json_columns) for i, x in enumerate(r)) for r in right)
     only_l, only_r = list((lc - rc).elements()), list((rc - lc).elements())
     unmatched = []
     for row in only_l:

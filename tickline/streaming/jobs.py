@@ -18,6 +18,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -269,6 +271,10 @@ BOARD_OUT = (
     "symbol STRING, timestamp TIMESTAMP, seq BIGINT, price DOUBLE, change_percent DOUBLE, "
     "prev_price DOUBLE, changed BOOLEAN"
 )
+BOARD_STATE_OUT = (
+    "symbol STRING, timestamp TIMESTAMP, seq BIGINT, price STRING, change_percent STRING, "
+    "prev_price STRING, changed BOOLEAN"
+)
 BOARD_STATE = (
     "ts1 BIGINT, seq1 BIGINT, price1 DOUBLE, cp1 DOUBLE, ts2 BIGINT, seq2 BIGINT, price2 DOUBLE"
 )
@@ -322,9 +328,9 @@ def _board_update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState)
             "symbol": [key[0]],
             "timestamp": [pd.Timestamp(int(ts[last]), unit="us")],
             "seq": [int(seq[last])],
-            "price": [now],
-            "change_percent": [float(cp[last])],
-            "prev_price": [prev_price],
+            "price": [_exact_text(now)],
+            "change_percent": [_exact_text(float(cp[last]))],
+            "prev_price": [_exact_text(prev_price)],
             "changed": [bool(changed)],
         }
     )
@@ -333,17 +339,39 @@ def _board_update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState)
 BOARD_INPUT = "seq BIGINT, timestamp TIMESTAMP, symbol STRING, price DOUBLE, change_percent DOUBLE"
 
 
-def _two_latest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _two_latest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each symbol's two latest distinct ticks within one input partition.
 
     The board only ever needs a symbol's last two ticks, so this stateless
     step cuts a busy symbol's rows before they are grouped for the state.
+    Rows are picked with ``take`` on the Arrow batch, so values (NaN
+    included) pass through untouched.
     """
-    for pdf in batches:
-        if pdf.empty:
+    for batch in batches:
+        if batch.num_rows == 0:
             continue
-        pdf = pdf.drop_duplicates("seq").sort_values(["symbol", "timestamp", "seq"], kind="stable")
-        yield pdf.groupby("symbol", sort=False).tail(2)
+        keys = pd.DataFrame(
+            {
+                "symbol": batch.column("symbol").to_pandas(),
+                "ts": pc.cast(batch.column("timestamp"), pa.int64()).to_numpy(),
+                "seq": batch.column("seq").to_numpy(),
+                "row": np.arange(batch.num_rows),
+            }
+        )
+        keys = keys.drop_duplicates("seq").sort_values(["symbol", "ts", "seq"], kind="stable")
+        rows = keys.groupby("symbol", sort=False).tail(2)["row"].to_numpy()
+        yield batch.take(pa.array(rows))
+
+
+def _exact_text(x: float | None) -> str | None:
+    """A double as text that Spark casts back to exactly the same value."""
+    if x is None:
+        return None
+    if math.isnan(x):
+        return "NaN"
+    if math.isinf(x):
+        return "Infinity" if x > 0 else "-Infinity"
+    return repr(float(x))
 
 
 def quote_board(ticks: DataFrame) -> DataFrame:
@@ -352,11 +380,20 @@ def quote_board(ticks: DataFrame) -> DataFrame:
     Every input partition is first reduced to each symbol's two latest
     ticks, then the per-symbol state merges them with what it holds.
     """
-    reduced = ticks.select("seq", "timestamp", "symbol", "price", "change_percent").mapInPandas(
+    reduced = ticks.select("seq", "timestamp", "symbol", "price", "change_percent").mapInArrow(
         _two_latest, BOARD_INPUT
     )
-    return reduced.groupBy("symbol").applyInPandasWithState(
-        _board_update, BOARD_OUT, BOARD_STATE, "Update", "NoTimeout"
+    # Doubles leave the state function as exact text: pandas would turn NaN
+    # into null on the way back.
+    board = reduced.groupBy("symbol").applyInPandasWithState(
+        _board_update, BOARD_STATE_OUT, BOARD_STATE, "Update", "NoTimeout"
+    )
+    return board.select(
+        "symbol", "timestamp", "seq",
+        F.col("price").cast("double").alias("price"),
+        F.col("change_percent").cast("double").alias("change_percent"),
+        F.col("prev_price").cast("double").alias("prev_price"),
+        "changed",
     )
 
 
