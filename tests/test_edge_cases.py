@@ -211,7 +211,10 @@ def test_provider_answers_become_statuses(spark):
             return None
         return {
             "symbol": symbol,
-            "records": [{"date": "2024-01-01", "open": 100.0, "high": 105.0, "low": 99.0, "close": 102.0, "volume": 1000000}],
+            "records": [
+                {"date": "2024-01-01", "open": 100.0, "high": 105.0, "low": 99.0, "close": 102.0, "volume": 1000000},
+                {"date": "2024-01-02", "open": 101.0, "high": 106.0, "low": 98.0, "close": float("nan"), "volume": 5},
+            ],
             "record_count": 1,
             "date_range": {"start": None, "end": None, "period": period},
         }
@@ -219,6 +222,7 @@ def test_provider_answers_become_statuses(spark):
     requests = spark.createDataFrame([(0, "TEST"), (1, "INVALID"), (2, "EMPTY")], "position INT, symbol STRING")
     payloads = fetch_payloads(requests, provider, run_id=3, tasks=2)
     got = {r["symbol"]: (r["status"], r["records_inserted"], r["error"]) for r in loads.load_status(payloads).collect()}
-    assert got == {"TEST": ("success", 1, None), "INVALID": ("error", None, "Connection failed"), "EMPTY": ("no_data", 0, None)}
-    (bar,) = loads.normalize_bars(payloads).collect()
-    assert (bar["symbol"], bar["date"], bar["volume"]) == ("TEST", dt.date(2024, 1, 1), 1000000)
+    assert got == {"TEST": ("success", 2, None), "INVALID": ("error", None, "Connection failed"), "EMPTY": ("no_data", 0, None)}
+    first, second = sorted(loads.normalize_bars(payloads).collect(), key=lambda r: r["date"])
+    assert (first["symbol"], first["date"], first["volume"]) == ("TEST", dt.date(2024, 1, 1), 1000000)
+    assert second["close"] != second["close"]  # NaN stays NaN

@@ -4,7 +4,7 @@ The provider is any Python callable ``provider(symbol, period=..., start=...,
 end=...)`` returning a dict ``{"symbol", "records", "record_count",
 "date_range"}`` (records as dicts with ``date, open, high, low, close,
 volume``), or ``None`` when it has nothing. Requests are spread over tasks
-with ``mapInPandas``, each task calling the provider for its own symbols, and
+with ``mapInArrow``, each task calling the provider for its own symbols, and
 every answer becomes one row in the landed-answer schema, so the bar load
 (:mod:`tickline.plans.loads`) treats fetched and landed answers alike.
 
@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickline.schemas import BAR_PAYLOADS
@@ -25,10 +25,6 @@ from tickline.schemas import BAR_PAYLOADS
 Provider = Callable[..., dict | None]
 
 _RECORD_KEYS = ["date", "open", "high", "low", "close", "volume"]
-_COLUMNS = [
-    "fetch_id", "run_id", "position", "requested_symbol", "fetched_at",
-    "symbol", "records", "record_count", "date_range", "error",
-]
 
 
 def _answer_row(provider: Provider, symbol: str, period: str, start, end) -> dict:
@@ -72,20 +68,38 @@ def fetch_payloads(
     reqs = requests.select("position", "symbol")
     if tasks:
         reqs = reqs.repartition(tasks, "position")
+    arrow_schema = _arrow_schema()
 
-    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Built straight as Arrow arrays: a NaN in an answer stays NaN.
         for batch in batches:
             rows = []
-            for position, symbol in zip(batch["position"], batch["symbol"]):
+            for position, symbol in zip(batch.column("position").to_pylist(), batch.column("symbol").to_pylist()):
                 row = _answer_row(provider, symbol, period, start, end)
                 row.update(
                     fetch_id=int(run_id) * 1_000_000 + int(position),
                     run_id=int(run_id),
                     position=int(position),
                     requested_symbol=symbol,
-                    fetched_at=pd.Timestamp(when),
+                    fetched_at=when,
                 )
                 rows.append(row)
-            yield pd.DataFrame(rows, columns=_COLUMNS)
+            yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
-    return reqs.mapInPandas(call, BAR_PAYLOADS)
+    return reqs.mapInArrow(call, BAR_PAYLOADS)
+
+
+def _arrow_schema() -> pa.Schema:
+    record = pa.struct(
+        [("date", pa.string()), ("open", pa.float64()), ("high", pa.float64()), ("low", pa.float64()),
+         ("close", pa.float64()), ("volume", pa.int64())]
+    )
+    return pa.schema(
+        [
+            ("fetch_id", pa.int64()), ("run_id", pa.int64()), ("position", pa.int32()),
+            ("requested_symbol", pa.string()), ("fetched_at", pa.timestamp("us")),
+            ("symbol", pa.string()), ("records", pa.list_(record)), ("record_count", pa.int32()),
+            ("date_range", pa.struct([("start", pa.string()), ("end", pa.string()), ("period", pa.string())])),
+            ("error", pa.string()),
+        ]
+    )
