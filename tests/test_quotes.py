@@ -166,3 +166,14 @@ def test_defaults_and_millisecond_time(messages):
     assert ticks[17]["symbol"] == " ＡＡＰＬ " and ticks[17]["change_percent"] == -5.125
     stored = {r["seq"]: r for r in quotes.accepted_ticks(quotes.classify_messages(messages)).collect()}
     assert stored[1]["timestamp"] == dt.datetime(2024, 1, 1, 0, 0, 0)
+
+
+def test_volume_key_is_a_parameter(spark):
+    ts = dt.datetime(2026, 2, 2, 15, 0, 0)
+    # Made-up messages from a feed that names the volume "qty".
+    df = spark.createDataFrame(
+        [(1, ts, '{"id": "A", "qty": "7", "volume": "x"}'), (2, ts, '{"id": "A", "qty": -1}')],
+        "seq BIGINT, received_at TIMESTAMP, payload STRING",
+    )
+    got = {r["seq"]: (r["reason"], r["f_volume"]) for r in quotes.classify_messages(df, volume_key="qty").collect()}
+    assert got == {1: (None, 7), 2: ("bad_volume", None)}
