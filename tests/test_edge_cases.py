@@ -106,7 +106,7 @@ def test_move_alerts_use_rules_and_defaults(spark):
 def test_quote_cards(spark):
     rows = [(1, T0, "UP", 12.345, 0, 0.0), (2, T0, "DN", 9.999, 0, -1.005), (3, T0, "NA", 1.0, 0, float("nan"))]
     got = {r["symbol"]: (r["price_text"], r["arrow"], r["change_text"]) for r in alerts.quote_cards(spark.createDataFrame(rows, TICKS)).collect()}
-    # Python's own two-decimal formatting is the reference for the text.
+    # Python's own two-decimal formatting gives the expected text.
     assert got["UP"] == (f"${12.345:.2f}", "▲", f"▲ {0.0:.2f}%")
     assert got["DN"] == (f"${9.999:.2f}", "▼", f"▼ {abs(-1.005):.2f}%")
     assert got["NA"] == ("$1.00", "▼", "▼ nan%")
