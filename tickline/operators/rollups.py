@@ -195,7 +195,11 @@ def local_sessions(ticks: DataFrame, gap_seconds: int, part: list[str]) -> DataF
     flagged = ticks.withColumn(
         "new_session",
         F.when(prev.isNull() | (ts >= prev + F.make_interval(secs=F.lit(gap_seconds))), 1).otherwise(0),
-    ).withColumn("local_id", F.sum("new_session").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    ).withColumn(
+        # A range frame gives ticks sharing a timestamp the same running count,
+        # so copies of one tick never straddle two sessions.
+        "local_id", F.sum("new_session").over(w.rangeBetween(Window.unboundedPreceding, 0))
+    )
     return flagged.groupBy(*part, "local_id").agg(
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
