@@ -143,3 +143,27 @@ def test_trailing_stats_over_seconds(sample):
             assert g["frame_rows"] == len(frame)
             assert g["total_volume"] == sum(x[4] for x in frame)
             assert g["max_price"] == max(x[3] for x in frame)
+
+
+def test_busy_symbols_get_narrower_slices(spark, sample, monkeypatch):
+    rows, df = sample
+    monkeypatch.setattr(signals, "TARGET_SLICE_ROWS", 40)
+    widths = {r["symbol"]: r["slice_width"] for r in signals.slice_widths(df).collect()}
+    assert widths["HOT"] < widths["c"]  # the busy symbol is cut finer
+    got = {r["seq"]: (r["prev_price"], r["changed"]) for r in signals.price_changed(df).collect()}
+    want = {}
+    for seq_rows in _by_symbol(rows).values():
+        prev = None
+        for r in seq_rows:
+            want[r[0]] = (prev, prev is not None and prev != r[3])
+            prev = r[3]
+    assert got == want
+    trailing = {r["seq"]: r["frame_rows"] for r in signals.trailing_stats(df, 60).collect()}
+    for seq_rows in _by_symbol(rows).values():
+        for i, r in enumerate(seq_rows):
+            assert trailing[r[0]] == min(i, 60) + 1
+    assert sorted(
+        (r["symbol"], r["session_start"], r["tick_count"]) for r in rollups.session_rollup(df, 5).collect()
+    ) == sorted(
+        (r["symbol"], r["session_start"], r["tick_count"]) for r in rollups.session_rollup(df, 5, slice_hours=10_000).collect()
+    )

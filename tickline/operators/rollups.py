@@ -253,17 +253,20 @@ def merge_sessions(parts: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def session_rollup(ticks: DataFrame, gap_minutes: int = 30, slice_hours: int = 24) -> DataFrame:
+def session_rollup(ticks: DataFrame, gap_minutes: int = 30, slice_hours: int | None = None) -> DataFrame:
     """Per symbol, bursts of ticks separated by at least ``gap_minutes``.
 
     Two phases keep a busy symbol from landing in one task: sessions are
     first found inside ``(symbol, time slice)`` groups, then the far smaller
-    set of partial sessions is merged across slice edges.
+    set of partial sessions is merged across slice edges. Slices are
+    ``slice_hours`` long, or (by default) as wide as each symbol's tick
+    density allows.
     """
+    from tickline.operators.signals import slice_widths, with_slice
+
     gap = gap_minutes * 60
-    sliced = ticks.withColumn(
-        "slice", F.floor(F.unix_seconds("timestamp") / F.lit(slice_hours * 3600))
-    )
+    widths = slice_widths(ticks) if slice_hours is None else slice_hours * 3600
+    sliced = with_slice(ticks, widths)
     parts = local_sessions(sliced, gap, ["symbol", "slice"]).drop("slice")
     return merge_sessions(parts, gap)
 

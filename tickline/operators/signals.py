@@ -23,23 +23,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickline.session import bounded_broadcast
+
 DAY_SECONDS = 86_400
 
 
-def with_slice(ticks: DataFrame, slice_seconds: int = DAY_SECONDS) -> DataFrame:
-    return ticks.withColumn(
-        "slice", F.floor(F.unix_seconds("timestamp") / F.lit(slice_seconds)).cast("bigint")
+# Candidate slice widths in seconds, widest first: a day, an hour, five minutes, a minute.
+SLICE_WIDTHS = (86_400, 3_600, 300, 60)
+# Ticks a slice should hold at most, on average, before a narrower width is chosen.
+TARGET_SLICE_ROWS = 2_000_000
+
+
+def slice_widths(ticks: DataFrame, target_rows: int | None = None, min_width: int = 0) -> DataFrame:
+    """Per symbol, the widest slice width (of :data:`SLICE_WIDTHS`, at least
+    ``min_width``) whose expected tick count stays under ``target_rows``.
+
+    A busy symbol gets narrow slices and so spreads over many tasks; a quiet
+    one keeps day slices and needs few halo copies. The table has one row per
+    symbol and comes from a partial aggregate, so it is cheap to build.
+    """
+    target_rows = TARGET_SLICE_ROWS if target_rows is None else target_rows
+    secs = F.unix_seconds("timestamp")
+    stats = ticks.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n"), F.min(secs).alias("lo"), F.max(secs).alias("hi")
     )
+    rate = F.col("n") / F.greatest(F.col("hi") - F.col("lo") + 1, F.lit(1))
+    allowed = [w for w in SLICE_WIDTHS if w >= min_width] or [max(SLICE_WIDTHS)]
+    width = F.lit(allowed[-1])
+    for w in reversed(allowed[:-1]):
+        width = F.when(rate * w <= target_rows, F.lit(w)).otherwise(width)
+    return stats.select("symbol", width.cast("bigint").alias("slice_width"))
+
+
+def with_slice(ticks: DataFrame, widths: int | DataFrame = DAY_SECONDS) -> DataFrame:
+    """Adds ``slice_width`` and ``slice`` (the tick's slice number within its
+    symbol). ``widths`` is one width for every symbol, or a per-symbol table
+    from :func:`slice_widths`, joined as a size-checked broadcast."""
+    if isinstance(widths, DataFrame):
+        sized = ticks.join(bounded_broadcast(widths), "symbol")
+    else:
+        sized = ticks.withColumn("slice_width", F.lit(widths).cast("bigint"))
+    return sized.withColumn(
+        "slice", F.floor(F.unix_seconds("timestamp") / F.col("slice_width")).cast("bigint")
+    )
+
+
+def _widths(ticks: DataFrame, slice_seconds: int | None, min_width: int = 0) -> int | DataFrame:
+    return slice_widths(ticks, min_width=min_width) if slice_seconds is None else slice_seconds
 
 
-def distinct_ticks(ticks: DataFrame, slice_seconds: int = DAY_SECONDS) -> DataFrame:
+def distinct_ticks(ticks: DataFrame, slice_seconds: int | DataFrame = DAY_SECONDS) -> DataFrame:
     """One row per tick (rows sharing ``seq`` are copies), with its slice,
     clustered by ``(symbol, slice)``: the one full shuffle."""
     sliced = with_slice(ticks, slice_seconds)
     return sliced.repartition("symbol", "slice").dropDuplicates(["symbol", "slice", "seq"])
 
 
-def slice_tails(ticks: DataFrame, n: int, slice_seconds: int = DAY_SECONDS) -> DataFrame:
+def slice_tails(ticks: DataFrame, n: int, slice_seconds: int | DataFrame = DAY_SECONDS) -> DataFrame:
     """The last ``n`` distinct ticks of every ``(symbol, slice)`` with
     ``r_end``, their 1-based position from the end of the slice.
 
@@ -78,11 +118,13 @@ def halo_rows(tails: DataFrame, n: int, columns: list[str]) -> DataFrame:
     )
 
 
-def framed(ticks: DataFrame, n: int, slice_seconds: int = DAY_SECONDS) -> DataFrame:
+def framed(ticks: DataFrame, n: int, slice_seconds: int | None = None) -> DataFrame:
     """Distinct ticks (``own`` true) plus the halo their ``n``-tick frames
-    need, clustered by ``(symbol, slice)``."""
-    own = distinct_ticks(ticks, slice_seconds)
-    halo = halo_rows(slice_tails(ticks, n, slice_seconds), n, own.columns)
+    need, clustered by ``(symbol, slice)``. ``slice_seconds=None`` picks a
+    width per symbol from its tick density."""
+    widths = _widths(ticks, slice_seconds)
+    own = distinct_ticks(ticks, widths)
+    halo = halo_rows(slice_tails(ticks, n, widths), n, own.columns)
     return own.withColumn("own", F.lit(True)).unionByName(halo)
 
 
@@ -90,7 +132,7 @@ def _order(*extra) -> Window:
     return Window.partitionBy("symbol", "slice").orderBy("timestamp", "seq", *extra)
 
 
-def price_changed(ticks: DataFrame, slice_seconds: int = DAY_SECONDS) -> DataFrame:
+def price_changed(ticks: DataFrame, slice_seconds: int | None = None) -> DataFrame:
     """Every tick flagged when its price differs from the symbol's previous
     tick; false on the first tick. A NaN on either side is never a change."""
     rows = framed(ticks, 1, slice_seconds)
@@ -109,7 +151,7 @@ def price_changed(ticks: DataFrame, slice_seconds: int = DAY_SECONDS) -> DataFra
 
 
 def trailing_stats(
-    ticks: DataFrame, preceding: int = 60, slice_seconds: int = DAY_SECONDS, unit: str = "rows"
+    ticks: DataFrame, preceding: int = 60, slice_seconds: int | None = None, unit: str = "rows"
 ) -> DataFrame:
     """Mean and highest price and total volume over each tick and the ticks
     before it, with the frame's tick count.
@@ -124,10 +166,10 @@ def trailing_stats(
         rows = framed(ticks, preceding, slice_seconds)
         frame = _order().rowsBetween(-preceding, 0)
     elif unit == "seconds":
-        if preceding >= slice_seconds:
+        if slice_seconds is not None and preceding >= slice_seconds:
             raise ValueError("a time frame must be shorter than a slice")
-        sliced = distinct_ticks(ticks, slice_seconds)
-        next_start = (F.col("slice") + 1) * slice_seconds
+        sliced = distinct_ticks(ticks, _widths(ticks, slice_seconds, min_width=preceding + 1))
+        next_start = (F.col("slice") + 1) * F.col("slice_width")
         halo = (
             sliced.where(F.unix_seconds("timestamp") >= next_start - preceding)
             .withColumn("slice", F.col("slice") + 1)
@@ -155,7 +197,7 @@ def trailing_stats(
 
 
 def price_anomalies(
-    ticks: DataFrame, n: int = 60, z: float = 3.0, slice_seconds: int = DAY_SECONDS
+    ticks: DataFrame, n: int = 60, z: float = 3.0, slice_seconds: int | None = None
 ) -> DataFrame:
     """Ticks whose price lies ``z`` or more sample standard deviations from the
     mean of the symbol's previous ``n`` ticks (the tick itself excluded).
@@ -178,7 +220,7 @@ def price_anomalies(
     )
 
 
-def falling_runs(ticks: DataFrame, k: int = 3, slice_seconds: int = DAY_SECONDS) -> DataFrame:
+def falling_runs(ticks: DataFrame, k: int = 3, slice_seconds: int | None = None) -> DataFrame:
     """Runs of at least ``k`` consecutive price falls per symbol.
 
     A tick is a fall when its price is below the previous tick's. A run is
