@@ -14,8 +14,9 @@ from a second, cheap read: each slice's last ``n`` ticks, picked with a rank
 filter that Spark applies inside every task before the (small) shuffle. A
 tick reaches a later slice when the slices in between hold fewer than ``n``
 ticks together; counting each slice's ticks only up to ``n`` decides that
-exactly, from those last ``n`` ticks alone. The copies are partitioned like
-the ticks, so joining them with the ticks needs no second full shuffle.
+exactly, from those last ``n`` ticks alone, in a table with one row per
+slice. The copies are partitioned like the ticks, so joining them with the
+ticks needs no second full shuffle.
 """
 
 from __future__ import annotations
@@ -93,25 +94,42 @@ def slice_tails(ticks: DataFrame, n: int, slice_seconds: int | DataFrame = DAY_S
     return ranked.dropDuplicates(["symbol", "slice", "seq"])
 
 
+def slice_reach(tails: DataFrame, n: int) -> DataFrame:
+    """Per ``(symbol, slice)``: the later slices (up to ``n`` of them) with the
+    number of ticks between this slice's end and their start, counting each
+    slice's ticks only up to ``n`` (a slice of ``n`` or more ticks fills any
+    frame on its own, so the cap never changes which slices are reached).
+
+    One row per slice, built from the slice tails: the window runs over
+    slices, not ticks, so even a busy symbol's table stays small.
+    """
+    counts = tails.groupBy("symbol", "slice").agg(F.count(F.lit(1)).alias("capped"))
+    w = Window.partitionBy("symbol").orderBy("slice")
+    cum = counts.withColumn("cum", F.sum("capped").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    cum = cum.withColumn("before", F.col("cum") - F.col("capped"))
+    return cum.select(
+        "symbol",
+        "slice",
+        "cum",
+        F.collect_list(F.struct("slice", "before")).over(w.rowsBetween(1, max(n, 1))).alias("next_slices"),
+    )
+
+
 def halo_rows(tails: DataFrame, n: int, columns: list[str]) -> DataFrame:
     """Copies of slice tails re-labelled to every later slice whose first
     frames reach them (``own`` false), hash-partitioned like the ticks.
 
-    Put a symbol's tail ticks in time order. Between a tail tick and the
-    first tail tick of a later slice lie exactly the ticks that separate it
-    from that slice (a slice with ``n`` or more ticks fills the whole
-    distance on its own), so a tick belongs to the halo of each slice whose
-    first tail tick comes within the next ``n`` tail ticks. One forward
-    window over the tails finds those slices; no join is needed.
+    A tail tick ``r_end`` places from the end of its slice reaches a later
+    slice when ``r_end`` plus the ticks in between is at most ``n``. The
+    tails join the per-slice reach table on ``(symbol, slice)``, a join
+    that spreads a busy symbol over tasks by slice.
     """
-    in_slice = Window.partitionBy("symbol", "slice")
-    timeline = Window.partitionBy("symbol").orderBy("slice", F.desc("r_end"))
-    first_of_slice = F.col("r_end") == F.max("r_end").over(in_slice)
-    marked = tails.withColumn("starts", F.when(first_of_slice, F.col("slice")))
-    ahead = F.collect_list("starts").over(timeline.rowsBetween(1, n))
+    joined = tails.join(slice_reach(tails, n), ["symbol", "slice"])
+    between = lambda t: t["before"] - F.col("cum")  # ticks strictly between the two slices
+    reach = F.filter("next_slices", lambda t: between(t) + F.col("r_end") <= n)
     return (
-        marked.withColumn("ahead", ahead)
-        .withColumn("slice", F.explode("ahead"))
+        joined.withColumn("target", F.explode(reach))
+        .withColumn("slice", F.col("target.slice"))
         .select(*columns)
         .withColumn("own", F.lit(False))
         .repartition("symbol", "slice")
