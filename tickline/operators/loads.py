@@ -19,7 +19,7 @@ def normalize_bars(payloads: DataFrame) -> DataFrame:
         "run_id",
         "fetch_id",
         "symbol",
-        F.to_date("date", "yyyy-MM-dd").alias("date"),
+        F.try_to_date("date", "yyyy-MM-dd").alias("date"),
         "open", "high", "low", "close",
         F.col("volume").cast("bigint").alias("volume"),
     )
