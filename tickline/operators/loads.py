@@ -11,7 +11,8 @@ def normalize_bars(payloads: DataFrame) -> DataFrame:
 
     Only answers with no error and a non-empty list count; a repeated record
     stays. The symbol is the one requested, as given. ``inline`` flattens the
-    record structs without any Python.
+    record structs without any Python; a date that is not ``YYYY-MM-DD`` text
+    becomes null instead of failing the load.
     """
     ok = payloads.where(F.col("error").isNull() & (F.size("records") > 0))
     flat = ok.select("run_id", "fetch_id", F.col("requested_symbol").alias("symbol"), F.inline("records"))
