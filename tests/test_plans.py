@@ -58,7 +58,7 @@ def test_symbol_lists_are_broadcast(spark, root):
 
 def test_sequence_signal_shuffles_the_ticks_once(spark, root):
     ticks = spark.read.parquet(f"{root}/price_ticks.parquet")
-    p = plan(signals.trailing_stats(ticks))
+    p = plan(signals.trailing_stats(ticks, slice_seconds=86_400))
     # One exchange carries whole tick rows (the de-duplication); the halo
     # branch shuffles only ranked slice tails and joins the union unshuffled.
     assert "Union" in p
@@ -70,3 +70,11 @@ def test_sequence_signal_shuffles_the_ticks_once(spark, root):
 def test_missing_bars_has_no_cross_join(spark, root):
     p = plan(jobs.missing_bars(spark, root))
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+
+
+def test_small_symbols_skip_the_halo(spark, root):
+    ticks = spark.read.parquet(f"{root}/price_ticks.parquet")
+    p = plan(signals.trailing_stats(ticks))
+    # Every symbol's history fits one slice here: one shuffle, no halo branch.
+    assert "Union" not in p and "WindowGroupLimit" not in p
+    assert len(re.findall(r"Exchange hashpartitioning", p)) == 1

@@ -262,10 +262,10 @@ def session_rollup(ticks: DataFrame, gap_minutes: int = 30, slice_hours: int | N
     ``slice_hours`` long, or (by default) as wide as each symbol's tick
     density allows.
     """
-    from tickline.operators.signals import slice_widths, with_slice
+    from tickline.operators.signals import planned_widths, with_slice
 
     gap = gap_minutes * 60
-    widths = slice_widths(ticks) if slice_hours is None else slice_hours * 3600
+    widths = planned_widths(ticks, None if slice_hours is None else slice_hours * 3600)
     sliced = with_slice(ticks, widths)
     parts = local_sessions(sliced, gap, ["symbol", "slice"]).drop("slice")
     return merge_sessions(parts, gap)

@@ -24,13 +24,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickline.session import bounded_broadcast
+from tickline.session import bounded_broadcast, checkpoint_root
 
 DAY_SECONDS = 86_400
 
 
 # Candidate slice widths in seconds, widest first: a day, an hour, five minutes, a minute.
 SLICE_WIDTHS = (86_400, 3_600, 300, 60)
+# Width of a slice that holds a symbol's whole history (about 34,000 years).
+WHOLE_TIMELINE = 1 << 40
 # Ticks a slice should hold at most, on average, before a narrower width is chosen.
 TARGET_SLICE_ROWS = 2_000_000
 
@@ -53,9 +55,30 @@ def slice_widths(ticks: DataFrame, target_rows: int | None = None, min_width: in
     width = F.lit(allowed[-1])
     for w in reversed(allowed[:-1]):
         width = F.when(rate * w <= target_rows, F.lit(w)).otherwise(width)
+    # A symbol whose whole history fits one slice needs no slicing at all.
+    width = F.when(F.col("n") <= target_rows, F.lit(WHOLE_TIMELINE)).otherwise(width)
     return stats.select("symbol", width.cast("bigint").alias("slice_width"))
 
 
+def _whole(widths: int | DataFrame) -> bool:
+    return isinstance(widths, int) and widths == WHOLE_TIMELINE
+
+
+def planned_widths(ticks: DataFrame, slice_seconds: int | None, min_width: int = 0) -> int | DataFrame:
+    """The slice widths to use: ``slice_seconds`` when given; otherwise the
+    per-symbol table, saved once to the checkpoint folder. When every symbol
+    fits one slice the single width :data:`WHOLE_TIMELINE` is returned, and
+    callers skip the halo steps altogether."""
+    if slice_seconds is not None:
+        return slice_seconds
+    checkpoint_root(ticks.sparkSession)
+    widths = slice_widths(ticks, min_width=min_width).checkpoint()
+    narrowest = widths.agg(F.min("slice_width")).first()[0]
+    if narrowest is None or narrowest == WHOLE_TIMELINE:
+        return WHOLE_TIMELINE
+    return widths
+
+
 def with_slice(ticks: DataFrame, widths: int | DataFrame = DAY_SECONDS) -> DataFrame:
     """Adds ``slice_width`` and ``slice`` (the tick's slice number within its
     symbol). ``widths`` is one width for every symbol, or a per-symbol table
@@ -69,10 +92,6 @@ def with_slice(ticks: DataFrame, widths: int | DataFrame = DAY_SECONDS) -> DataF
     )
 
 
-def _widths(ticks: DataFrame, slice_seconds: int | None, min_width: int = 0) -> int | DataFrame:
-    return slice_widths(ticks, min_width=min_width) if slice_seconds is None else slice_seconds
-
-
 def distinct_ticks(ticks: DataFrame, slice_seconds: int | DataFrame = DAY_SECONDS) -> DataFrame:
     """One row per tick (rows sharing ``seq`` are copies), with its slice,
     clustered by ``(symbol, slice)``: the one full shuffle."""
@@ -140,8 +159,10 @@ def framed(ticks: DataFrame, n: int, slice_seconds: int | None = None) -> DataFr
     """Distinct ticks (``own`` true) plus the halo their ``n``-tick frames
     need, clustered by ``(symbol, slice)``. ``slice_seconds=None`` picks a
     width per symbol from its tick density."""
-    widths = _widths(ticks, slice_seconds)
+    widths = planned_widths(ticks, slice_seconds)
     own = distinct_ticks(ticks, widths)
+    if _whole(widths):
+        return own.withColumn("own", F.lit(True))
     halo = halo_rows(slice_tails(ticks, n, widths), n, own.columns)
     return own.withColumn("own", F.lit(True)).unionByName(halo)
 
@@ -186,15 +207,18 @@ def trailing_stats(
     elif unit == "seconds":
         if slice_seconds is not None and preceding >= slice_seconds:
             raise ValueError("a time frame must be shorter than a slice")
-        sliced = distinct_ticks(ticks, _widths(ticks, slice_seconds, min_width=preceding + 1))
+        widths = planned_widths(ticks, slice_seconds, min_width=preceding + 1)
+        sliced = distinct_ticks(ticks, widths)
         next_start = (F.col("slice") + 1) * F.col("slice_width")
-        halo = (
-            sliced.where(F.unix_seconds("timestamp") >= next_start - preceding)
-            .withColumn("slice", F.col("slice") + 1)
-            .withColumn("own", F.lit(False))
-            .repartition("symbol", "slice")
-        )
-        rows = sliced.withColumn("own", F.lit(True)).unionByName(halo)
+        rows = sliced.withColumn("own", F.lit(True))
+        if not _whole(widths):
+            halo = (
+                sliced.where(F.unix_seconds("timestamp") >= next_start - preceding)
+                .withColumn("slice", F.col("slice") + 1)
+                .withColumn("own", F.lit(False))
+                .repartition("symbol", "slice")
+            )
+            rows = rows.unionByName(halo)
         frame = (
             Window.partitionBy("symbol", "slice")
             .orderBy(F.unix_seconds("timestamp"))
