@@ -46,23 +46,27 @@ def idempotent_batch_writer(
     ``outputs(batch)`` maps output names to ``(frame, partition columns)``;
     ``after(batch_id)``, when given, runs once the batch is written.
     Each write overwrites its batch folder, so a batch that runs twice after
-    a failure replaces its own output instead of adding to it. The batch
-    (after ``prepare``, when given) is persisted while its outputs are
-    written, so shared work runs once per batch.
+    a failure replaces its own output instead of adding to it. When a batch
+    (after ``prepare``, when given) feeds several outputs it is persisted
+    while they are written, so shared work runs once per batch.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if prepare is not None:
             batch = prepare(batch)
-        batch.persist()
+        frames = outputs(batch)
+        shared = len(frames) > 1
+        if shared:
+            batch.persist()
         try:
-            for name, (frame, parts) in outputs(batch).items():
+            for name, (frame, parts) in frames.items():
                 w = frame.write.mode("overwrite")
                 if parts:
                     w = w.partitionBy(*parts)
                 w.parquet(per_batch_folder(f"{root}/{name}", batch_id))
         finally:
-            batch.unpersist()
+            if shared:
+                batch.unpersist()
         if after is not None:
             after(batch_id)
 
