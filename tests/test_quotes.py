@@ -177,3 +177,31 @@ def test_volume_key_is_a_parameter(spark):
     )
     got = {r["seq"]: (r["reason"], r["f_volume"]) for r in quotes.classify_messages(df, volume_key="qty").collect()}
     assert got == {1: (None, 7), 2: ("bad_volume", None)}
+
+
+def test_frames_land_as_json_lines_or_bare_text(spark, scratch):
+    import json as _json
+    import os as _os
+
+    from tickline.sources.tables import stream_frame_lines, stream_frames_json
+
+    _os.makedirs(f"{scratch}/json")
+    _os.makedirs(f"{scratch}/text")
+    with open(f"{scratch}/json/part-0.json", "w") as f:
+        f.write(_json.dumps({"seq": 7, "received_at": "2026-02-02T15:00:00Z", "frame": SAMPLE_FRAME}) + "\n")
+        f.write(_json.dumps({"seq": 8, "received_at": "2026-02-02T15:00:01Z", "frame": "%%%"}) + "\n")
+    with open(f"{scratch}/text/part-0.txt", "w") as f:
+        f.write(SAMPLE_FRAME + "\n" + "%%%\n")
+    for name, stream in (("json", stream_frames_json(spark, f"{scratch}/json")), ("text", stream_frame_lines(spark, f"{scratch}/text"))):
+        q = (
+            quotes.decode_frames(stream).writeStream.format("parquet")
+            .option("checkpointLocation", f"{scratch}/ck-{name}")
+            .trigger(availableNow=True)
+            .start(f"{scratch}/out-{name}")
+        )
+        q.awaitTermination()
+        rows = sorted(spark.read.parquet(f"{scratch}/out-{name}").collect(), key=lambda r: r["decoded"])
+        assert [r["decoded"] for r in rows] == [False, True]
+        assert rows[1]["id"] == "AAPL" and rows[1]["price"] == 276.34
+        assert rows[1]["received_at"] is not None
+        assert (rows[1]["seq"] == 7) if name == "json" else (rows[1]["seq"] is None)

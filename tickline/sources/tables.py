@@ -48,3 +48,32 @@ def stream_table(
 def symbol_list(lists: DataFrame, list_name: str) -> DataFrame:
     """Rows ``(position, symbol)`` of one named symbol list, in list order."""
     return lists.where(F.col("list_name") == list_name).select("position", "symbol")
+
+
+def stream_frames_json(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Landed frames as JSON lines ``{"seq": .., "received_at": .., "frame": ..}``,
+    read as a stream with the declared frame schema."""
+    return (
+        spark.readStream.schema(schemas.QUOTE_FRAMES)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .json(folder)
+    )
+
+
+def stream_frame_lines(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Bare frames, one base64 text per line, read as a stream.
+
+    Such files carry no arrival position, so ``seq`` is null (it is never
+    invented); ``received_at`` is the landing time of the file. Downstream
+    order then rests on the quote time alone.
+    """
+    lines = (
+        spark.readStream.format("text")
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .load(folder)
+    )
+    return lines.select(
+        F.lit(None).cast("bigint").alias("seq"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("frame"),
+    )
