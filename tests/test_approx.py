@@ -55,3 +55,32 @@ def test_active_symbols_within_five_percent(spark, landed):
     for hour, symbols in exact.items():
         assert got[hour]["tick_count"] == counts[hour]
         assert abs(got[hour]["active_symbols"] - len(symbols)) <= 0.05 * len(symbols)
+
+
+def test_feed_lag_per_hour(spark, data_dir):
+    import json
+
+    root = os.path.join(data_dir, "odd")
+    accepted = {r["seq"] for r in jobs.normalize_ticks(spark, root).collect()}
+    rows = pq.read_table(f"{root}/quote_messages.parquet").to_pylist()
+    lags = collections.defaultdict(list)
+    for r in rows:
+        if r["seq"] not in accepted:
+            continue
+        time_ms = json.loads(r["payload"]).get("time")
+        if time_ms is None:
+            continue
+        received = _utc(r["received_at"])
+        epoch = dt.datetime(1970, 1, 1)
+        lag = (received - epoch) // dt.timedelta(milliseconds=1) - int(time_ms)
+        lags[received.replace(minute=0, second=0, microsecond=0)].append(lag)
+    got = {r["hour_start"]: r for r in jobs.feed_lag(spark, root).collect()}
+    assert set(got) == set(lags)
+    for hour, values in lags.items():
+        values.sort()
+        n, row = len(values), got[hour]
+        assert row["messages"] == n and row["max_lag_ms"] == values[-1]
+        assert row["slow_messages"] == sum(v > 10_000 for v in values)
+        for q, v in ((0.5, row["p50_lag_ms"]), (0.95, row["p95_lag_ms"])):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(rk - math.ceil(q * n)) for rk in ranks) <= max(1, 0.0001 * n)

@@ -380,6 +380,12 @@ def normalize_ticks(spark, root):
     return quotes.normalize_ticks(read_table(spark, root, "quote_messages"))
 
 
+def feed_lag(spark, root):
+    """Arrival lag of quote messages per hour, against a 10-second target."""
+    _prep(spark)
+    return quotes.feed_lag(read_table(spark, root, "quote_messages"))
+
+
 def rejected_ticks(spark, root):
     """Quote messages that cannot become ticks, with the reason."""
     _prep(spark)
