@@ -177,3 +177,23 @@ def test_consolidated_partials_equal_batch(spark, landed, scratch):
     _same(jobs.read_rollup(spark, run(jobs.start_rollup, "r", "1 minute"), "minute_timestamp"), rollups.rollup_1min(batch))
     _same(jobs.read_candles(spark, run(jobs.start_candles, "c")), rollups.minute_candles(batch))
     _same(jobs.read_sessions(spark, run(jobs.start_sessions, "s")), rollups.session_rollup(batch))
+
+
+def test_watermarked_rollup_emits_closed_buckets_once(spark, tick_source, scratch):
+    root = f"{scratch}/landing"
+    in_time = tick_source.sort_by("timestamp")
+    _land(in_time, f"{root}/price_ticks.parquet", 4)  # ticks arrive in event-time order
+    stream = stream_table(spark, root, "price_ticks", max_files_per_trigger=1)
+    q = jobs.start_final_rollup(stream, "5 minutes", "10 minutes", f"{scratch}/out", f"{scratch}/ck", trigger=DRAIN)
+    q.awaitTermination()
+    got = spark.read.parquet(f"{scratch}/out")
+    batch = spark.read.parquet(f"{root}/price_ticks.parquet")
+    expected = rollups.rollup_5min(batch).withColumnRenamed("interval_timestamp", "bucket_start")
+    rows = got.collect()
+    assert len(rows) == len({(r["symbol"], r["bucket_start"]) for r in rows})  # each bucket once
+    only_got, _ = diff_rows(rows, expected.collect())
+    assert not only_got  # every emitted bucket is final and right
+    latest = batch.agg(F.max("timestamp")).first()[0]
+    closed = expected.where(F.col("bucket_start") < F.lit(latest - dt.timedelta(minutes=20)))
+    _, missing = diff_rows(rows, closed.collect())
+    assert not missing  # buckets well behind the watermark were all emitted

@@ -158,6 +158,37 @@ def start_rollup(
     return start(writer, checkpoint, trigger)
 
 
+def final_rollup_stream(ticks: DataFrame, width: str, delay: str, name: str = "bucket_start") -> DataFrame:
+    """Rollup rows emitted once per bucket, when the event-time watermark
+    (latest tick time minus ``delay``) has passed the bucket's end.
+
+    The alternative to mergeable partials when consumers want each row once
+    and final: Spark keeps open buckets in checkpointed state and drops
+    ticks that arrive after their bucket closed. Use the partials jobs when
+    every late tick must still count.
+    """
+    return (
+        ticks.withWatermark("timestamp", delay)
+        .groupBy("symbol", F.window("timestamp", width).alias("w"))
+        .agg(
+            F.avg("price").alias("avg_price"),
+            F.max("price").alias("max_price"),
+            F.min("price").alias("min_price"),
+            F.sum("volume").cast("bigint").alias("total_volume"),
+            F.count(F.lit(1)).alias("tick_count"),
+        )
+        .select("symbol", F.col("w.start").alias(name), "avg_price", "max_price", "min_price", "total_volume", "tick_count")
+    )
+
+
+def start_final_rollup(
+    ticks: DataFrame, width: str, delay: str, out: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append closed rollup buckets to a table (file sink, exactly once)."""
+    writer = final_rollup_stream(ticks, width, delay).writeStream.format("parquet").outputMode("append")
+    return start(writer, checkpoint, trigger, out)
+
+
 PARTIAL_SCHEMA = (
     "symbol STRING, bucket TIMESTAMP, price_sum DOUBLE, tick_count BIGINT, max_price DOUBLE, "
     "min_price DOUBLE, total_volume BIGINT"
