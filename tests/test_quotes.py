@@ -205,3 +205,59 @@ def test_frames_land_as_json_lines_or_bare_text(spark, scratch):
         assert rows[1]["id"] == "AAPL" and rows[1]["price"] == 276.34
         assert rows[1]["received_at"] is not None
         assert (rows[1]["seq"] == 7) if name == "json" else (rows[1]["seq"] is None)
+
+
+def _protobuf_quote_class():
+    """The quote message built with the protobuf runtime, as an independent decoder."""
+    descriptor_pb2 = pytest.importorskip("google.protobuf.descriptor_pb2")
+    from google.protobuf import descriptor_pool, message_factory
+
+    f = descriptor_pb2.FieldDescriptorProto
+    fields = [
+        (1, "id", f.TYPE_STRING), (2, "price", f.TYPE_FLOAT), (3, "time", f.TYPE_SINT64),
+        (5, "exchange", f.TYPE_STRING), (6, "quote_type", f.TYPE_INT32), (7, "market_hours", f.TYPE_INT32),
+        (8, "change_percent", f.TYPE_FLOAT), (12, "change", f.TYPE_FLOAT), (27, "price_hint", f.TYPE_SINT64),
+    ]
+    proto = descriptor_pb2.FileDescriptorProto(name="quote_check.proto", package="check", syntax="proto3")
+    msg = proto.message_type.add(name="Quote")
+    for number, name, kind in fields:
+        msg.field.add(name=name, number=number, type=kind, label=f.LABEL_OPTIONAL)
+    pool = descriptor_pool.DescriptorPool()
+    pool.Add(proto)
+    return message_factory.GetMessageClass(pool.FindMessageTypeByName("check.Quote"))
+
+
+def test_decoded_frames_agree_with_the_protobuf_runtime(spark, data_dir):
+    import numpy as np
+    import pyarrow.parquet as pq
+
+    quote = _protobuf_quote_class()
+    root = f"{data_dir}/odd"
+    got = {r["seq"]: r for r in quotes.decode_frames(spark.read.parquet(f"{root}/quote_frames.parquet")).collect()}
+    checked = 0
+    for row in pq.read_table(f"{root}/quote_frames.parquet").to_pylist():
+        ours = got[row["seq"]]
+        try:
+            raw = base64.b64decode(row["frame"], validate=True)
+            parsed = quote.FromString(raw)
+        except Exception:
+            assert not ours["decoded"]
+            continue
+        present = {fd.name for fd, _ in parsed.ListFields()}
+        if not present:
+            assert not ours["decoded"]
+            continue
+        assert ours["decoded"], row["frame"]
+        checked += 1
+        assert ours["id"] == (parsed.id if "id" in present else None)
+        assert ours["exchange"] == (parsed.exchange if "exchange" in present else None)
+        assert ours["time_ms"] == (parsed.time if "time" in present else None)
+        assert ours["quote_type"] == (parsed.quote_type if "quote_type" in present else None)
+        assert ours["market_hours"] == (parsed.market_hours if "market_hours" in present else None)
+        assert ours["price_hint"] == (parsed.price_hint if "price_hint" in present else None)
+        for name in ("price", "change_percent", "change"):
+            if name in present:
+                assert ours[name] == float(str(np.float32(getattr(parsed, name))))
+            else:
+                assert ours[name] is None
+    assert checked > 1000

@@ -197,3 +197,21 @@ def test_watermarked_rollup_emits_closed_buckets_once(spark, tick_source, scratc
     closed = expected.where(F.col("bucket_start") < F.lit(latest - dt.timedelta(minutes=20)))
     _, missing = diff_rows(rows, closed.collect())
     assert not missing  # buckets well behind the watermark were all emitted
+
+
+def test_batch_stats_add_up_to_the_whole(spark, landed, scratch):
+    batch = spark.read.parquet(f"{landed}/price_ticks.parquet")
+    out = _run(jobs.start_batch_stats, spark, landed, f"{scratch}/st")
+    stats = jobs.read_batch_stats(spark, out)
+    assert stats.select("batch_id").distinct().count() == 5
+    summed = stats.groupBy("symbol").agg(
+        F.sum(F.col("avg_price") * F.col("tick_count")).alias("price_sum"),
+        F.max("max_price").alias("max_price"),
+        F.min("min_price").alias("min_price"),
+        F.sum("total_volume").alias("total_volume"),
+        F.sum("tick_count").alias("tick_count"),
+    ).select(
+        "symbol", (F.col("price_sum") / F.col("tick_count")).alias("avg_price"), "max_price", "min_price",
+        F.col("total_volume").cast("bigint").alias("total_volume"), "tick_count",
+    )
+    _same(summed, rollups.symbol_stats(batch))
