@@ -56,15 +56,18 @@ def test_symbol_lists_are_broadcast(spark, root):
         assert "SortMergeJoin" not in p, name
 
 
-def test_sequence_signal_shuffles_the_ticks_once(spark, root):
+def test_sequence_signal_drops_copies_before_shuffling(spark, root):
     ticks = spark.read.parquet(f"{root}/price_ticks.parquet")
     p = plan(signals.trailing_stats(ticks, slice_seconds=86_400))
-    # One exchange carries whole tick rows (the de-duplication); the halo
-    # branch shuffles only ranked slice tails and joins the union unshuffled.
+    # Copies are dropped by a partial aggregate below the first shuffle; the
+    # halo branch shuffles only ranked slice tails, and the union of ticks
+    # and halo feeds the windows without another shuffle.
+    scan_up = p[: p.rindex("FileScan")]
+    assert re.search(r"HashAggregate\(keys=\[[^\]]*seq[^\]]*\], functions=\[partial", p)
     assert "Union" in p
     union_up = p[: p.index("Union")]
     assert "Exchange hashpartitioning" not in union_up
-    assert "WindowGroupLimit" in p
+    assert "WindowGroupLimit" in scan_up
 
 
 def test_missing_bars_has_no_cross_join(spark, root):
@@ -75,6 +78,7 @@ def test_missing_bars_has_no_cross_join(spark, root):
 def test_small_symbols_skip_the_halo(spark, root):
     ticks = spark.read.parquet(f"{root}/price_ticks.parquet")
     p = plan(signals.trailing_stats(ticks))
-    # Every symbol's history fits one slice here: one shuffle, no halo branch.
+    # Every symbol's history fits one slice here: no halo branch; copies are
+    # dropped map-side, then the unique ticks are clustered by symbol.
     assert "Union" not in p and "WindowGroupLimit" not in p
-    assert len(re.findall(r"Exchange hashpartitioning", p)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning", p)) == 2

@@ -185,29 +185,29 @@ def daily_bars_from_ticks(ticks: DataFrame) -> DataFrame:
 def local_sessions(ticks: DataFrame, gap_seconds: int, part: list[str]) -> DataFrame:
     """Sessions of ticks inside each ``part`` group (gaps and islands).
 
-    Within a group, a tick starts a new session when it is at least
-    ``gap_seconds`` after the previous tick. Each row is a partial session:
-    first and last tick time with the mergeable measures.
+    Ticks are first combined per group and timestamp (sums, counts and
+    extremes merge), with a partial aggregate inside every task, so copies of
+    a tick and ticks of one busy second cross the network as one row. Within
+    a group, a timestamp starts a new session when it is at least
+    ``gap_seconds`` after the previous one. Each output row is a partial
+    session: first and last tick time with the mergeable measures.
     """
+    per_second = partials(ticks, [F.col(c) for c in part] + [F.col("timestamp")])
     ts = F.col("timestamp")
     w = Window.partitionBy(*part).orderBy("timestamp")
     prev = F.lag("timestamp").over(w)
-    flagged = ticks.withColumn(
+    flagged = per_second.withColumn(
         "new_session",
         F.when(prev.isNull() | (ts >= prev + F.make_interval(secs=F.lit(gap_seconds))), 1).otherwise(0),
-    ).withColumn(
-        # A range frame gives ticks sharing a timestamp the same running count,
-        # so copies of one tick never straddle two sessions.
-        "local_id", F.sum("new_session").over(w.rangeBetween(Window.unboundedPreceding, 0))
-    )
+    ).withColumn("local_id", F.sum("new_session").over(w.rangeBetween(Window.unboundedPreceding, 0)))
     return flagged.groupBy(*part, "local_id").agg(
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
-        F.sum("price").alias("price_sum"),
-        F.count(F.lit(1)).alias("tick_count"),
-        F.max("price").alias("max_price"),
-        F.min("price").alias("min_price"),
-        F.sum("volume").alias("total_volume"),
+        F.sum("price_sum").alias("price_sum"),
+        F.sum("tick_count").cast("bigint").alias("tick_count"),
+        F.max("max_price").alias("max_price"),
+        F.min("min_price").alias("min_price"),
+        F.sum("total_volume").cast("bigint").alias("total_volume"),
     ).drop("local_id")
 
 

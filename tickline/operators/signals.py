@@ -9,9 +9,11 @@ a *halo*: copies of exactly the ticks from earlier slices that its frames
 reach back to. Windows then run per ``(symbol, slice)``; results are exact,
 and no task holds more than one slice of one symbol plus ``n`` halo rows.
 
-The ticks are shuffled once, clustered by ``(symbol, slice)``. The halo comes
-from a second, cheap read: each slice's last ``n`` ticks, picked with a rank
-filter that Spark applies inside every task before the (small) shuffle. A
+Copies of a tick are dropped with a map-side partial aggregate before any
+shuffle; the unique ticks are then clustered by ``(symbol, slice)``. The halo
+comes from the same unique ticks: each slice's last ``n``, picked with a
+row-number filter that Spark applies inside every task before the (small)
+shuffle. A
 tick reaches a later slice when the slices in between hold fewer than ``n``
 ticks together; counting each slice's ticks only up to ``n`` decides that
 exactly, from those last ``n`` ticks alone, in a table with one row per
@@ -92,25 +94,31 @@ def with_slice(ticks: DataFrame, widths: int | DataFrame = DAY_SECONDS) -> DataF
     )
 
 
-def distinct_ticks(ticks: DataFrame, slice_seconds: int | DataFrame = DAY_SECONDS) -> DataFrame:
-    """One row per tick (rows sharing ``seq`` are copies), with its slice,
-    clustered by ``(symbol, slice)``: the one full shuffle."""
-    sliced = with_slice(ticks, slice_seconds)
-    return sliced.repartition("symbol", "slice").dropDuplicates(["symbol", "slice", "seq"])
+def unique_ticks(ticks: DataFrame, widths: int | DataFrame = DAY_SECONDS) -> DataFrame:
+    """One row per tick (rows sharing ``seq`` are copies), with its slice.
+
+    Copies are dropped with a partial aggregate inside every task before the
+    shuffle, so even a tick delivered a huge number of times crosses the
+    network about once per task.
+    """
+    return with_slice(ticks, widths).dropDuplicates(["symbol", "slice", "seq"])
+
+
+def distinct_ticks(ticks: DataFrame, widths: int | DataFrame = DAY_SECONDS) -> DataFrame:
+    """Unique ticks clustered by ``(symbol, slice)`` for the per-slice windows."""
+    return unique_ticks(ticks, widths).repartition("symbol", "slice")
 
 
-def slice_tails(ticks: DataFrame, n: int, slice_seconds: int | DataFrame = DAY_SECONDS) -> DataFrame:
-    """The last ``n`` distinct ticks of every ``(symbol, slice)`` with
-    ``r_end``, their 1-based position from the end of the slice.
+def slice_tails(unique: DataFrame, n: int) -> DataFrame:
+    """The last ``n`` ticks of every ``(symbol, slice)`` with ``r_end``, their
+    1-based position from the end of the slice.
 
-    Copies of a tick share its ``(timestamp, seq)`` and so its dense rank;
-    the rank filter is applied per task before the shuffle, so at most ``n``
-    ticks per slice and task cross the network.
+    Taken from unique ticks with a row-number filter that Spark applies
+    inside every task before the shuffle, so at most ``n`` ticks per slice
+    and task cross the network.
     """
-    sliced = with_slice(ticks, slice_seconds)
     from_end = Window.partitionBy("symbol", "slice").orderBy(F.desc("timestamp"), F.desc("seq"))
-    ranked = sliced.withColumn("r_end", F.dense_rank().over(from_end)).where(F.col("r_end") <= n)
-    return ranked.dropDuplicates(["symbol", "slice", "seq"])
+    return unique.withColumn("r_end", F.row_number().over(from_end)).where(F.col("r_end") <= n)
 
 
 def slice_reach(tails: DataFrame, n: int) -> DataFrame:
@@ -160,10 +168,11 @@ def framed(ticks: DataFrame, n: int, slice_seconds: int | None = None) -> DataFr
     need, clustered by ``(symbol, slice)``. ``slice_seconds=None`` picks a
     width per symbol from its tick density."""
     widths = planned_widths(ticks, slice_seconds)
-    own = distinct_ticks(ticks, widths)
+    unique = unique_ticks(ticks, widths)
+    own = unique.repartition("symbol", "slice")
     if _whole(widths):
         return own.withColumn("own", F.lit(True))
-    halo = halo_rows(slice_tails(ticks, n, widths), n, own.columns)
+    halo = halo_rows(slice_tails(unique, n), n, own.columns)
     return own.withColumn("own", F.lit(True)).unionByName(halo)
 
 

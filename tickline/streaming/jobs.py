@@ -30,6 +30,7 @@ from tickline.operators import quotes, rollups
 from tickline.operators.ticks import subscribed_ticks
 from tickline.plans.tables import TICK_TABLE_DDL
 from tickline.schemas import TICK_COLUMNS
+from tickline.schemas import TICKS as TICKS_SCHEMA
 from tickline.streaming.runner import consolidate, idempotent_batch_writer, read_batches, read_partials, start
 
 ALERT_SCHEMA = (
@@ -450,15 +451,28 @@ def read_quote_board(spark: SparkSession, out: str) -> DataFrame:
 # ----------------------------------------------------------- de-duplication
 
 
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the first row of every ``(symbol, seq)`` within one input partition."""
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        keys = pd.DataFrame({"symbol": batch.column("symbol").to_pandas(), "seq": batch.column("seq").to_numpy()})
+        rows = np.flatnonzero(~keys.duplicated(["symbol", "seq"]).to_numpy())
+        yield batch.take(pa.array(rows))
+
+
 def dedupe_stream(ticks: DataFrame, horizon: str = "1 hour") -> DataFrame:
     """Drop re-delivered ticks, keyed by ``(symbol, seq)``.
 
-    Keys are remembered for ``horizon`` of *arrival* time (the processing
-    clock), so state stays bounded while a tick that arrives days after its
-    event time is never dropped for lateness.
+    Copies are first dropped inside each input partition (a stateless Arrow
+    step), so a tick delivered many times reaches the keyed state about once
+    per partition. Keys are remembered for ``horizon`` of *arrival* time (the
+    processing clock), so state stays bounded while a tick that arrives days
+    after its event time is never dropped for lateness.
     """
+    local = ticks.select(*TICK_COLUMNS).mapInArrow(_first_copies, TICKS_SCHEMA)
     return (
-        ticks.withColumn("arrived_at", F.current_timestamp())
+        local.withColumn("arrived_at", F.current_timestamp())
         .withWatermark("arrived_at", horizon)
         .dropDuplicatesWithinWatermark(["symbol", "seq"])
         .drop("arrived_at")
