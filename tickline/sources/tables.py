@@ -7,8 +7,7 @@ pruning and filter pushdown reach the Parquet scan and nothing is inferred.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +28,9 @@ def stream_table(
 ) -> DataFrame:
     """Unbounded scan of a landed table: every new file is a new batch of rows.
 
-    ``<root>/<name>.parquet`` may be a folder that keeps receiving part files,
-    or a single landed file; in the second case the stream watches ``root``
-    and only picks files with that exact name. Micro-batches are rate limited
+    ``<root>/<name>.parquet`` may be a folder that keeps receiving part files
+    (it may start empty), or a single landed file; in the second case the
+    stream watches ``root`` and only picks files with that exact name. Micro-batches are rate limited
     by ``max_files_per_trigger``; the source offsets live in the query's
     checkpoint, so a restart resumes where it stopped.
     """
@@ -40,9 +39,19 @@ def stream_table(
         spark.readStream.schema(schemas.TABLES[name])
         .option("maxFilesPerTrigger", max_files_per_trigger)
     )
-    if os.path.isdir(path) or "://" in path and not path.startswith("file:"):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    if _is_single_file(spark, path, name):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.parquet(path)
+
+
+def _is_single_file(spark: SparkSession, path: str, name: str) -> bool:
+    """Whether ``path`` is one landed file rather than a folder of parts,
+    from Spark's own file listing (no rows are read; any filesystem)."""
+    try:
+        files = spark.read.schema(schemas.TABLES[name]).parquet(path).inputFiles()
+    except AnalysisException:
+        return False
+    return any(f.rstrip("/").rsplit("/", 1)[-1] == f"{name}.parquet" for f in files)
 
 
 def symbol_list(lists: DataFrame, list_name: str) -> DataFrame:
