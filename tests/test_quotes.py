@@ -8,7 +8,7 @@ import struct
 
 import pytest
 
-from tickline.functions.frames import decode_frame, decode_quote, MalformedFrame
+from tickline.functions.frames import decode_frame, decode_quote
 from tickline.operators import quotes
 
 SAMPLE_FRAME = "CgRBQVBMFYUrikMYwJ/jw+FmKgNOTVMwCDgERe0PYL9lACkcwNgBBA=="
