@@ -32,6 +32,7 @@ def _ticks(seed: int, n: int = 600):
         rows.append(row)
         if rng.random() < 0.05:  # delivered twice
             rows.append(row)
+    rows.extend([rows[len(rows) // 2]] * 200)  # one tick delivered many times
     return rows
 
 
@@ -130,7 +131,7 @@ def test_sessions_do_not_depend_on_slices(sample):
 
     one_slice = rows(10_000)
     assert rows(1) == one_slice
-    assert sum(r[3] for r in one_slice) == df.count()
+    assert sum(r[3] for r in one_slice) == df.count()  # every copy counts in its session
 
 
 def test_trailing_stats_over_seconds(sample):
