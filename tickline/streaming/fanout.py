@@ -3,7 +3,8 @@
 Each consumer is its own streaming query with its own checkpoint over the
 same alert stream, so consumers progress, fail and restart independently:
 a failing consumer stops only its own query, and the others keep every
-alert. Registering starts a consumer; unregistering stops it.
+alert. Registering starts a consumer; unregistering stops it. The same class
+fans out any stream, such as the event feed of price updates.
 """
 
 from __future__ import annotations
