@@ -226,3 +226,12 @@ def test_provider_answers_become_statuses(spark):
     first, second = sorted(loads.normalize_bars(payloads).collect(), key=lambda r: r["date"])
     assert (first["symbol"], first["date"], first["volume"]) == ("TEST", dt.date(2024, 1, 1), 1000000)
     assert second["close"] != second["close"]  # NaN stays NaN
+
+
+def test_command_line_runs_a_job(spark, data_dir, scratch):
+    from tickline.__main__ import job_names, main
+
+    assert {"rollup_5min", "candle_report", "feed_lag"} <= set(job_names())
+    assert main(["rollup_5min", f"{data_dir}/sf0.001", "--out", f"{scratch}/out"]) == 0
+    written = spark.read.parquet(f"{scratch}/out")
+    assert written.count() == rollups.rollup_5min(spark.read.parquet(f"{data_dir}/sf0.001/price_ticks.parquet")).count()
