@@ -168,3 +168,20 @@ def test_busy_symbols_get_narrower_slices(spark, sample, monkeypatch):
     ) == sorted(
         (r["symbol"], r["session_start"], r["tick_count"]) for r in rollups.session_rollup(df, 5, slice_hours=10_000).collect()
     )
+
+
+def test_lateness_does_not_depend_on_blocks(sample):
+    rows, df = sample
+    def report(block):
+        return sorted(tuple(r) for r in signals.tick_lateness(df, seq_block=block).collect())
+    small = report(7)
+    assert small == report(10**12)
+    by_symbol = _by_symbol(rows)
+    late = 0
+    for seq_rows in by_symbol.values():
+        seen = None
+        for r in sorted(seq_rows, key=lambda r: r[0]):  # arrival order
+            if seen is not None and seen > r[1]:
+                late += 1
+            seen = r[1] if seen is None else max(seen, r[1])
+    assert sum(r[3] for r in small) == late

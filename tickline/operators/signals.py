@@ -311,3 +311,32 @@ def falling_runs(ticks: DataFrame, k: int = 3, slice_seconds: int | None = None)
         F.col("s.prev_price").alias("from_price"),
         F.col("e.price").alias("to_price"),
     )
+
+
+def tick_lateness(ticks: DataFrame, seq_block: int = 1_000_000) -> DataFrame:
+    """Per symbol and UTC day: ticks, late ticks and the largest lateness.
+
+    A tick is late when an earlier-arrived tick of the same symbol (smaller
+    ``seq``) carries a later timestamp; its lateness is that latest earlier
+    timestamp minus its own, in seconds. The latest timestamp seen so far is
+    a running maximum in arrival order: it runs per ``(symbol, block of
+    seq)``, and the maximum of all earlier blocks comes from a small
+    per-block table, so a busy symbol spreads over tasks by block. Copies of
+    a tick count once.
+    """
+    unique = ticks.select("symbol", "seq", "timestamp").dropDuplicates(["symbol", "seq"])
+    blocked = unique.withColumn("block", F.floor(F.col("seq") / F.lit(seq_block)).cast("bigint"))
+    earlier = Window.partitionBy("symbol", "block").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    seen_in_block = blocked.withColumn("seen_here", F.max("timestamp").over(earlier))
+    per_block = blocked.groupBy("symbol", "block").agg(F.max("timestamp").alias("block_max"))
+    before = Window.partitionBy("symbol").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_block.select("symbol", "block", F.max("block_max").over(before).alias("seen_before"))
+    rows = seen_in_block.join(carry, ["symbol", "block"], "left")
+    seen = F.greatest("seen_here", "seen_before")
+    late = F.unix_seconds(seen) - F.unix_seconds("timestamp")
+    is_late = F.coalesce(seen > F.col("timestamp"), F.lit(False))
+    return rows.groupBy("symbol", F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("ticks"),
+        F.count_if(is_late).alias("late_ticks"),
+        F.max(F.when(is_late, late)).alias("max_late_seconds"),
+    )

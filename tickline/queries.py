@@ -341,6 +341,12 @@ def trailing_time_stats(spark, root, seconds: int = 60):
     return signals.trailing_stats(_ticks(spark, root), seconds, unit="seconds")
 
 
+def late_ticks(spark, root):
+    """Per symbol and day, ticks that arrived after a later-stamped tick, and how late."""
+    _prep(spark)
+    return signals.tick_lateness(_ticks(spark, root))
+
+
 def price_anomalies(spark, root, n: int = 60, z: float = 3.0):
     """Ticks three or more standard deviations from the previous 60 ticks' mean."""
     _prep(spark)
