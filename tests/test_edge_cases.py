@@ -235,3 +235,52 @@ def test_command_line_runs_a_job(spark, data_dir, scratch):
     assert main(["rollup_5min", f"{data_dir}/sf0.001", "--out", f"{scratch}/out"]) == 0
     written = spark.read.parquet(f"{scratch}/out")
     assert written.count() == rollups.rollup_5min(spark.read.parquet(f"{data_dir}/sf0.001/price_ticks.parquet")).count()
+
+
+def test_provider_style_periods(spark):
+    d = dt.date
+    rows = [
+        (1, d(2025, 11, 27), "S", 1.0, 1.0, 1.0, 1.0, 1),
+        (1, d(2025, 11, 28), "S", 2.0, 2.0, 2.0, 2.0, 1),
+        (1, d(2026, 1, 27), "S", 3.0, 3.0, 3.0, 3.0, 1),
+        (1, d(2026, 1, 28), "S", 4.0, 4.0, 4.0, 4.0, 1),
+        (1, d(2026, 2, 22), "S", 5.0, 5.0, 5.0, 5.0, 1),
+        (1, d(2026, 2, 23), "S", 6.0, 6.0, 6.0, 6.0, 1),
+        (2, d(2026, 2, 23), "S", 7.0, 7.0, 7.0, 7.0, 1),  # reloaded later: wins
+        (1, d(2026, 2, 28), "S", 8.0, 8.0, 8.0, 8.0, 1),  # after as_of
+    ]
+    df = spark.createDataFrame(rows, BARS)
+    requests = spark.createDataFrame([(0, "S"), (1, "S"), (2, "NONE")], "position INT, symbol STRING")
+
+    def dates(period):
+        got = bars.bars_for_period(df, requests, period, "2026-02-27").collect()
+        return sorted((r["position"], r["date"].isoformat(), r["close"]) for r in got)
+
+    assert dates("1d") == [(0, "2026-02-23", 7.0), (1, "2026-02-23", 7.0)]
+    assert dates("5d") == [(0, "2026-02-23", 7.0), (1, "2026-02-23", 7.0)]
+    assert [x[1] for x in dates("1mo") if x[0] == 0] == ["2026-01-28", "2026-02-22", "2026-02-23"]
+    assert [x[1] for x in dates("3mo") if x[0] == 0] == ["2025-11-28", "2026-01-27", "2026-01-28", "2026-02-22", "2026-02-23"]
+    with pytest.raises(ValueError):
+        bars.bars_for_period(df, requests, "2w", "2026-02-27")
+
+
+def test_backfill_calendar(spark):
+    d = dt.date
+    stored = spark.createDataFrame(
+        [(1, d(2026, 2, 2), "AAA", 1.0, 1.0, 1.0, 1.0, 1), (1, d(2026, 2, 7), "BTC-USD", 1.0, 1.0, 1.0, 1.0, 1)],
+        BARS,
+    )
+    requests = spark.createDataFrame([(0, "AAA"), (1, "BTC-USD"), (2, "AAA"), (3, "ZZZ")], "position INT, symbol STRING")
+    directory = spark.createDataFrame(
+        [("AAA", "stock", "X", "USD", "A", None), ("BTC-USD", "crypto", "CCC", "USD", "B", None)],
+        "symbol STRING, asset_class STRING, exchange STRING, currency STRING, name STRING, listed_on DATE",
+    )
+    got = bars.missing_bars(stored, requests, directory, "2026-02-02", "2026-02-08").collect()
+    missing = sorted((r["symbol"], r["date"].isoformat()) for r in got)
+    weekdays = ["2026-02-02", "2026-02-03", "2026-02-04", "2026-02-05", "2026-02-06"]
+    every_day = weekdays + ["2026-02-07", "2026-02-08"]
+    assert missing == sorted(
+        [("AAA", x) for x in weekdays if x != "2026-02-02"]  # repeated request counts once
+        + [("BTC-USD", x) for x in every_day if x != "2026-02-07"]  # crypto trades every day
+        + [("ZZZ", x) for x in weekdays]  # unlisted: weekdays
+    )
