@@ -215,3 +215,18 @@ def test_batch_stats_add_up_to_the_whole(spark, landed, scratch):
         F.col("total_volume").cast("bigint").alias("total_volume"), "tick_count",
     )
     _same(summed, rollups.symbol_stats(batch))
+
+
+def test_state_on_rocksdb(spark, landed, scratch):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        board = jobs.read_quote_board(spark, _run(jobs.start_quote_board, spark, landed, f"{scratch}/b"))
+        deduped = jobs.read_sink(spark, _run(jobs.start_dedupe, spark, landed, f"{scratch}/d"), jobs.TICKS_SCHEMA)
+    finally:
+        spark.conf.set(key, before)
+    batch = spark.read.parquet(f"{landed}/price_ticks.parquet")
+    latest = ticks.latest_price(ticks.dedupe_ticks(batch))
+    _same(board.select("symbol", "timestamp", "seq", "price"), latest.select("symbol", "timestamp", "seq", "price"))
+    _same(deduped, ticks.dedupe_ticks(batch))
