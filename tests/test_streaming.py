@@ -230,3 +230,27 @@ def test_state_on_rocksdb(spark, landed, scratch):
     latest = ticks.latest_price(ticks.dedupe_ticks(batch))
     _same(board.select("symbol", "timestamp", "seq", "price"), latest.select("symbol", "timestamp", "seq", "price"))
     _same(deduped, ticks.dedupe_ticks(batch))
+
+
+def test_feed_sink_and_frame_reader_equal_batch(spark, data_dir, scratch):
+    root = f"{scratch}/landing"
+    odd = f"{data_dir}/odd"
+    _land(pq.read_table(f"{odd}/quote_messages.parquet"), f"{root}/quote_messages.parquet", 3)
+    _land(pq.read_table(f"{odd}/price_ticks.parquet"), f"{root}/price_ticks.parquet", 3)
+    _land(pq.read_table(f"{odd}/quote_frames.parquet"), f"{root}/quote_frames.parquet", 3)
+    messages = stream_table(spark, root, "quote_messages", max_files_per_trigger=1)
+    tick_stream = stream_table(spark, root, "price_ticks", max_files_per_trigger=1)
+    q = jobs.start_feed(messages, tick_stream, f"{scratch}/feed", f"{scratch}/feed-ck", trigger=DRAIN)
+    q.awaitTermination()
+    feed = jobs.read_feed(spark, f"{scratch}/feed")
+    expected = alerts.event_feed(
+        spark.read.parquet(f"{root}/quote_messages.parquet"),
+        alerts.price_alerts(spark.read.parquet(f"{root}/price_ticks.parquet")),
+    )
+    only_a, only_b = diff_rows(feed.collect(), expected.collect(), json_columns=(1,))
+    assert not only_a and not only_b
+    assert {p.split("=")[1] for p in os.listdir(f"{scratch}/feed") if p.startswith("type=")} == {"alert", "price_update"}
+    frames = stream_table(spark, root, "quote_frames", max_files_per_trigger=1)
+    q = frames.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/fr-ck").trigger(availableNow=True).start(f"{scratch}/fr")
+    q.awaitTermination()
+    _same(spark.read.parquet(f"{scratch}/fr"), spark.read.parquet(f"{root}/quote_frames.parquet"))
