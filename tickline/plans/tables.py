@@ -122,11 +122,6 @@ def register_partitions(spark: SparkSession, table: str) -> None:
     spark.catalog.refreshTable(table)
 
 
-def table_location(spark: SparkSession, table: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"]
-
-
 def append_bars(bars: DataFrame, path: str) -> None:
     """Append loaded bars; ``seq`` is the load's run id, ``year`` the bar's.
 
