@@ -134,11 +134,12 @@ def slice_reach(tails: DataFrame, n: int) -> DataFrame:
     w = Window.partitionBy("symbol").orderBy("slice")
     cum = counts.withColumn("cum", F.sum("capped").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     cum = cum.withColumn("before", F.col("cum") - F.col("capped"))
-    return cum.select(
-        "symbol",
-        "slice",
-        "cum",
-        F.collect_list(F.struct("slice", "before")).over(w.rowsBetween(1, max(n, 1))).alias("next_slices"),
+    ahead = F.collect_list(F.struct("slice", "before")).over(w.rowsBetween(1, max(n, 1)))
+    # Keep only slices a tail tick can reach (its position from the end is at
+    # least 1): for full slices that is just the next one.
+    reachable = F.filter("ahead", lambda t: t["before"] - F.col("cum") + 1 <= n)
+    return cum.select("symbol", "slice", "cum", ahead.alias("ahead")).select(
+        "symbol", "slice", "cum", reachable.alias("next_slices")
     )
 
 
