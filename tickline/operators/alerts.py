@@ -7,7 +7,7 @@ projection and filter that runs unchanged on batch and streaming frames.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickline.functions.messages import parse_message
@@ -46,11 +46,15 @@ def recent_alerts(alerts: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` alerts with the greatest ``seq``, ranked from 1 (newest).
 
     A global top-k: each task keeps its own ``n`` best before one small
-    merge, then the ``n`` rows are numbered.
+    merge; the ``n`` rows are then numbered through one sorted list of at
+    most ``n`` entries.
     """
     top = alerts.orderBy(F.desc("seq")).limit(n)
-    w = Window.orderBy(F.desc("seq"), F.desc("timestamp"))
-    return top.withColumn("rank", F.row_number().over(w)).select("rank", *ALERT_COLUMNS)
+    packed = top.agg(
+        F.sort_array(F.collect_list(F.struct((-F.col("seq")).alias("newest_first"), *ALERT_COLUMNS))).alias("rows")
+    )
+    numbered = packed.select(F.posexplode("rows").alias("i", "r"))
+    return numbered.select((F.col("i") + 1).cast("int").alias("rank"), *[F.col(f"r.{c}").alias(c) for c in ALERT_COLUMNS])
 
 
 def move_alerts(
