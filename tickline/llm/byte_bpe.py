@@ -98,13 +98,18 @@ class _Remembered(dict):
         return ids
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Tokens and their ranks from a rank file: a base64 token and its rank on each line."""
+    with open(path, "rb") as file:
+        pairs = [line.split() for line in file if line.strip()]
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
+
+
 class Vocabulary:
-    """A rank file's tokens; a token's rank is its id."""
+    """Tokens with their ranks; a token's rank is its id."""
 
-    def __init__(self, lines: list[bytes]):
-        pairs = [line.split() for line in lines if line.strip()]
-        self.tokens = {int(rank): base64.b64decode(token) for token, rank in pairs}
-        ranks = {token: rank for rank, token in self.tokens.items()}
+    def __init__(self, ranks: dict[bytes, int]):
+        self.tokens = {rank: token for token, rank in ranks.items()}
         self.bytes = [ranks[bytes([b])] for b in range(256)]
         self.ids = list(self.tokens)
         self.hash = PerfectHash(list(self.tokens.values()))
@@ -119,8 +124,7 @@ class Vocabulary:
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
-        with open(path, "rb") as file:
-            return cls(file.read().splitlines())
+        return cls(read_ranks(path))
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Ids of one pre-token."""

@@ -26,7 +26,7 @@ BINS = 1 << 16
 TRUSTED_LIMIT = 50_000
 
 #: Lowest mean log ratio of a kept text.
-THRESHOLD = -0.35
+THRESHOLD = -0.32
 
 WINDOW = 8
 
@@ -59,8 +59,9 @@ def trusted_documents(labels: DataFrame, limit: int = TRUSTED_LIMIT) -> DataFram
 def log_ratios(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row with ``ratios``, the log ratio of trusted to raw frequency of every bin.
 
-    The raw frequencies are smoothed by one per bin and the trusted ones by the
-    raw frequencies with the weight of ``BINS`` endings, so that without trusted
+    The raw frequencies are smoothed by one per bin. The trusted ones are mixed
+    with the raw ones, one part to two, so that a bin without trusted texts
+    counts the same for a small corpus and a large one. Without trusted
     documents every ratio is zero.
     """
     texts = documents.select("doc_id", "text")
@@ -76,7 +77,8 @@ def log_ratios(documents: DataFrame, trusted: DataFrame) -> DataFrame:
 
     def ratio(b: Column) -> Column:
         raw_share = (b["raw"] + 1) / (F.col("all_raw") + BINS)
-        return F.log((b["good"] + BINS * raw_share) / (F.col("all_good") + BINS) / raw_share)
+        prior = F.greatest(F.col("all_good") / 2, F.lit(1.0))
+        return F.log((b["good"] + prior * raw_share) / (F.col("all_good") + prior) / raw_share)
 
     return sums.select(F.transform("bins", ratio).alias("ratios"))
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickline.llm import byte_bpe, exact_dedup, mixing, near_dedup, quality
+from tickline.llm import byte_bpe, exact_dedup, html_text, mixing, near_dedup, pii, quality
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -44,3 +44,13 @@ def encode_documents(spark: SparkSession, root: str, ranks: str | None = None) -
 def find_exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Group and surviving row of every document whose text occurs elsewhere, and of all others."""
     return exact_dedup.exact_duplicates(_table(spark, root, "documents"))
+
+
+def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Places of personal data in every document."""
+    return pii.personal_data(_table(spark, root, "documents"))
+
+
+def extract_text(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_text(_table(spark, root, "pages"))
