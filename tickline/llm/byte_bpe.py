@@ -9,19 +9,22 @@ from __future__ import annotations
 
 import base64
 from heapq import heapify, heappop, heappush
+from struct import pack
 
 import numpy as np
 import pandas as pd
 import regex
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: How the rank files' vocabularies split a text.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_pieces = regex.compile(SPLIT).findall
+
 #: Pre-tokens whose ids a Python worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 
 class PerfectHash:
@@ -93,7 +96,8 @@ class _Remembered(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = np.array(self.vocabulary.encode_piece(piece.encode()), "<u4").tobytes()
+        ids = self.vocabulary.encode_piece(piece.encode())
+        ids = pack(f"<{len(ids)}I", *ids)
         self[piece] = ids
         return ids
 
@@ -113,13 +117,13 @@ class Vocabulary:
         self.bytes = [ranks[bytes([b])] for b in range(256)]
         self.ids = list(self.tokens)
         self.hash = PerfectHash(list(self.tokens.values()))
-        # Id of every token by the ids of any two tokens that make it up.
-        self.merged = {
-            ranks[token[:i]] << 32 | ranks[token[i:]]: rank
-            for token, rank in ranks.items()
-            for i in range(1, len(token))
-            if token[:i] in ranks and token[i:] in ranks
-        }
+        # For every token, the ids of the tokens it joins with: the id of the right one gives that of both.
+        joins: dict[int, dict[int, int]] = {rank: {} for rank in self.tokens}
+        for token, rank in ranks.items():
+            for i in range(1, len(token)):
+                if token[:i] in ranks and token[i:] in ranks:
+                    joins[ranks[token[:i]]][ranks[token[i:]]] = rank
+        self.joins = joins
         self.remembered = _Remembered(self)
 
     @classmethod
@@ -133,62 +137,44 @@ class Vocabulary:
 
     def merge(self, piece: bytes) -> list[int]:
         """Join neighbouring tokens of ``piece``, the pair of lowest rank first and of equals the leftmost."""
-        merged = self.merged
+        joins = self.joins
         ids = [self.bytes[b] for b in piece]
         end = len(ids)
-        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        heap = []
-        for i in range(end - 1):
-            rank = merged.get(ids[i] << 32 | ids[i + 1])
-            if rank is not None:
-                heap.append(rank << 32 | i)
+        ranks = [joins[a].get(b) for a, b in zip(ids, ids[1:])]
+        heap = [(rank, i) for i, rank in enumerate(ranks) if rank is not None]
+        if not heap:
+            return ids
         heapify(heap)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
         while heap:
-            top = heappop(heap)
-            rank, i = top >> 32, top & 0xFFFFFFFF
-            j = after[i]
+            rank, i = heappop(heap)
             # The pair may have changed or gone since it was put on the heap.
-            if ids[i] < 0 or j == end or merged.get(ids[i] << 32 | ids[j]) != rank:
+            if ids[i] < 0:
+                continue
+            j = after[i]
+            if j == end or joins[ids[i]].get(ids[j]) != rank:
                 continue
             ids[i], ids[j] = rank, -1
             after[i] = k = after[j]
             if k < end:
                 before[k] = i
-                right = merged.get(rank << 32 | ids[k])
+                right = joins[rank].get(ids[k])
                 if right is not None:
-                    heappush(heap, right << 32 | i)
+                    heappush(heap, (right, i))
             h = before[i]
             if h >= 0:
-                left = merged.get(ids[h] << 32 | rank)
+                left = joins[ids[h]].get(rank)
                 if left is not None:
-                    heappush(heap, left << 32 | h)
+                    heappush(heap, (left, h))
         return [x for x in ids if x >= 0]
 
+    def encode(self, text: str) -> bytes:
+        """Token ids of ``text`` as little-endian 32-bit integers."""
+        return b"".join(map(self.remembered.__getitem__, _pieces(text)))
 
-def _shared(documents: DataFrame, vocabulary: Vocabulary):
-    return documents.sparkSession.sparkContext.broadcast(vocabulary)
-
-
-def encode(vocabulary, text: Column) -> Column:
-    """Token ids of a text as one binary value of little-endian 32-bit integers."""
-
-    @F.pandas_udf("binary")
-    def encoded(texts: pd.Series) -> pd.Series:
-        ids, pieces = vocabulary.value.remembered, regex.compile(SPLIT).findall
-        return pd.Series([b"".join(map(ids.__getitem__, pieces(t))) for t in texts])
-
-    return encoded(F.coalesce(text, F.lit("")))
-
-
-def decode(vocabulary, ids: Column) -> Column:
-    """The bytes that token ids stand for."""
-
-    @F.pandas_udf("binary")
-    def decoded(values: pd.Series) -> pd.Series:
-        token = vocabulary.value.tokens.__getitem__
-        return pd.Series([b"".join(map(token, np.frombuffer(v, "<u4").tolist())) for v in values])
-
-    return decoded(ids)
+    def decode(self, ids: bytes) -> bytes:
+        """The bytes that token ids stand for."""
+        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -199,9 +185,15 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     null or empty text has no ids. The vocabulary, whose size the rank file
     fixes, is broadcast. Other columns are ignored.
     """
-    shared = _shared(documents, vocabulary)
-    rows = documents.select("doc_id", encode(shared, F.col("text")).alias("ids"))
-    return rows.withColumn("decoded", decode(shared, F.col("ids")))
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def encoded(texts: pd.Series) -> pd.DataFrame:
+        ids = texts.map(shared.value.encode)
+        return pd.DataFrame({"ids": ids, "decoded": ids.map(shared.value.decode)})
+
+    rows = documents.select("doc_id", encoded(F.coalesce("text", F.lit(""))).alias("encoded"))
+    return rows.select("doc_id", "encoded.*")
 
 
 def with_digests(encoded: DataFrame) -> DataFrame:
