@@ -62,7 +62,13 @@ def _varint(buf: bytes, pos: int) -> tuple[int, int]:
     raise MalformedFrame("varint too long")
 
 
-def _skip(buf: bytes, pos: int, wire: int, field: int) -> int:
+#: Deepest nesting of groups in a well-formed message.
+MAX_DEPTH = 100
+
+
+def _skip(buf: bytes, pos: int, wire: int, field: int, depth: int = 0) -> int:
+    if depth > MAX_DEPTH:
+        raise MalformedFrame("groups nested too deeply")
     if wire == 0:
         return _varint(buf, pos)[1]
     if wire == 1:
@@ -82,7 +88,7 @@ def _skip(buf: bytes, pos: int, wire: int, field: int) -> int:
                 return pos
             if inner_field == 0:
                 raise MalformedFrame("field number 0")
-            pos = _skip(buf, pos, inner_wire, inner_field)
+            pos = _skip(buf, pos, inner_wire, inner_field, depth + 1)
     else:
         raise MalformedFrame(f"bad wire type {wire}")
     if end > len(buf):

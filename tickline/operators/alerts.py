@@ -128,7 +128,7 @@ def update_events(messages: DataFrame) -> DataFrame:
     parsed once per row even where the filter is evaluated.
     """
     shape = F.schema_of_variant(parse_message(F.col("payload")))
-    return messages.where(shape.rlike(r"^OBJECT<.+>$")).select(
+    return messages.where(shape.rlike(r"(?s)^OBJECT<.+>$")).select(
         F.lit("price_update").alias("type"), F.col("payload").alias("data"), "seq"
     )
 

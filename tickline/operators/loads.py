@@ -71,3 +71,28 @@ def load_summary(statuses: DataFrame) -> DataFrame:
             ),
         ).alias("results"),
     )
+
+
+def asked_answers(answers: DataFrame, requests: DataFrame) -> DataFrame:
+    """What the provider answered to every request of every load, in the shape the bar load takes.
+
+    Every load in ``answers`` (``run_id, symbol, records, error``) asks for
+    each entry of ``requests`` (``position, symbol``) once. An answer with a
+    record that is null, lacks a field or has no real ``YYYY-MM-DD`` date is an
+    error as a whole.
+    """
+    listed = requests.dropDuplicates(["position"]).agg(F.collect_list(F.struct("position", "symbol")).alias("listed"))
+    asked = answers.select("run_id").distinct().withColumn("listed", listed.scalar())
+    asked = asked.select("run_id", F.inline("listed"))
+    given = answers.dropDuplicates(["run_id", "symbol"]).select("run_id", "symbol", "records", "error")
+
+    def broken(r):
+        date = r["date"].rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(r["date"], "yyyy-MM-dd").isNotNull()
+        missing = [r[c].isNull() for c in ("open", "high", "low", "close", "volume")]
+        return r.isNull() | ~F.coalesce(date, F.lit(False)) | missing[0] | missing[1] | missing[2] | missing[3] | missing[4]
+
+    invalid = F.when(F.exists("records", broken), F.lit("invalid record"))
+    return asked.join(given, ["run_id", "symbol"], "left").select(
+        "run_id", "position", F.lit(None).cast("bigint").alias("fetch_id"), F.col("symbol").alias("requested_symbol"),
+        "records", F.coalesce("error", invalid).alias("error"),
+    )

@@ -41,7 +41,9 @@ TARGET_SLICE_ROWS = 2_000_000
 
 def slice_widths(ticks: DataFrame, target_rows: int | None = None, min_width: int = 0) -> DataFrame:
     """Per symbol, the widest slice width (of :data:`SLICE_WIDTHS`, at least
-    ``min_width``) whose expected tick count stays under ``target_rows``.
+    ``min_width``) whose tick count stays under ``target_rows`` at the rate of
+    the symbol's busiest hour, so quiet times or a stray timestamp do not
+    widen the slices of a busy one.
 
     A busy symbol gets narrow slices and so spreads over many tasks; a quiet
     one keeps day slices and needs few halo copies. The table has one row per
@@ -49,10 +51,9 @@ def slice_widths(ticks: DataFrame, target_rows: int | None = None, min_width: in
     """
     target_rows = TARGET_SLICE_ROWS if target_rows is None else target_rows
     secs = F.unix_seconds("timestamp")
-    stats = ticks.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("n"), F.min(secs).alias("lo"), F.max(secs).alias("hi")
-    )
-    rate = F.col("n") / F.greatest(F.col("hi") - F.col("lo") + 1, F.lit(1))
+    hours = ticks.groupBy("symbol", F.floor(secs / 3600).alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    stats = hours.groupBy("symbol").agg(F.sum("n").alias("n"), F.max("n").alias("busiest"))
+    rate = F.col("busiest") / 3600
     allowed = [w for w in SLICE_WIDTHS if w >= min_width] or [max(SLICE_WIDTHS)]
     width = F.lit(allowed[-1])
     for w in reversed(allowed[:-1]):

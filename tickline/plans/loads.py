@@ -33,13 +33,14 @@ def run_bar_load(spark: SparkSession, payloads: DataFrame, out_root: str) -> Loa
     A symbol loads whole or not at all: only answers with no error and a
     non-empty list produce bar rows, and one failing symbol never stops the
     others. Status and summary files are overwritten per run (dynamic
-    partition overwrite on ``run_id``), so re-running a run replaces its own
-    output.
+    partition overwrite on ``run_id``), and the bars of a run's last attempt
+    count, so re-running a run replaces its own output. No answers at all are
+    a valid load with empty results.
     """
     answers = payloads.select(
         "run_id", "position", "fetch_id", "requested_symbol", "records", "error"
     ).checkpoint(eager=True)
-    append_bars(normalize_bars(answers), f"{out_root}/bars")
+    append_bars(normalize_bars(answers), f"{out_root}/bars", answers)
     statuses = load_status(answers)
     status_path = f"{out_root}/status"
     summary_path = f"{out_root}/summary"
@@ -50,7 +51,7 @@ def run_bar_load(spark: SparkSession, payloads: DataFrame, out_root: str) -> Loa
         .partitionBy("run_id")
         .parquet(status_path)
     )
-    stored = spark.read.parquet(status_path)
+    stored = spark.read.schema(statuses.schema).parquet(status_path)
     summary = load_summary(stored)
     (
         summary.write.mode("overwrite")
@@ -63,7 +64,7 @@ def run_bar_load(spark: SparkSession, payloads: DataFrame, out_root: str) -> Loa
             F.col("run_id").cast("bigint").alias("run_id"),
             "position", "symbol", "status", "records_inserted", "error",
         ),
-        summary=spark.read.parquet(summary_path),
+        summary=spark.read.schema(summary.schema).parquet(summary_path),
         bars_path=f"{out_root}/bars",
         status_path=status_path,
         summary_path=summary_path,

@@ -16,12 +16,14 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.schemas import TICK_COLUMNS
+from tickline.session import bounded_broadcast
 
 TICK_TABLE_DDL = (
     "seq BIGINT, timestamp TIMESTAMP, symbol STRING, price DOUBLE, volume BIGINT, "
@@ -29,8 +31,9 @@ TICK_TABLE_DDL = (
 )
 BAR_TABLE_DDL = (
     "seq BIGINT, date DATE, symbol STRING, open DOUBLE, high DOUBLE, low DOUBLE, "
-    "close DOUBLE, volume BIGINT, year INT, load BIGINT"
+    "close DOUBLE, volume BIGINT, attempt STRING, year INT, load BIGINT"
 )
+LOAD_LOG_DDL = "load BIGINT, attempt STRING"
 
 
 def _quote(name: str) -> str:
@@ -41,7 +44,7 @@ def create_tables(spark: SparkSession, tick_table: str, tick_path: str, bar_tabl
     """Create the tick and bar tables if absent (external, over the folders).
 
     Bars are partitioned by ``year`` and, inside a year, by the load that
-    wrote them, so a retried load can replace its own folders.
+    wrote them.
     """
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_quote(tick_table)} ({TICK_TABLE_DDL}) "
@@ -122,34 +125,73 @@ def register_partitions(spark: SparkSession, table: str) -> None:
     spark.catalog.refreshTable(table)
 
 
-def append_bars(bars: DataFrame, path: str) -> None:
+def append_bars(bars: DataFrame, path: str, loads: DataFrame | None = None) -> None:
     """Append loaded bars; ``seq`` is the load's run id, ``year`` the bar's.
 
-    Files go under ``year=Y/load=R``. With dynamic partition overwrite,
-    re-running a load replaces only that load's folders, so a retried run
-    never duplicates its own rows nor touches other loads. An empty input
-    writes nothing.
+    Nothing is overwritten. Each call is an attempt at its loads, written to
+    ``<path>_loads`` last, and readers use the last attempt of each load. So a
+    load that is run again replaces all its earlier rows, also when it now
+    has fewer or none, and an attempt that was cut short never counts.
+    ``loads`` (``run_id``) names the loads attempted, by default those in
+    ``bars``; give it where a load may have no bars. Range partitioning splits
+    a large backfill over many tasks.
     """
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     rows = bars.select(
         F.col("run_id").alias("seq"), "date", "symbol", "open", "high", "low", "close", "volume",
-    ).withColumn("year", F.year("date")).withColumn("load", F.col("seq"))
+        F.lit(attempt).alias("attempt"), F.year("date").alias("year"), F.col("run_id").alias("load"),
+    )
     (
-        rows.repartition("year", "load")
-        .sortWithinPartitions("symbol", "date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        rows.repartitionByRange("year", "load", "symbol", "date")
+        .sortWithinPartitions("year", "load", "symbol", "date")
+        .write.mode("append")
         .partitionBy("year", "load")
         .parquet(path)
     )
+    done = (loads if loads is not None else bars).select(F.col("run_id").cast("bigint").alias("load")).distinct()
+    done.withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(f"{path}_loads")
 
 
 def read_bars(spark: SparkSession, path: str) -> DataFrame:
-    """Bar rows written by :func:`append_bars`."""
-    return spark.read.schema(BAR_TABLE_DDL).option("basePath", path).parquet(path).select(
+    """Bar rows written by :func:`append_bars`, of each load's last attempt."""
+    log = spark.read.schema(LOAD_LOG_DDL).parquet(f"{path}_loads")
+    last = log.groupBy("load").agg(F.max("attempt").alias("attempt"))
+    rows = spark.read.schema(BAR_TABLE_DDL).option("basePath", path).parquet(path)
+    return rows.join(bounded_broadcast(last), ["load", "attempt"], "left_semi").select(
         "seq", "date", "symbol", "open", "high", "low", "close", "volume", "year"
     )
 
 
+def store_bars(bars: DataFrame, table: str, path: str) -> None:
+    """A catalog bar table over a new folder, partitioned by ``year``."""
+    rows = bars.withColumn("year", F.year("date")).repartitionByRange("year", "symbol", "date")
+    rows.sortWithinPartitions("year", "symbol", "date").write.partitionBy("year").option("path", path).saveAsTable(table)
+
+
+def expire_bars(spark: SparkSession, table: str, as_of: str, target_root: str, keep_years: int = 5) -> list[int]:
+    """Remove the rows dated before ``as_of`` less ``keep_years`` from a bar table partitioned by ``year``.
+
+    Wholly expired years leave the catalog and no row of theirs is rewritten.
+    The year of the cut-off, if it has expired rows, is rewritten without them
+    to a new folder, and its partition then switched to that in one step. Other
+    years are left alone. Returns the years changed.
+    """
+    cut = spark.range(1).select(F.add_months(F.lit(as_of).cast("date"), -12 * keep_years)).first()[0]
+    years = [r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {_quote(table)}").collect()]
+    changed = [int(y) for y in years if y.isdigit() and int(y) < cut.year]
+    for year in changed:
+        spark.sql(f"ALTER TABLE {_quote(table)} DROP IF EXISTS PARTITION (year={year})")
+    split = spark.table(table).where(F.col("year") == cut.year)
+    if not split.where(F.col("date") < F.lit(cut)).isEmpty():
+        target = f"{target_root.rstrip('/')}/{uuid.uuid4().hex[:8]}"
+        kept = split.where(F.col("date") >= F.lit(cut)).drop("year").repartitionByRange("symbol", "date")
+        kept.sortWithinPartitions("symbol", "date").write.parquet(target)
+        spark.sql(f"ALTER TABLE {_quote(table)} PARTITION (year={cut.year}) SET LOCATION '{target}'")
+        changed.append(cut.year)
+    spark.catalog.refreshTable(table)
+    return changed
+
+
 def _files_per_day(spark: SparkSession, table: str) -> dict[str, int]:
     """Number of data files behind each ``day`` partition, from the file
     listing only (no rows are read)."""

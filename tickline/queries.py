@@ -11,6 +11,8 @@ return the stored result.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from tickline import session
 from tickline.operators import alerts, bars, envelopes, loads, profile, quotes, rollups, signals, ticks
 from tickline.plans import reports, tables
 from tickline.plans.loads import run_bar_load
-from tickline.schemas import TICK_COLUMNS
+from tickline.schemas import QUOTE_FRAMES, TICK_COLUMNS
 from tickline.sources.tables import read_table, stream_table, symbol_list
 from tickline.streaming import jobs
 from tickline.streaming.fanout import AlertFanout
@@ -435,6 +437,14 @@ def bar_load_run(spark, root):
     return result.statuses
 
 
+def provider_bar_load(spark, root, list_name: str = "load_default"):
+    """Whole bar load that asks the provider for every listed symbol, once per
+    load: store the good answers' bars, a status per request and a summary per load."""
+    _prep(spark)
+    asked = loads.asked_answers(read_table(spark, root, "provider_answers"), _list(spark, root, list_name))
+    return run_bar_load(spark, asked, session.work_dir(spark, "provider_load")).statuses
+
+
 # ------------------------------------------------------- table upkeep
 
 
@@ -484,6 +494,16 @@ def retained_ticks(spark, root, as_of="2026-05-10", keep_days: int = 90):
     return spark.table(table).select(*TICK_COLUMNS, "day")
 
 
+def retained_bars(spark, root, as_of="2026-06-30", keep_years: int = 5):
+    """Apply the five-year retention to a stored bar table and return what it keeps."""
+    _prep(spark)
+    work = session.work_dir(spark, "retained_bars")
+    table = f"retained_bars_{work.rsplit('-', 1)[-1]}"
+    tables.store_bars(_bars(spark, root), table, f"{work}/bars")
+    tables.expire_bars(spark, table, as_of, f"{work}/rewritten", keep_years)
+    return spark.table(table)
+
+
 def expired_partitions(spark, root, tick_as_of="2026-05-10", bar_as_of="2026-06-30"):
     """Rows the tick and bar retention rules remove, per partition."""
     _prep(spark)
@@ -502,13 +522,13 @@ def route_by_asset(spark, root):
 # ------------------------------------------------------------ streaming
 
 
-def read_frames(spark, root, max_files_per_trigger: int = 1):
+def read_frames(spark, root, max_files_per_trigger: int | None = None):
     """Landed frames read as a stream and stored as they arrive."""
     _prep(spark)
     work = session.work_dir(spark, "read_frames")
     stream = stream_table(spark, root, "quote_frames", max_files_per_trigger)
     drain(stream.writeStream.format("parquet"), f"{work}/checkpoint", f"{work}/frames")
-    return spark.read.parquet(f"{work}/frames").select("seq", "received_at", "frame")
+    return spark.read.schema(QUOTE_FRAMES).parquet(f"{work}/frames")
 
 
 def ingest_quote_frames(spark, root, list_name: str = "tracked"):
@@ -569,6 +589,16 @@ def stream_rollup_5min(spark, root):
     return jobs.read_rollup(spark, out, "interval_timestamp")
 
 
+def stream_final_rollup(spark, root, delay: str = "24 hours"):
+    """One-minute rollups written once, when no tick can change them any more."""
+    _prep(spark)
+    work = session.work_dir(spark, "stream_final")
+    stream = stream_table(spark, root, "price_ticks")
+    q = jobs.start_final_rollup(stream, "1 minute", delay, f"{work}/out", f"{work}/checkpoint", {"availableNow": True})
+    q.awaitTermination()
+    return jobs.read_sink(spark, f"{work}/out", jobs.FINAL_SCHEMA).withColumnRenamed("bucket_start", "minute_timestamp")
+
+
 def stream_minute_candles(spark, root):
     """Streaming one-minute candles from per-batch OHLCV partials."""
     _prep(spark)
@@ -586,7 +616,7 @@ def stream_sliding_rollup(spark, root):
 def stream_session_rollup(spark, root, gap_minutes: int = 30):
     """Streaming activity sessions from per-batch partial sessions."""
     _prep(spark)
-    out = _drain_ticks(spark, root, "stream_sessions", jobs.start_sessions)
+    out = _drain_ticks(spark, root, "stream_sessions", partial(jobs.start_sessions, gap_minutes=gap_minutes))
     return jobs.read_sessions(spark, out, gap_minutes)
 
 
@@ -640,7 +670,9 @@ def alert_fanout(spark, root):
 
     fan.register("table", to_table)
     fan.register("log", to_log)
-    fan.await_all()
+    failed = {name: error for name, error in fan.await_all().items() if error}
+    if failed:
+        raise RuntimeError(f"alert consumers failed: {failed}")
     table = spark.read.schema(jobs.ALERT_SCHEMA).parquet(f"{work}/table").select(
         F.lit("table").alias("consumer"), *jobs.ALERT_SCHEMA_COLUMNS
     )

@@ -26,6 +26,12 @@ BAR_PAYLOADS = (
     "error STRING"
 )
 
+PROVIDER_ANSWERS = (
+    "run_id BIGINT, symbol STRING, called_at TIMESTAMP, "
+    "records ARRAY<STRUCT<date: STRING, open: DOUBLE, high: DOUBLE, low: DOUBLE, "
+    "close: DOUBLE, volume: BIGINT>>, error STRING"
+)
+
 DAILY_BARS = (
     "seq BIGINT, date DATE, symbol STRING, open DOUBLE, high DOUBLE, low DOUBLE, "
     "close DOUBLE, volume BIGINT"
@@ -45,6 +51,7 @@ TABLES = {
     "price_ticks": TICKS,
     "backup_ticks": BACKUP_TICKS,
     "bar_payloads": BAR_PAYLOADS,
+    "provider_answers": PROVIDER_ANSWERS,
     "daily_bars": DAILY_BARS,
     "symbol_directory": SYMBOL_DIRECTORY,
     "symbol_lists": SYMBOL_LISTS,

@@ -10,21 +10,26 @@ from pyspark.sql import functions as F
 
 
 def use_utc(spark: SparkSession) -> None:
-    """All bucket, day and hour boundaries in this library are UTC."""
+    """All bucket, day and hour boundaries in this library are UTC, and of a
+    key repeated in a JSON message the last value holds."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and work tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a local test session, a fresh local
-    folder is made and registered.
+    Only when neither is set in a local session, a fresh local folder is made
+    and registered; on a cluster that is an error, as executors do not share
+    their local disks.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tickline-")
         spark.sparkContext.setCheckpointDir(root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -182,6 +182,12 @@ def final_rollup_stream(ticks: DataFrame, width: str, delay: str, name: str = "b
     )
 
 
+FINAL_SCHEMA = (
+    "symbol STRING, bucket_start TIMESTAMP, avg_price DOUBLE, max_price DOUBLE, min_price DOUBLE, "
+    "total_volume BIGINT, tick_count BIGINT"
+)
+
+
 def start_final_rollup(
     ticks: DataFrame, width: str, delay: str, out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
