@@ -68,13 +68,15 @@ def commit_batch(
         return
     attempt = uuid.uuid4().hex
     mark = {"batch": F.lit(batch).cast("long"), "attempt": F.lit(attempt)}
-    changes = changes.filter("doc_id is not null").dropDuplicates(["doc_id"])
     gone = F.coalesce("deleted", F.lit(False))
     counts = [
         F.struct(F.lit(name).alias("tokenizer"), F.when(~gone, count(F.col("text"))).cast("long").alias("n_tokens"))
         for name, count in tokenizers.items()
     ]
-    counted = changes.select("doc_id", "source", "lang", F.inline(F.array(*counts)))
+    # Texts are counted where they are read; only counts are shuffled.
+    versions = changes.filter("doc_id is not null").select("doc_id", F.struct("source", "lang", F.array(*counts).alias("counts")).alias("version"))
+    versions = versions.groupBy("doc_id").agg(F.max("version").alias("version"))
+    counted = versions.select("doc_id", "version.source", "version.lang", F.inline("version.counts"))
     counted.withColumns(mark).write.mode("append").parquet(f"{store}/documents")
 
     versions = _read(spark, store, "documents", _DOCUMENTS)
