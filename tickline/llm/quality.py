@@ -11,10 +11,12 @@ too repetitive, are rejected.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickline.llm.common import WHITE_SPACE, bind, saved, words_of
+from tickline.llm.common import bind, saved, words_of
 
 #: Characters of a word's ending.
 ENDING = 3
@@ -31,14 +33,14 @@ THRESHOLD = -0.32
 WINDOW = 8
 
 
-def _grams(words: Column) -> Column:
-    """Hashes of a text's word endings and of their pairs; the last ending pairs with the end."""
+def _endings(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(F.substring(w, -ENDING, ENDING)))
 
-    def with_pairs(ends: Column) -> Column:
-        following = F.slice(ends, 2, F.greatest(F.size(ends), F.lit(1)))
-        return F.concat(ends, F.zip_with(ends, following, lambda a, b: F.xxhash64(a, b)))
 
-    return bind(F.transform(words, lambda w: F.xxhash64(F.substring(w, -ENDING, ENDING))), with_pairs)
+def _with_next(ends: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """``use`` of every ending and the hash of its pair with the next; the last one pairs with the end."""
+    following = F.slice(ends, 2, F.greatest(F.size(ends), F.lit(1)))
+    return F.zip_with(ends, following, lambda a, b: use(a, F.xxhash64(a, b)))
 
 
 def _bin(gram: Column) -> Column:
@@ -46,7 +48,8 @@ def _bin(gram: Column) -> Column:
 
 
 def _counts(texts: DataFrame) -> DataFrame:
-    grams = texts.select(F.explode(_grams(words_of(F.col("text")))).alias("gram"))
+    ends = _endings(words_of(F.col("text")))
+    grams = texts.select(F.explode(bind(ends, lambda e: F.concat(e, _with_next(e, lambda _, pair: pair)))).alias("gram"))
     return grams.groupBy(_bin(F.col("gram")).alias("bin")).agg(F.count("*").alias("n"))
 
 
@@ -85,7 +88,8 @@ def log_ratios(documents: DataFrame, trusted: DataFrame) -> DataFrame:
 
 def _score(words: Column, ratios: Column) -> Column:
     """Mean log ratio over a text's endings and pairs; null without words."""
-    total = F.aggregate(_grams(words), F.lit(0.0), lambda total, gram: total + ratios[_bin(gram)])
+    ratio_sums = bind(_endings(words), lambda e: _with_next(e, lambda end, pair: ratios[_bin(end)] + ratios[_bin(pair)]))
+    total = F.aggregate(ratio_sums, F.lit(0.0), lambda total, both: total + both)
     return F.when(F.size(words) > 0, total / (2 * F.size(words)))
 
 
