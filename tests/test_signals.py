@@ -148,7 +148,7 @@ def test_trailing_stats_over_seconds(sample):
 
 def test_busy_symbols_get_narrower_slices(spark, sample, monkeypatch):
     rows, df = sample
-    monkeypatch.setattr(signals, "TARGET_SLICE_ROWS", 40)
+    monkeypatch.setattr(signals, "TARGET_SLICE_ROWS", 95)
     widths = {r["symbol"]: r["slice_width"] for r in signals.slice_widths(df).collect()}
     assert widths["HOT"] < widths["c"]  # the busy symbol is cut finer
     got = {r["seq"]: (r["prev_price"], r["changed"]) for r in signals.price_changed(df).collect()}
@@ -170,6 +170,13 @@ def test_busy_symbols_get_narrower_slices(spark, sample, monkeypatch):
     )
 
 
+def test_a_stray_timestamp_does_not_widen_slices(spark):
+    ticks = spark.range(5000).selectExpr("'A' AS symbol", "timestamp_seconds(1770000000 + id % 3600) AS timestamp")
+    stray = spark.sql("SELECT 'A' AS symbol, timestamp_seconds(5) AS timestamp")
+    widths = [signals.slice_widths(t, target_rows=1000).first()["slice_width"] for t in (ticks, ticks.union(stray))]
+    assert widths == [300, 300]
+
+
 def test_lateness_does_not_depend_on_blocks(sample):
     rows, df = sample
     def report(block):
