@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickline.operators import alerts, quotes, rollups, signals, ticks
+from tickline.plans import tables
 from tickline.sources.tables import stream_table
 from tickline.streaming import jobs
 from tests.compare import diff_rows
@@ -116,16 +118,23 @@ def test_dedupe_and_alerts_equal_batch(spark, landed, scratch):
     _same(jobs.read_sink(spark, out, jobs.MOVE_ALERT_SCHEMA), alerts.move_alerts(batch, rules))
 
 
+def _new_table(spark, scratch) -> str:
+    name = f"ingested_{uuid.uuid4().hex[:8]}"
+    tables.create_tables(spark, name, f"{scratch}/ticks", f"{name}_bars", f"{scratch}/bars")
+    return name
+
+
 def test_message_ingest_equals_batch(spark, data_dir, scratch):
     root = f"{scratch}/landing"
     t = pq.read_table(f"{data_dir}/odd/quote_messages.parquet")
     _land(t, f"{root}/quote_messages.parquet", 3)
-    out = _run(jobs.start_message_ingest, spark, root, f"{scratch}/i", name="quote_messages")
+    table = _new_table(spark, scratch)
+    out = _run(jobs.start_message_ingest, spark, root, f"{scratch}/i", table, name="quote_messages")
     batch = spark.read.parquet(f"{root}/quote_messages.parquet")
     classified = quotes.classify_messages(batch)
-    _same(jobs.read_ingested_ticks(spark, out), quotes.accepted_ticks(classified))
+    _same(spark.table(table).drop("batch", "day"), quotes.accepted_ticks(classified))
     _same(jobs.read_message_rejects(spark, out).drop("batch_id"), quotes.rejected_messages(classified))
-    assert jobs.read_ingested_ticks(spark, out).count() + jobs.read_message_rejects(spark, out).count() == t.num_rows
+    assert spark.table(table).drop("batch", "day").count() + jobs.read_message_rejects(spark, out).count() == t.num_rows
 
 
 def test_frame_ingest_equals_batch(spark, data_dir, scratch):
@@ -133,15 +142,48 @@ def test_frame_ingest_equals_batch(spark, data_dir, scratch):
     t = pq.read_table(f"{data_dir}/odd/quote_frames.parquet")
     _land(t, f"{root}/quote_frames.parquet", 3)
     tracked = spark.read.parquet(f"{data_dir}/odd/symbol_lists.parquet").where("list_name = 'tracked'").select("position", "symbol")
-    out = _run(jobs.start_frame_ingest, spark, root, f"{scratch}/f", tracked, name="quote_frames")
+    table = _new_table(spark, scratch)
+    out = _run(jobs.start_frame_ingest, spark, root, f"{scratch}/f", tracked, table, name="quote_frames")
     batch = spark.read.parquet(f"{root}/quote_frames.parquet")
     decoded = quotes.decode_frames(batch)
-    _same(jobs.read_ingested_ticks(spark, out), ticks.subscribed_ticks(quotes.frames_to_ticks(decoded), tracked))
+    _same(spark.table(table).drop("batch", "day"), ticks.subscribed_ticks(quotes.frames_to_ticks(decoded), tracked))
     rejects = jobs.read_frame_rejects(spark, out)
     assert rejects.count() == decoded.where(~F.col("decoded")).count()
     assert set(r["reason"] for r in rejects.collect()) <= {"not_base64", "malformed", "empty"}
 
 
+def test_ingested_table_survives_restart_compaction_and_expiry(spark, data_dir, scratch):
+    folder = f"{scratch}/landing/quote_messages.parquet"
+    source = pq.read_table(f"{data_dir}/sf0.001/quote_messages.parquet").sort_by("seq")
+    half = source.num_rows // 2
+    table = _new_table(spark, scratch)
+    _land(source.slice(0, half), folder, 3)
+    _run(jobs.start_message_ingest, spark, f"{scratch}/landing", scratch, table, name="quote_messages")
+    moved = tables.compact_days(spark, table, f"{scratch}/compacted")
+    assert moved
+    # The last batch was stored but not marked as done when the job stopped, so it runs again.
+    os.remove(f"{scratch}/checkpoint/commits/2")
+    os.remove(f"{scratch}/checkpoint/commits/.2.crc")
+    pq.write_table(source.slice(half), f"{folder}/part-later.parquet")
+    _run(jobs.start_message_ingest, spark, f"{scratch}/landing", scratch, table, name="quote_messages")
+    tables.compact_days(spark, table, f"{scratch}/compacted")
+    wanted = quotes.accepted_ticks(quotes.classify_messages(spark.read.parquet(folder)))
+    _same(spark.table(table).drop("batch", "day"), wanted)
+    assert tables.expire_days(spark, table, "2026-02-20", keep_days=5)
+    kept = wanted.where("to_date(timestamp) > date'2026-02-15'")
+    _same(spark.table(table).drop("batch", "day"), kept)
+
+
+def test_a_batch_cut_short_is_completed(spark, scratch):
+    table = _new_table(spark, scratch)
+    rows = [(i % 4, dt.datetime(2026, 2, 2 + i % 3), "A", float("nan") if i % 2 else 1.5, 1, 0.0) for i in range(12)]
+    batch = spark.createDataFrame(rows, "seq LONG, timestamp TIMESTAMP, symbol STRING, price DOUBLE, volume LONG, change_percent DOUBLE")
+    tables.append_tick_batch(batch.where("day(timestamp) = 2").limit(3), table, "job/7")
+    tables.append_tick_batch(batch, table, "job/7", replayed=True)
+    tables.append_tick_batch(batch, table, "job/7", replayed=True)
+    _same(spark.table(table).drop("batch", "day"), batch)
+
+
 def test_board_and_sessions_survive_a_restart(spark, tick_source, scratch):
     root = f"{scratch}/landing"
     folder = f"{root}/price_ticks.parquet"

@@ -56,11 +56,26 @@ def test_compaction_keeps_rows_and_the_open_day(spark, root, scratch):
     assert sorted(after.where(F.col("day") == open_day).inputFiles()) == open_files
     for d in days[:-1]:
         files = after.where(F.col("day") == d).inputFiles()
-        if d.isoformat() in compacted:
-            assert len(files) < files_before[d] and all("/compacted/" in f for f in files)
-        else:
-            assert len(files) == 1 and "/compacted/" not in files[0]
+        assert len(files) == 1 and ("/compacted/" in files[0]) == (d.isoformat() in compacted)
     assert len(_files(f"{scratch}/ticks")) > 0  # old files are left, never deleted
+    assert tables.compact_days(spark, name, f"{scratch}/compacted") == []
+
+
+def test_compaction_splits_a_large_day(spark, scratch):
+    name = f"ticks_{uuid.uuid4().hex[:8]}"
+    tables.create_tables(spark, name, f"{scratch}/ticks", f"{name}_bars", f"{scratch}/bars")
+    ticks = spark.range(300_000).selectExpr(
+        "id as seq", "timestamp'2026-02-02' + make_dt_interval(if(id < 10, 1, 0), 0, 0, id % 9000) as timestamp",
+        "concat('S', id % 7) as symbol", "rand(1) as price", "id as volume", "rand(2) as change_percent",
+    )
+    tables.prepare_ticks(ticks).repartition(80).write.mode("append").partitionBy("day").parquet(f"{scratch}/ticks")
+    tables.register_partitions(spark, name)
+    before = spark.table(name).collect()
+    assert tables.compact_days(spark, name, f"{scratch}/compacted", 6 << 20) == ["2026-02-02"]
+    after = spark.table(name)
+    assert 1 < len(after.where("day = '2026-02-02'").inputFiles()) < 20
+    assert sorted(before) == sorted(after.collect())
+    assert tables.compact_days(spark, name, f"{scratch}/compacted", 6 << 20) == []
 
 
 def test_retention_drops_whole_day_partitions(spark, root, scratch):

@@ -15,7 +15,6 @@ behind by compaction or retention are reported, not removed.
 from __future__ import annotations
 
 import datetime as dt
-import re
 import time
 import uuid
 
@@ -27,7 +26,7 @@ from tickline.session import bounded_broadcast
 
 TICK_TABLE_DDL = (
     "seq BIGINT, timestamp TIMESTAMP, symbol STRING, price DOUBLE, volume BIGINT, "
-    "change_percent DOUBLE, day DATE"
+    "change_percent DOUBLE, batch STRING, day DATE"
 )
 BAR_TABLE_DDL = (
     "seq BIGINT, date DATE, symbol STRING, open DOUBLE, high DOUBLE, low DOUBLE, "
@@ -76,6 +75,7 @@ def prepare_ticks(ticks: DataFrame, now=None) -> DataFrame:
         "price",
         F.coalesce(F.col("volume"), F.lit(0).cast("bigint")).alias("volume"),
         F.coalesce(F.col("change_percent"), F.lit(0.0)).alias("change_percent"),
+        F.lit(None).cast("string").alias("batch"),
     ).withColumn("day", F.to_date("timestamp"))
 
 
@@ -114,6 +114,29 @@ def append_ticks(ticks: DataFrame, path: str, now=None) -> None:
     write_ticks(prepare_ticks(ticks, now), path)
 
 
+def append_tick_batch(ticks: DataFrame, table: str, batch: str, replayed: bool = False) -> None:
+    """Append one batch of a live job to a tick table, marked with the name ``batch``.
+
+    A batch that was cut short and is ``replayed`` adds only the rows that its
+    first attempt did not store, so none is lost or repeated. Writing through
+    the catalog table also reaches days that compaction has moved.
+    """
+    spark = ticks.sparkSession
+    rows = ticks.select(*TICK_COLUMNS, F.lit(batch).alias("batch"), F.to_date("timestamp").alias("day"))
+    if replayed:
+        days = [r["day"] for r in rows.select("day").distinct().collect()]
+        for day in days:  # the first attempt may have ended before its days were listed
+            spark.sql(f"ALTER TABLE {_quote(table)} ADD IF NOT EXISTS PARTITION (day='{day}')")
+        spark.catalog.refreshTable(table)
+        stored = spark.table(table).where(F.col("day").isin(days) & (F.col("batch") == batch))
+        rows = rows.exceptAll(stored.select(rows.columns)).checkpoint()
+    (
+        rows.repartitionByRange("day", "symbol", "timestamp")
+        .sortWithinPartitions("day", "symbol", "timestamp", "seq")
+        .write.insertInto(table)
+    )
+
+
 def read_ticks(spark: SparkSession, path: str) -> DataFrame:
     """Tick rows of a day-partitioned tick folder, with ``day``."""
     return spark.read.schema(TICK_TABLE_DDL).option("basePath", path).parquet(path)
@@ -192,42 +215,47 @@ def expire_bars(spark: SparkSession, table: str, as_of: str, target_root: str, k
     return changed
 
 
-def _files_per_day(spark: SparkSession, table: str) -> dict[str, int]:
-    """Number of data files behind each ``day`` partition, from the file
-    listing only (no rows are read)."""
-    counts: dict[str, int] = {}
-    for path in spark.table(table).inputFiles():
-        m = re.search(r"day=(\d{4}-\d{2}-\d{2})", path)
-        if m:
-            counts[m.group(1)] = counts.get(m.group(1), 0) + 1
-    return counts
+def scattered_days(spark: SparkSession, table: str, small_bytes: int) -> list[str]:
+    """Closed days (all but the latest) with two or more files under ``small_bytes``.
 
-
-def compact_days(spark: SparkSession, table: str, target_root: str, files_per_day: int = 1) -> list[str]:
-    """Rewrite closed days (all but the latest) that hold more than
-    ``files_per_day`` files into few large files.
-
-    The chosen days are rewritten under ``target_root`` sorted by symbol and
-    time (range partitioning splits a busy day over several tasks), then each
-    partition is switched to its new folder in one catalog operation, so a
-    reader sees either the old files or the new ones. The latest (open) day is
-    never touched. Returns the days compacted.
+    File names and sizes come from the scan's metadata: no column is read, and
+    the files are counted by the tasks, not listed one by one in the driver.
     """
-    counts = _files_per_day(spark, table)
-    if len(counts) < 2:
-        return []
-    closed = sorted(counts)[:-1]
-    chosen = [d for d in closed if counts[d] > files_per_day]
+    names = spark.table(table).select("day", "_metadata.file_path", "_metadata.file_size")
+    files = names.groupBy("day", "file_path").agg(F.first("file_size").alias("bytes"))
+    days = files.groupBy("day").agg(F.count_if(F.col("bytes") < small_bytes).alias("small")).orderBy("day").collect()
+    return [r["day"].isoformat() for r in days[:-1] if r["small"] > 1]
+
+
+def compact_days(spark: SparkSession, table: str, target_root: str, file_bytes: int = 1 << 30) -> list[str]:
+    """Rewrite closed days (all but the latest) that lie in many small files.
+
+    A day is rewritten if two or more of its files are under a 32nd of
+    ``file_bytes``. It becomes one file, or several where it holds more than
+    about ``file_bytes`` of shuffled rows, so a large day is split over tasks and a second
+    run finds nothing to do. The files are sorted by symbol and time and lie
+    under ``target_root``; each partition is then switched to its new folder in
+    one catalog operation, so a reader sees either the old files or the new
+    ones. The latest (open) day is never touched. Run it where no job is
+    appending to the closed days. Returns the days compacted.
+    """
+    chosen = scattered_days(spark, table, max(file_bytes // 32, 1))
     if not chosen:
         return []
     target = f"{target_root.rstrip('/')}/{uuid.uuid4().hex[:8]}"
     rows = spark.table(table).where(F.col("day").isin([dt.date.fromisoformat(d) for d in chosen]))
-    (
-        rows.repartitionByRange(files_per_day * len(chosen), "day", "symbol", "timestamp")
-        .sortWithinPartitions("day", "symbol", "timestamp", "seq")
-        .write.partitionBy("day")
-        .parquet(target)
-    )
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, str(file_bytes))
+    try:
+        (
+            rows.hint("rebalance", "day")
+            .sortWithinPartitions("day", "symbol", "timestamp", "seq")
+            .write.partitionBy("day")
+            .parquet(target)
+        )
+    finally:
+        spark.conf.set(size, before)
     for d in chosen:
         spark.sql(
             f"ALTER TABLE {_quote(table)} PARTITION (day='{d}') SET LOCATION '{target}/day={d}'"
@@ -239,8 +267,9 @@ def compact_days(spark: SparkSession, table: str, target_root: str, files_per_da
 def expire_days(spark: SparkSession, table: str, as_of, keep_days: int = 90) -> list[str]:
     """Unlist every day partition with ``day <= as_of - keep_days``.
 
-    Whole partitions leave the catalog; no row is rewritten. Returns the
-    expired days.
+    Whole partitions leave the catalog; no row is rewritten. Their folders
+    stay: delete them, or a tick that arrives later for such a day lists the
+    old rows again. Returns the expired days.
     """
     if isinstance(as_of, str):
         as_of = dt.date.fromisoformat(as_of)

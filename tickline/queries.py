@@ -457,14 +457,22 @@ def append_ticks(spark, root):
     return tables.read_ticks(spark, f"{work}/ticks").select(*TICK_COLUMNS, "day")
 
 
-def _tick_table(spark, root, name: str, files_per_day: int = 1) -> tuple[str, str]:
-    """A day-partitioned catalog tick table holding every ``price_ticks`` row."""
+def _new_tick_table(spark, name: str) -> tuple[str, str]:
+    """An empty day-partitioned catalog tick table and the work folder it lies in."""
     work = session.work_dir(spark, name)
     table = f"{name}_{work.rsplit('-', 1)[-1]}"
     tables.create_tables(spark, table, f"{work}/ticks", f"{table}_bars", f"{work}/bars")
+    return table, work
+
+
+def _tick_table(spark, root, name: str, scattered: bool = False) -> tuple[str, str]:
+    """A day-partitioned catalog tick table holding every ``price_ticks`` row,
+    ``scattered`` over many small files (one per day and task) or not."""
+    table, work = _new_tick_table(spark, name)
     rows = tables.prepare_ticks(_ticks(spark, root))
-    if files_per_day > 1:
-        rows.repartition(files_per_day).write.mode("append").partitionBy("day").parquet(f"{work}/ticks")
+    if scattered:
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        rows.repartition(tasks).write.mode("append").partitionBy("day").parquet(f"{work}/ticks")
     else:
         tables.write_ticks(rows, f"{work}/ticks")
     tables.register_partitions(spark, table)
@@ -481,7 +489,7 @@ def create_tables(spark, root):
 def compact_tick_days(spark, root):
     """Rewrite closed days of a many-small-files tick table into few files."""
     _prep(spark)
-    table, work = _tick_table(spark, root, "compact", files_per_day=8)
+    table, work = _tick_table(spark, root, "compact", scattered=True)
     tables.compact_days(spark, table, f"{work}/compacted")
     return spark.table(table).select(*TICK_COLUMNS, "day")
 
@@ -534,22 +542,22 @@ def read_frames(spark, root, max_files_per_trigger: int | None = None):
 def ingest_quote_frames(spark, root, list_name: str = "tracked"):
     """Live frame ingest: decode, keep tracked symbols, store ticks and rejects."""
     _prep(spark)
-    work = session.work_dir(spark, "ingest_frames")
+    table, work = _new_tick_table(spark, "ingest_frames")
     tracked = _list(spark, root, list_name)
     stream = stream_table(spark, root, "quote_frames")
-    q = jobs.start_frame_ingest(stream, tracked, f"{work}/out", f"{work}/checkpoint", {"availableNow": True})
+    q = jobs.start_frame_ingest(stream, tracked, table, f"{work}/out", f"{work}/checkpoint", {"availableNow": True})
     q.awaitTermination()
-    return jobs.read_ingested_ticks(spark, f"{work}/out")
+    return spark.table(table).select(*TICK_COLUMNS)
 
 
 def ingest_quote_messages(spark, root):
     """Message ingest: validate, store accepted ticks and rejected messages."""
     _prep(spark)
-    work = session.work_dir(spark, "ingest_messages")
+    table, work = _new_tick_table(spark, "ingest_messages")
     stream = stream_table(spark, root, "quote_messages")
-    q = jobs.start_message_ingest(stream, f"{work}/out", f"{work}/checkpoint", {"availableNow": True})
+    q = jobs.start_message_ingest(stream, table, f"{work}/out", f"{work}/checkpoint", {"availableNow": True})
     q.awaitTermination()
-    return jobs.read_ingested_ticks(spark, f"{work}/out")
+    return spark.table(table).select(*TICK_COLUMNS)
 
 
 def _drain_ticks(spark, root, name, starter, *args):

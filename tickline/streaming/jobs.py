@@ -28,7 +28,7 @@ from pyspark.sql.streaming.state import GroupState
 from tickline.operators import alerts as alert_ops
 from tickline.operators import quotes, rollups
 from tickline.operators.ticks import subscribed_ticks
-from tickline.plans.tables import TICK_TABLE_DDL
+from tickline.plans.tables import append_tick_batch
 from tickline.schemas import TICK_COLUMNS
 from tickline.schemas import TICKS as TICKS_SCHEMA
 from tickline.streaming.runner import consolidate, idempotent_batch_writer, read_batches, read_partials, start
@@ -47,45 +47,49 @@ MOVE_ALERT_SCHEMA = (
 # ------------------------------------------------------------------ ingest
 
 
+def _tick_ingest(table: str, checkpoint: str, out: str, prepare, ticks_of, rejects_of):
+    """A ``foreachBatch`` function appending each batch's ticks to ``table`` and
+    writing its rejects to ``<out>/rejects``.
+
+    Only the first batch after a start can be one that an earlier run left unfinished.
+    """
+    fresh = [True]
+    write_rejects = idempotent_batch_writer(lambda batch: {"rejects": (rejects_of(batch), [])}, out)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = prepare(batch).persist()
+        try:
+            append_tick_batch(ticks_of(batch), table, f"{checkpoint}/{batch_id}", replayed=fresh[0])
+            write_rejects(batch, batch_id)
+        finally:
+            batch.unpersist()
+        fresh[0] = False
+
+    return write
+
+
 def start_frame_ingest(
-    frames: DataFrame, tracked: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
+    frames: DataFrame, tracked: DataFrame, table: str, out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Decode landed frames, keep tracked symbols, store ticks by day and put
-    frames that do not decode in a rejects table with the reason."""
-    decoded = quotes.decode_frames(frames)
+    """Decode landed frames, append the ticks of tracked symbols to the tick
+    table ``table`` and put frames that do not decode under ``out`` with the reason."""
 
-    def outputs(batch: DataFrame):
-        ticks = subscribed_ticks(quotes.frames_to_ticks(batch), tracked)
-        return {
-            "ticks": (ticks.withColumn("day", F.to_date("timestamp")), ["day"]),
-            "rejects": (quotes.frame_rejects(batch), []),
-        }
+    def ticks(batch: DataFrame) -> DataFrame:
+        return subscribed_ticks(quotes.frames_to_ticks(batch), tracked)
 
-    writer = decoded.writeStream.foreachBatch(idempotent_batch_writer(outputs, out))
-    return start(writer, checkpoint, trigger)
+    write = _tick_ingest(table, checkpoint, out, quotes.decode_frames, ticks, quotes.frame_rejects)
+    return start(frames.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def start_message_ingest(
-    messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
+    messages: DataFrame, table: str, out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Validate landed messages, store accepted ticks by day and keep rejected
-    messages with their reason."""
-
-    def outputs(classified: DataFrame):
-        ticks = quotes.accepted_ticks(classified)
-        return {
-            "ticks": (ticks.withColumn("day", F.to_date("timestamp")), ["day"]),
-            "rejects": (quotes.rejected_messages(classified), []),
-        }
-
-    writer = messages.writeStream.foreachBatch(
-        idempotent_batch_writer(outputs, out, prepare=quotes.classify_messages)
+    """Validate landed messages, append accepted ticks to the tick table
+    ``table`` and keep rejected messages under ``out`` with their reason."""
+    write = _tick_ingest(
+        table, checkpoint, out, quotes.classify_messages, quotes.accepted_ticks, quotes.rejected_messages
     )
-    return start(writer, checkpoint, trigger)
-
-
-def read_ingested_ticks(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/ticks", TICK_TABLE_DDL).select(*TICK_COLUMNS)
+    return start(messages.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def read_frame_rejects(spark: SparkSession, out: str) -> DataFrame:
