@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.operators.loads import load_status, load_summary, normalize_bars
-from tickline.plans.tables import append_bars
+from tickline.operators.loads import answered_bars, check_records, load_status, load_summary, normalize_bars
+from tickline.plans.tables import append_bars, append_quarantine
+from tickline.schemas import BAR_VALUES
 
 
 @dataclass
@@ -69,3 +70,35 @@ def run_bar_load(spark: SparkSession, payloads: DataFrame, out_root: str) -> Loa
         status_path=status_path,
         summary_path=summary_path,
     )
+
+
+def run_validated_load(spark: SparkSession, payloads: DataFrame, out_root: str) -> DataFrame:
+    """Load only records that pass every check; put the others in quarantine with their problem.
+
+    Bars go to ``<out_root>/bars`` and the rest to ``<out_root>/quarantine``. A
+    load that is run again replaces its own output in both. Returns all records
+    with the verdict.
+    """
+    checked = check_records(payloads).checkpoint()
+    loads = payloads.select("run_id").distinct().checkpoint()
+    append_bars(checked.where("accepted"), f"{out_root}/bars", loads)
+    append_quarantine(checked.where("not accepted"), f"{out_root}/quarantine", loads)
+    return checked
+
+
+def run_backfill(spark: SparkSession, table: str, wanted: DataFrame, answers: DataFrame) -> DataFrame:
+    """Fill the ``wanted`` bars (``symbol, date``) that ``table`` lacks from provider answers.
+
+    ``table`` is a catalog bar table partitioned by ``year``. Filled bars are
+    appended with a ``seq`` above all others; a second run finds them there and
+    appends nothing. Returns every missing bar, ``filled`` or still ``open``.
+    """
+    missing = wanted.join(spark.table(table).select("symbol", "date"), ["symbol", "date"], "left_anti")
+    status = F.when(F.col("run_id").isNull(), "open").otherwise("filled").alias("status")
+    report = missing.join(answered_bars(answers), ["symbol", "date"], "left").select(
+        "symbol", "date", status, "run_id", *BAR_VALUES
+    ).checkpoint()
+    last = spark.table(table).agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
+    filled = report.where("status = 'filled'").withColumn("seq", F.monotonically_increasing_id() + last + 1)
+    filled.withColumn("year", F.year("date")).select(spark.table(table).columns).write.insertInto(table)
+    return report

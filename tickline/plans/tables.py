@@ -32,6 +32,10 @@ BAR_TABLE_DDL = (
     "seq BIGINT, date DATE, symbol STRING, open DOUBLE, high DOUBLE, low DOUBLE, "
     "close DOUBLE, volume BIGINT, attempt STRING, year INT, load BIGINT"
 )
+QUARANTINE_DDL = (
+    "fetch_id BIGINT, item INT, symbol STRING, date DATE, open DOUBLE, high DOUBLE, low DOUBLE, "
+    "close DOUBLE, volume BIGINT, problem STRING, attempt STRING, load BIGINT"
+)
 LOAD_LOG_DDL = "load BIGINT, attempt STRING"
 
 
@@ -148,6 +152,40 @@ def register_partitions(spark: SparkSession, table: str) -> None:
     spark.catalog.refreshTable(table)
 
 
+def _new_attempt() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _finish_attempt(loads: DataFrame, path: str, attempt: str) -> None:
+    """Note that ``attempt`` has written all it has for ``loads``."""
+    done = loads.select(F.col("run_id").cast("bigint").alias("load")).distinct()
+    done.withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(f"{path}_loads")
+
+
+def _last_attempts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows under ``path`` that each load's last finished attempt wrote."""
+    log = spark.read.schema(LOAD_LOG_DDL).parquet(f"{path}_loads")
+    last = log.groupBy("load").agg(F.max("attempt").alias("attempt"))
+    rows = spark.read.schema(schema).option("basePath", path).parquet(path)
+    return rows.join(bounded_broadcast(last), ["load", "attempt"], "left_semi")
+
+
+def append_quarantine(records: DataFrame, path: str, loads: DataFrame) -> None:
+    """Append records that failed a check; like bars, a load's last attempt replaces its earlier ones."""
+    attempt = _new_attempt()
+    rows = records.select(
+        "fetch_id", "item", "symbol", "date", "open", "high", "low", "close", "volume", "problem",
+        F.lit(attempt).alias("attempt"), F.col("run_id").alias("load"),
+    )
+    rows.repartitionByRange("load", "fetch_id", "item").write.mode("append").partitionBy("load").parquet(path)
+    _finish_attempt(loads, path, attempt)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Records written by :func:`append_quarantine`, of each load's last attempt."""
+    return _last_attempts(spark, path, QUARANTINE_DDL).withColumnRenamed("load", "run_id").drop("attempt")
+
+
 def append_bars(bars: DataFrame, path: str, loads: DataFrame | None = None) -> None:
     """Append loaded bars; ``seq`` is the load's run id, ``year`` the bar's.
 
@@ -159,7 +197,7 @@ def append_bars(bars: DataFrame, path: str, loads: DataFrame | None = None) -> N
     ``bars``; give it where a load may have no bars. Range partitioning splits
     a large backfill over many tasks.
     """
-    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    attempt = _new_attempt()
     rows = bars.select(
         F.col("run_id").alias("seq"), "date", "symbol", "open", "high", "low", "close", "volume",
         F.lit(attempt).alias("attempt"), F.year("date").alias("year"), F.col("run_id").alias("load"),
@@ -171,16 +209,12 @@ def append_bars(bars: DataFrame, path: str, loads: DataFrame | None = None) -> N
         .partitionBy("year", "load")
         .parquet(path)
     )
-    done = (loads if loads is not None else bars).select(F.col("run_id").cast("bigint").alias("load")).distinct()
-    done.withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(f"{path}_loads")
+    _finish_attempt(loads if loads is not None else bars, path, attempt)
 
 
 def read_bars(spark: SparkSession, path: str) -> DataFrame:
     """Bar rows written by :func:`append_bars`, of each load's last attempt."""
-    log = spark.read.schema(LOAD_LOG_DDL).parquet(f"{path}_loads")
-    last = log.groupBy("load").agg(F.max("attempt").alias("attempt"))
-    rows = spark.read.schema(BAR_TABLE_DDL).option("basePath", path).parquet(path)
-    return rows.join(bounded_broadcast(last), ["load", "attempt"], "left_semi").select(
+    return _last_attempts(spark, path, BAR_TABLE_DDL).select(
         "seq", "date", "symbol", "open", "high", "low", "close", "volume", "year"
     )
 

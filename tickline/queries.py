@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline import session
-from tickline.operators import alerts, bars, envelopes, loads, profile, quotes, rollups, signals, ticks
+from tickline.operators import alerts, bars, envelopes, loads, profile, quotes, reviews, rollups, signals, ticks
 from tickline.plans import reports, tables
-from tickline.plans.loads import run_bar_load
+from tickline.plans.loads import run_backfill, run_bar_load, run_validated_load
 from tickline.schemas import QUOTE_FRAMES, TICK_COLUMNS
 from tickline.sources.tables import read_table, stream_table, symbol_list
 from tickline.streaming import jobs
@@ -445,6 +445,51 @@ def provider_bar_load(spark, root, list_name: str = "load_default"):
     return run_bar_load(spark, asked, session.work_dir(spark, "provider_load")).statuses
 
 
+def validated_bar_load(spark, root):
+    """Whole bar load with checks between fetch and write: good records reach the
+    bar table, the others a quarantine table with the reason."""
+    _prep(spark)
+    return run_validated_load(spark, read_table(spark, root, "bar_payloads"), session.work_dir(spark, "validated_load"))
+
+
+def backfill_bars(spark, root, start="2026-02-02", end="2026-02-27", list_name: str = "load_default"):
+    """Find the trading days missing from the bar table, fill them from provider
+    answers and report what is filled and what is still open."""
+    _prep(spark)
+    work = session.work_dir(spark, "backfill")
+    table = f"backfill_{work.rsplit('-', 1)[-1]}"
+    tables.store_bars(_bars(spark, root), table, f"{work}/bars")
+    wanted = loads.wanted_bars(_list(spark, root, list_name), read_table(spark, root, "symbol_directory"), start, end)
+    return run_backfill(spark, table, wanted, read_table(spark, root, "provider_answers"))
+
+
+# -------------------------------------------------------------- reviews
+
+
+def alert_outcomes(spark, root):
+    """What each price did in the hour after its drop alert, to tune the threshold."""
+    _prep(spark)
+    return reviews.alert_outcomes(_ticks(spark, root))
+
+
+def alert_audit(spark, root):
+    """Drop alerts missed or doubtful because the provider's change disagrees with stored prices."""
+    _prep(spark)
+    return reviews.alert_audit(_ticks(spark, root))
+
+
+def provider_agreement(spark, root):
+    """How well each secondary provider covers and matches the primary feed."""
+    _prep(spark)
+    return reviews.provider_agreement(_ticks(spark, root), read_table(spark, root, "backup_ticks"))
+
+
+def daily_movers(spark, root):
+    """The ten biggest risers and fallers of every day in each asset class."""
+    _prep(spark)
+    return reviews.daily_movers(_bars(spark, root), read_table(spark, root, "symbol_directory"))
+
+
 # ------------------------------------------------------- table upkeep
 
 
