@@ -75,10 +75,12 @@ def test_missing_bars_has_no_cross_join(spark, root):
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
 
 
-def test_small_symbols_skip_the_halo(spark, root):
+def test_sliced_signals_read_the_ticks_once(spark, root):
     ticks = spark.read.parquet(f"{root}/price_ticks.parquet")
-    p = plan(signals.trailing_stats(ticks))
-    # Every symbol's history fits one slice here: no halo branch; copies are
-    # dropped map-side, then the unique ticks are clustered by symbol.
-    assert "Union" not in p and "WindowGroupLimit" not in p
-    assert len(re.findall(r"Exchange hashpartitioning", p)) == 2
+    for job in (signals.trailing_stats, signals.price_changed):
+        df = job(ticks, slice_seconds=86_400)
+        df.collect()
+        final = plan(df).split("== Initial Plan ==")[0]
+        # Every other use of the ticks reads the shuffled rows again.
+        once = final.count("FileScan parquet") == 1 and "ReusedExchange" in final
+        assert "Union" in final and once, job

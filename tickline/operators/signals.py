@@ -11,14 +11,9 @@ and no task holds more than one slice of one symbol plus ``n`` halo rows.
 
 Copies of a tick are dropped with a map-side partial aggregate before any
 shuffle; the unique ticks are then clustered by ``(symbol, slice)``. The halo
-comes from the same unique ticks: each slice's last ``n``, picked with a
-row-number filter that Spark applies inside every task before the (small)
-shuffle. A
-tick reaches a later slice when the slices in between hold fewer than ``n``
-ticks together; counting each slice's ticks only up to ``n`` decides that
-exactly, from those last ``n`` ticks alone, in a table with one row per
-slice. The copies are partitioned like the ticks, so joining them with the
-ticks needs no second full shuffle.
+comes from the same clustered ticks, so they are read once: the last ``n`` of
+each slice are gathered, and a window over slices, not ticks, picks the last
+``n`` of them before each slice.
 """
 
 from __future__ import annotations
@@ -63,23 +58,13 @@ def slice_widths(ticks: DataFrame, target_rows: int | None = None, min_width: in
     return stats.select("symbol", width.cast("bigint").alias("slice_width"))
 
 
-def _whole(widths: int | DataFrame) -> bool:
-    return isinstance(widths, int) and widths == WHOLE_TIMELINE
-
-
 def planned_widths(ticks: DataFrame, slice_seconds: int | None, min_width: int = 0) -> int | DataFrame:
     """The slice widths to use: ``slice_seconds`` when given; otherwise the
-    per-symbol table, saved once to the checkpoint folder. When every symbol
-    fits one slice the single width :data:`WHOLE_TIMELINE` is returned, and
-    callers skip the halo steps altogether."""
+    per-symbol table, saved once to the checkpoint folder."""
     if slice_seconds is not None:
         return slice_seconds
     checkpoint_root(ticks.sparkSession)
-    widths = slice_widths(ticks, min_width=min_width).checkpoint()
-    narrowest = widths.agg(F.min("slice_width")).first()[0]
-    if narrowest is None or narrowest == WHOLE_TIMELINE:
-        return WHOLE_TIMELINE
-    return widths
+    return slice_widths(ticks, min_width=min_width).checkpoint()
 
 
 def with_slice(ticks: DataFrame, widths: int | DataFrame = DAY_SECONDS) -> DataFrame:
@@ -95,87 +80,39 @@ def with_slice(ticks: DataFrame, widths: int | DataFrame = DAY_SECONDS) -> DataF
     )
 
 
-def unique_ticks(ticks: DataFrame, widths: int | DataFrame = DAY_SECONDS) -> DataFrame:
-    """One row per tick (rows sharing ``seq`` are copies), with its slice.
+def distinct_ticks(ticks: DataFrame, widths: int | DataFrame = DAY_SECONDS) -> DataFrame:
+    """One row per tick (rows sharing ``seq`` are copies), clustered by
+    ``(symbol, slice)`` for the per-slice windows.
 
     Copies are dropped with a partial aggregate inside every task before the
     shuffle, so even a tick delivered a huge number of times crosses the
     network about once per task.
     """
-    return with_slice(ticks, widths).dropDuplicates(["symbol", "slice", "seq"])
-
-
-def distinct_ticks(ticks: DataFrame, widths: int | DataFrame = DAY_SECONDS) -> DataFrame:
-    """Unique ticks clustered by ``(symbol, slice)`` for the per-slice windows."""
-    return unique_ticks(ticks, widths).repartition("symbol", "slice")
+    return with_slice(ticks, widths).dropDuplicates(["symbol", "slice", "seq"]).repartition("symbol", "slice")
 
 
-def slice_tails(unique: DataFrame, n: int) -> DataFrame:
-    """The last ``n`` ticks of every ``(symbol, slice)`` with ``r_end``, their
-    1-based position from the end of the slice.
+def halo_rows(own: DataFrame, n: int) -> DataFrame:
+    """For every ``(symbol, slice)``, copies of the symbol's last ``n`` ticks before it.
 
-    Taken from unique ticks with a row-number filter that Spark applies
-    inside every task before the shuffle, so at most ``n`` ticks per slice
-    and task cross the network.
+    They lie in the ``n`` slices before it, among the last ``n`` ticks of each.
     """
     from_end = Window.partitionBy("symbol", "slice").orderBy(F.desc("timestamp"), F.desc("seq"))
-    return unique.withColumn("r_end", F.row_number().over(from_end)).where(F.col("r_end") <= n)
-
-
-def slice_reach(tails: DataFrame, n: int) -> DataFrame:
-    """Per ``(symbol, slice)``: the later slices (up to ``n`` of them) with the
-    number of ticks between this slice's end and their start, counting each
-    slice's ticks only up to ``n`` (a slice of ``n`` or more ticks fills any
-    frame on its own, so the cap never changes which slices are reached).
-
-    One row per slice, built from the slice tails: the window runs over
-    slices, not ticks, so even a busy symbol's table stays small.
-    """
-    counts = tails.groupBy("symbol", "slice").agg(F.count(F.lit(1)).alias("capped"))
-    w = Window.partitionBy("symbol").orderBy("slice")
-    cum = counts.withColumn("cum", F.sum("capped").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    cum = cum.withColumn("before", F.col("cum") - F.col("capped"))
-    ahead = F.collect_list(F.struct("slice", "before")).over(w.rowsBetween(1, max(n, 1)))
-    # Keep only slices a tail tick can reach (its position from the end is at
-    # least 1): for full slices that is just the next one.
-    reachable = F.filter("ahead", lambda t: t["before"] - F.col("cum") + 1 <= n)
-    return cum.select("symbol", "slice", "cum", ahead.alias("ahead")).select(
-        "symbol", "slice", "cum", reachable.alias("next_slices")
-    )
-
-
-def halo_rows(tails: DataFrame, n: int, columns: list[str]) -> DataFrame:
-    """Copies of slice tails re-labelled to every later slice whose first
-    frames reach them (``own`` false), hash-partitioned like the ticks.
-
-    A tail tick ``r_end`` places from the end of its slice reaches a later
-    slice when ``r_end`` plus the ticks in between is at most ``n``. The
-    tails join the per-slice reach table on ``(symbol, slice)``, a join
-    that spreads a busy symbol over tasks by slice.
-    """
-    joined = tails.join(slice_reach(tails, n), ["symbol", "slice"])
-    between = lambda t: t["before"] - F.col("cum")  # ticks strictly between the two slices
-    reach = F.filter("next_slices", lambda t: between(t) + F.col("r_end") <= n)
-    return (
-        joined.withColumn("target", F.explode(reach))
-        .withColumn("slice", F.col("target.slice"))
-        .select(*columns)
-        .withColumn("own", F.lit(False))
-        .repartition("symbol", "slice")
-    )
-
-
-def framed(ticks: DataFrame, n: int, slice_seconds: int | None = None) -> DataFrame:
-    """Distinct ticks (``own`` true) plus the halo their ``n``-tick frames
-    need, clustered by ``(symbol, slice)``. ``slice_seconds=None`` picks a
-    width per symbol from its tick density."""
+    last = own.withColumn("from_end", F.row_number().over(from_end)).where(F.col("from_end") <= n)
+    tick = F.struct("timestamp", "seq", *[c for c in own.columns if c not in ("symbol", "slice", "timestamp", "seq")])
+    tails = last.groupBy("symbol", "slice").agg(F.sort_array(F.collect_list(tick)).alias("tail"))
+    earlier = Window.partitionBy("symbol").orderBy("slice").rowsBetween(-n, -1)
+    before = tails.select("symbol", "slice", F.flatten(F.collect_list("tail").over(earlier)).alias("before"))
+    nearest = F.slice("before", F.greatest(F.size("before") - n + 1, F.lit(1)), n)
+    return before.select("symbol", "slice", F.inline(nearest)).repartition("symbol", "slice")
+
+
+def framed(ticks: DataFrame, n: int, slice_seconds: int | None, values: list[str]) -> DataFrame:
+    """Distinct ticks (``own`` true) with the columns ``values``, plus the halo
+    their ``n``-tick frames need, clustered by ``(symbol, slice)``.
+    ``slice_seconds=None`` picks a width per symbol from its tick density."""
     widths = planned_widths(ticks, slice_seconds)
-    unique = unique_ticks(ticks, widths)
-    own = unique.repartition("symbol", "slice")
-    if _whole(widths):
-        return own.withColumn("own", F.lit(True))
-    halo = halo_rows(slice_tails(unique, n), n, own.columns)
-    return own.withColumn("own", F.lit(True)).unionByName(halo)
+    own = distinct_ticks(ticks.select("symbol", "timestamp", "seq", *values), widths).drop("slice_width")
+    return own.withColumn("own", F.lit(True)).unionByName(halo_rows(own, n).withColumn("own", F.lit(False)))
 
 
 def _order(*extra) -> Window:
@@ -185,7 +122,7 @@ def _order(*extra) -> Window:
 def price_changed(ticks: DataFrame, slice_seconds: int | None = None) -> DataFrame:
     """Every tick flagged when its price differs from the symbol's previous
     tick; false on the first tick. A NaN on either side is never a change."""
-    rows = framed(ticks, 1, slice_seconds)
+    rows = framed(ticks, 1, slice_seconds, ["price"])
     prev = F.lag("price").over(_order())
     out = rows.withColumn("prev_price", prev).where("own")
     changed = (
@@ -213,23 +150,21 @@ def trailing_stats(
     the last ``preceding`` seconds before it.
     """
     if unit == "rows":
-        rows = framed(ticks, preceding, slice_seconds)
+        rows = framed(ticks, preceding, slice_seconds, ["price", "volume"])
         frame = _order().rowsBetween(-preceding, 0)
     elif unit == "seconds":
         if slice_seconds is not None and preceding >= slice_seconds:
             raise ValueError("a time frame must be shorter than a slice")
         widths = planned_widths(ticks, slice_seconds, min_width=preceding + 1)
-        sliced = distinct_ticks(ticks, widths)
+        sliced = distinct_ticks(ticks.select("symbol", "timestamp", "seq", "price", "volume"), widths)
         next_start = (F.col("slice") + 1) * F.col("slice_width")
-        rows = sliced.withColumn("own", F.lit(True))
-        if not _whole(widths):
-            halo = (
-                sliced.where(F.unix_seconds("timestamp") >= next_start - preceding)
-                .withColumn("slice", F.col("slice") + 1)
-                .withColumn("own", F.lit(False))
-                .repartition("symbol", "slice")
-            )
-            rows = rows.unionByName(halo)
+        halo = (
+            sliced.where(F.unix_seconds("timestamp") >= next_start - preceding)
+            .withColumn("slice", F.col("slice") + 1)
+            .withColumn("own", F.lit(False))
+            .repartition("symbol", "slice")
+        )
+        rows = sliced.withColumn("own", F.lit(True)).unionByName(halo)
         frame = (
             Window.partitionBy("symbol", "slice")
             .orderBy(F.unix_seconds("timestamp"))
@@ -255,7 +190,7 @@ def price_anomalies(
     """Ticks whose price lies ``z`` or more sample standard deviations from the
     mean of the symbol's previous ``n`` ticks (the tick itself excluded).
     Undefined with fewer than two previous ticks or zero deviation."""
-    rows = framed(ticks, n, slice_seconds)
+    rows = framed(ticks, n, slice_seconds, ["price"])
     frame = _order().rowsBetween(-n, -1)
     scored = rows.select(
         "*",
@@ -282,7 +217,7 @@ def falling_runs(ticks: DataFrame, k: int = 3, slice_seconds: int | None = None)
     through a small per-slice table. Runs are then summarised with an
     ordinary aggregate.
     """
-    rows = framed(ticks, 1, slice_seconds)
+    rows = framed(ticks, 1, slice_seconds, ["price"])
     pos = F.struct("timestamp", "seq")
     prev = F.lag("price").over(_order())
     fall = prev.isNotNull() & ~F.isnan("price") & ~F.isnan(prev) & (F.col("price") < prev)
