@@ -132,6 +132,18 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
     ])
 
 
+def test_full_licence_texts_are_recognised(spark):
+    # Licence files as projects ship them, with invented owners.
+    texts = {licence: text.replace("<year>", "2020").replace("<owner>", "Ann Example") for licence, (text,) in licenses.licence_texts().items()}
+    files = [(f"{licence}/LICENSE", text) for licence, text in texts.items()] + [(f"{licence}/src/x.c", "code") for licence in texts]
+    untitled = texts["MIT"].split("\n", 1)[1].replace("<copyright holders>", "Ann Example")
+    files += [("untitled/LICENSE", untitled), ("untitled/x.c", ""), ("own/x.c", "All rights reserved.\nReleased under the MIT license, see there.")]
+    files += [("prose/LICENSE", "The rain in the north of the country was the talk of the town. " * 50)]
+    found = {r.path: r.licence for r in licenses.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    expected = {path: path.split("/")[0] for path, _ in files}
+    assert found == expected | {"untitled/LICENSE": "MIT", "untitled/x.c": "MIT", "own/x.c": "MIT", "prose/LICENSE": None}
+
+
 def test_rollups_follow_changes_and_ignore_repeats(spark, tmp_path):
     store, schema = str(tmp_path / "store"), "doc_id long, source string, lang string, text string, deleted boolean"
     token_rollups.create_store(spark, store)

@@ -1,13 +1,19 @@
 """Licences of files, from their notices and from the licence files above them.
 
 Notices (lines that speak of licences or rights, anywhere in a file) and licence
-files as a whole are compared with short templates by the cosine of their TF-IDF
-vectors. A file without a notice of its own takes the licence of the nearest
-directory, upwards from its own, that holds a licence file.
+files as a whole are compared with short templates, and licence files also with
+the full texts of licences, by the cosine of their TF-IDF vectors. A full text
+outranks a notice, and a notice that names a licence outranks a mere reservation
+of rights, which stands in many licence texts too. A file without a notice of its
+own takes the licence of the nearest directory, upwards from its own, that holds
+a licence file.
 """
 
 from __future__ import annotations
 
+from functools import cache
+from pathlib import Path
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +40,17 @@ TEMPLATES = {
 NOTICE = r"(?i)licen[sc]|copyright|copyleft|SPDX|rights reserved|public domain"
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)[^/]*$"
 
-#: Lowest cosine of a match.
-SIMILAR = 0.6
+#: Lowest cosine of a match with a template, and with a full text: related licences share up to 0.7 of their wording.
+SIMILAR, SAME_TEXT = 0.6, 0.75
+
+
+@cache
+def licence_texts() -> dict[str, tuple[str, ...]]:
+    """Full texts of licences by SPDX identifier."""
+    texts = {p.stem: p.read_text(encoding="utf-8") for p in sorted((Path(__file__).parent / "licences").glob("*.txt"))}
+    # The Affero licence is the GNU one under its own name, but for one section.
+    affero = texts["GPL-3.0"].replace("GNU General", "GNU Affero General").replace("GNU GENERAL", "GNU AFFERO GENERAL")
+    return {licence: (text,) for licence, text in {**texts, "AGPL-3.0": affero}.items()}
 
 
 def _terms(texts: DataFrame) -> DataFrame:
@@ -44,10 +59,14 @@ def _terms(texts: DataFrame) -> DataFrame:
     return texts.select("id", F.explode(words).alias("term")).groupBy("id", "term").agg(F.count("*").alias("tf"))
 
 
-def match_templates(notices: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLATES) -> DataFrame:
-    """``id, licence, similarity`` of the best template for each ``id, text``, where one is similar enough.
+def match_templates(
+    notices: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLATES, similar: float = SIMILAR
+) -> DataFrame:
+    """``id, rank, licence, similarity`` of the best template for each ``id, text``, where one is similar enough.
 
-    A term's weight falls with the number of notices that have it, templates included.
+    A term's weight falls with the number of notices that have it, templates
+    included, and grows with the logarithm of its count, so that common words do
+    not make all long texts alike. ``rank`` is 0 for a mere reservation of rights, else 1.
     """
     listed = [(f"{licence} {i}", text) for licence, texts in templates.items() for i, text in enumerate(texts)]
     forms = notices.sparkSession.createDataFrame(listed, "id string, text string")
@@ -55,7 +74,7 @@ def match_templates(notices: DataFrame, templates: dict[str, tuple[str, ...]] =
     every = saved(own.withColumn("form", F.lit(False)).union(known.withColumn("form", F.lit(True))), "notice-terms")
     n = notices.count() + len(listed)
     frequency = every.groupBy("term").agg((F.log((1 + n) / (1 + F.count("*"))) + 1).alias("idf"))
-    weighed = every.join(frequency, "term").select("id", "form", "term", (F.col("tf") * F.col("idf")).alias("weight"))
+    weighed = every.join(frequency, "term").select("id", "form", "term", ((1 + F.log("tf")) * F.col("idf")).alias("weight"))
     length = F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length")
     lengths = weighed.groupBy("id", "form").agg(length)
     forms = weighed.filter("form").select(F.col("id").alias("licence"), "term", F.col("weight").alias("by"))
@@ -65,8 +84,9 @@ def match_templates(notices: DataFrame, templates: dict[str, tuple[str, ...]] =
     dots = dots.join(F.broadcast(lengths.filter("form").select(F.col("id").alias("licence"), F.col("length").alias("by"))), "licence")
     scored = dots.select("id", "licence", (F.col("dot") / (F.col("length") * F.col("by"))).alias("similarity"))
     scored = scored.withColumn("licence", F.substring_index("licence", " ", 1))
-    best = F.max(F.struct("similarity", "licence")).alias("best")
-    return scored.filter(F.col("similarity") >= SIMILAR).groupBy("id").agg(best).select("id", "best.licence", "best.similarity")
+    scored = scored.withColumn("rank", (F.col("licence") != "Proprietary").cast("int"))
+    best = F.max(F.struct("rank", "similarity", "licence")).alias("best")
+    return scored.filter(F.col("similarity") >= similar).groupBy("id").agg(best).select("id", "best.rank", "best.licence", "best.similarity")
 
 
 def scan_licences(files: DataFrame) -> DataFrame:
@@ -74,21 +94,24 @@ def scan_licences(files: DataFrame) -> DataFrame:
 
     ``files`` has ``path`` (parts split by ``/``) and ``text``. ``found_in`` is
     ``notice``, ``licence file``, ``directory`` (inherited) or null when no
-    licence is known. Of several notices in a file the most similar one counts,
-    of several licence files in a directory likewise. A null text has no notice;
+    licence is known. A licence file is judged by the full text it holds, if any.
+    Of several notices in a file the most similar one counts, ``All rights
+    reserved`` only if there is no other; of several licence files in a directory
+    likewise. A null text has no notice;
     a null path inherits nothing; repeated rows get equal results; an empty
     table gives an empty result; other columns are ignored.
     """
     rows = files.select("path", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("path").rlike(LICENCE_FILE), F.lit(False)).alias("whole"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(NOTICE))
     units = F.array_distinct(F.concat(lines, F.when(F.col("whole"), F.array("text")).otherwise(F.array().cast("array<string>"))))
-    ids = F.transform(units, lambda u: F.struct(F.sha2(u, 256).alias("id"), u.alias("text")))
+    ids = F.transform(units, lambda u: F.struct(F.sha2(u, 256).alias("id"), u.alias("text"), (F.col("whole") & (u == F.col("text"))).alias("entire")))
     rows = saved(rows.select("path", "whole", ids.alias("units"), F.monotonically_increasing_id().alias("row")), "notices")
     # The same notice stands in very many files: each wording is compared once.
-    wordings = saved(rows.select(F.inline("units")).groupBy("id").agg(F.first("text").alias("text")), "wordings")
-    matches = saved(match_templates(wordings), "matches")
+    wordings = saved(rows.select(F.inline("units")).groupBy("id").agg(F.first("text").alias("text"), F.max("entire").alias("entire")), "wordings")
+    texts = match_templates(wordings.filter("entire"), licence_texts(), SAME_TEXT).withColumn("rank", F.lit(2))
+    matches = saved(match_templates(wordings).unionByName(texts), "matches")
     units = rows.select("row", F.explode("units.id").alias("id")).join(bounded_broadcast(matches), "id")
-    own = units.groupBy("row").agg(F.max(F.struct("similarity", "licence")).alias("own"))
+    own = units.groupBy("row").agg(F.max(F.struct("rank", "similarity", "licence")).alias("own"))
     rows = rows.select("row", "path", "whole", F.regexp_replace("path", r"/?[^/]*$", "").alias("directory"))
     rows = saved(rows.join(own, "row", "left"), "own-licences")
 
