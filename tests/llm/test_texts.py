@@ -144,6 +144,20 @@ def test_full_licence_texts_are_recognised(spark):
     assert found == expected | {"untitled/LICENSE": "MIT", "untitled/x.c": "MIT", "own/x.c": "MIT", "prose/LICENSE": None}
 
 
+def test_notices_within_long_or_broken_lines(spark):
+    # Invented files.
+    code = "var a=1;function f(x){return x*a} " * 40
+    files = {
+        "min.js": (f"{code}/*! Released under the MIT License. */{code}", "MIT"),
+        "late.js": (f"{code} licence {code} copyright {code} Licensed under CC BY-NC 4.0. {code}", "CC-BY-NC-4.0"),
+        "broken.c": ("/* This Source Code Form is subject to the\n * terms of the Mozilla Public\n * License, v. 2.0. */", "MPL-2.0"),
+        "owned.c": (f"{code} Copyright 2020 Ann Example. All rights reserved. {code}", "Proprietary"),
+        "some.c": (f"{code} Some rights reserved. {code}", None),
+    }
+    table = spark.createDataFrame([(path, text) for path, (text, _) in files.items()], "path string, text string")
+    assert {r.path: r.licence for r in licenses.scan_licences(table).collect()} == {path: licence for path, (_, licence) in files.items()}
+
+
 def test_rollups_follow_changes_and_ignore_repeats(spark, tmp_path):
     store, schema = str(tmp_path / "store"), "doc_id long, source string, lang string, text string, deleted boolean"
     token_rollups.create_store(spark, store)

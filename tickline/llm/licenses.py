@@ -1,7 +1,7 @@
 """Licences of files, from their notices and from the licence files above them.
 
-Notices (lines that speak of licences or rights, anywhere in a file) and licence
-files as a whole are compared with short templates, and licence files also with
+Notices (lines, and stretches of text across lines, that speak of licences or
+rights, anywhere in a file) and licence files as a whole are compared with short templates, and licence files also with
 the full texts of licences, by the cosine of their TF-IDF vectors. A full text
 outranks a notice, and a notice that names a licence outranks a mere reservation
 of rights, which stands in many licence texts too. A file without a notice of its
@@ -11,11 +11,15 @@ a licence file.
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_right
 from functools import cache
 from pathlib import Path
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from tickline.llm.common import saved
 from tickline.session import bounded_broadcast
@@ -36,8 +40,8 @@ TEMPLATES = {
     "Proprietary": ("All rights reserved.",),
 }
 
-#: Lines that count as notices, and names of licence files.
-NOTICE = r"(?i)licen[sc]|copyright|copyleft|SPDX|rights reserved|public domain"
+#: What notices contain, and names of licence files.
+NOTICE = r"(?i)licen[sc]|copyright|copyleft|SPDX|(?<!some )(?<!no )rights reserved|public domain"
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)[^/]*$"
 
 #: Lowest cosine of a match with a template, and with a full text: related licences share up to 0.7 of their wording.
@@ -53,6 +57,39 @@ def licence_texts() -> dict[str, tuple[str, ...]]:
     return {licence: (text,) for licence, text in {**texts, "AGPL-3.0": affero}.items()}
 
 
+_NOTICE = re.compile(NOTICE)
+_WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
+
+
+def passages(text: str) -> list[str]:
+    """Around every notice word of a text, the stretch that shares most words with each template, as long as the template.
+
+    So a notice is compared without the words around it, however long its line
+    is, and also if it runs over several lines.
+    """
+    forms = [[m.lower() for m in _WORD.findall(form)] for forms in TEMPLATES.values() for form in forms]
+    longest = max(map(len, forms))
+    spans = [m.span() for m in _WORD.finditer(text)]
+    starts, found, seen = [start for start, _ in spans], {}, set()
+    for mark in _NOTICE.finditer(text):
+        at = max(0, bisect_right(starts, mark.start()) - 1)
+        first = max(0, at - longest + 1)
+        words = tuple(text[a:b].lower() for a, b in spans[first : at + longest])
+        if (at - first, words) in seen:
+            continue
+        seen.add((at - first, words))
+        for form in forms:
+            begins = range(max(0, at - first - len(form) + 1), at - first + 1)
+            begin = max(begins, key=lambda i: len(set(form).intersection(words[i : i + len(form)])))
+            found[" ".join(words[begin : begin + len(form)])] = None
+    return list(found)
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def _passages(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: passages(text) if text else [])
+
+
 def _terms(texts: DataFrame) -> DataFrame:
     """``id, term, tf`` of ``id, text``."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), F.lit(0))
@@ -103,7 +140,8 @@ def scan_licences(files: DataFrame) -> DataFrame:
     """
     rows = files.select("path", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("path").rlike(LICENCE_FILE), F.lit(False)).alias("whole"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(NOTICE))
-    units = F.array_distinct(F.concat(lines, F.when(F.col("whole"), F.array("text")).otherwise(F.array().cast("array<string>"))))
+    around = _passages(F.when(F.col("text").rlike(NOTICE), F.col("text")))
+    units = F.array_distinct(F.concat(lines, around, F.when(F.col("whole"), F.array("text")).otherwise(F.array().cast("array<string>"))))
     ids = F.transform(units, lambda u: F.struct(F.sha2(u, 256).alias("id"), u.alias("text"), (F.col("whole") & (u == F.col("text"))).alias("entire")))
     rows = saved(rows.select("path", "whole", ids.alias("units"), F.monotonically_increasing_id().alias("row")), "notices")
     # The same notice stands in very many files: each wording is compared once.
