@@ -77,6 +77,17 @@ def test_context_finds_numbers_the_rules_miss(spark):
     assert found[0].spans == "phone:18:33"
 
 
+def test_context_finds_as_many_numbers_as_the_rules_know(spark):
+    # Invented phone numbers.
+    rows = [(i, f"please call me at +1 743 555 {3000 + i} after lunch") for i in range(20)]
+    rows += [(100 + i, f"please call me at 555-{1000 + i} after lunch") for i in range(40)]
+    # A context that mostly holds other numbers shows nothing, though some phone numbers occur in it.
+    rows += [(200 + i, f"we noted down +1 743 555 {4000 + i} with care") for i in range(8)]
+    rows += [(300 + i, f"we noted down {i}.50 with care") for i in range(8)] + [(400, "we noted down 5550199 with care")]
+    found = {r.doc_id: r.n_added for r in pii.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {doc_id: int(100 <= doc_id < 200) for doc_id, _ in rows}
+
+
 def test_main_text_leaves_the_rest_of_the_page_out():
     # An invented page with unclosed elements and markup inside a script.
     page = """<html><head><title>T</title><script>var t="</p>";</script></head><body><nav><li><a href=x>Home page, news</a></nav>

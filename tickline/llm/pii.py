@@ -3,9 +3,10 @@
 Identifiers that the rules find are seeds. The words around a seed are lexical
 patterns ("call me at ..."). Patterns and the values that occur in them form a
 graph whose confidences are worked out in turn for a few rounds: a pattern is
-trusted by the share of its values that are known identifiers of one kind, and
-a value by the best pattern it occurs in. Values of a fitting form that end up
-trusted are identifiers the rules missed.
+trusted by the share that identifiers of one kind have in its values of known
+kind, other tokens with digits or @ included, and a value by the best pattern it
+occurs in. Values of a fitting form that end up trusted are identifiers the rules
+missed.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from tickline.llm.common import saved
 
 KINDS = ("email", "ip", "card", "phone")
 
-#: Rounds of scoring, lowest trusted confidence, and doubt added to every pattern's count of values.
+#: Rounds of scoring, lowest trusted confidence, and doubt added to every pattern's count of known values.
 ROUNDS, CONFIDENT, DOUBT = 3, 0.8, 1
 
 _LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]")
@@ -39,6 +40,9 @@ _FORMS = (
     ("phone", re.compile(r"\+?(?:[().-]*[0-9]){7,12}")),
 )
 
+#: Kind of tokens whose form fits no identifier.
+_OTHER = -1
+
 _SPAN = "kind: int, start: int, stop: int"
 _FOUND = f"struct<base: array<struct<{_SPAN}>>, values: array<struct<{_SPAN}, seed: boolean, value: string, left: string, right: string>>>"
 
@@ -89,20 +93,18 @@ def _context(text: str, start: int, stop: int) -> tuple[str | None, str | None]:
 
 
 def _values(text: str, spans: list[tuple[int, int, int]]) -> list[tuple]:
-    """Seeds and values of a fitting form, each with its context."""
+    """Seeds, values of a fitting form and other tokens with digits or @, each with its context."""
     found = [(k, a, b, True, text[a:b], *_context(text, a, b)) for k, a, b in spans]
     taken = sorted((a, b) for _, a, b in spans)
     at = 0
     for m in _TOKEN.finditer(text):
         value = m.group().strip(".,;:!?\"'()[]<>")
-        kind = next((k for k, (_, form) in enumerate(_FORMS) if form.fullmatch(value)), None) if len(value) < 100 else None
-        if kind is None:
-            continue
+        kind = next((k for k, (_, form) in enumerate(_FORMS) if form.fullmatch(value)), _OTHER) if len(value) < 100 else _OTHER
         start = text.index(value, m.start())
         while at < len(taken) and taken[at][1] <= start:
             at += 1
         if at == len(taken) or taken[at][0] >= start + len(value):
-            found.append((kind, start, start + len(value), False, value, *_context(text, start, start + len(value))))
+            found.append((kind, start, start + len(value), False, value[:100], *_context(text, start, start + len(value))))
     return found
 
 
@@ -119,7 +121,8 @@ def trusted_values(values: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """``kind, value`` of the values that context shows to be identifiers.
 
     ``values`` has ``kind, value, seed, left, right``. Only scores per pattern
-    and per value move between rounds.
+    and per value move between rounds. Values still to be judged have no weight
+    in a pattern's score, however many they are.
     """
     patterns = F.explode(F.array(
         F.struct(F.lit("before").alias("side"), F.col("left").alias("words")),
@@ -127,16 +130,16 @@ def trusted_values(values: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     )).alias("pattern")
     edges = values.select("kind", "value", "seed", patterns).filter("pattern.words is not null")
     edges = saved(edges.groupBy("pattern", "kind", "value").agg(F.max("seed").alias("seed")), "pattern-edges")
-    sizes = edges.groupBy("pattern").agg(F.count("*").alias("n"))
-    open_edges = edges.filter("not seed")
-    known = edges.filter("seed").select("pattern", "kind", "value")
+    open_edges = edges.filter(~F.col("seed") & (F.col("kind") != _OTHER))
+    settled = edges.filter(F.col("seed") | (F.col("kind") == _OTHER)).select("pattern", "kind", "value")
+    known = settled
     found = None
     for _ in range(rounds):
         hits = known.groupBy("pattern", "kind").agg(F.count("*").alias("hits"))
+        sizes = hits.groupBy("pattern").agg(F.sum("hits").alias("n"))
         scored = hits.join(sizes, "pattern").filter(F.col("hits") >= CONFIDENT * (F.col("n") + DOUBT))
-        # A candidate does not count against the pattern that is to judge it.
         found = saved(open_edges.join(scored, ["pattern", "kind"]).select("kind", "value").distinct(), "trusted-values")
-        known = edges.filter("seed").select("pattern", "kind", "value").union(
+        known = settled.union(
             open_edges.join(found, ["kind", "value"]).select("pattern", "kind", "value")
         )
     return found
