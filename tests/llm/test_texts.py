@@ -88,6 +88,30 @@ def test_context_finds_as_many_numbers_as_the_rules_know(spark):
     assert found == {doc_id: int(100 <= doc_id < 200) for doc_id, _ in rows}
 
 
+NATIONAL = [
+    "415 555 2671", "(415) 555-2671", "(415)555-2671", "1 415 555 2671", "415.555.2671", "020 7946 0958", "01 99 00 12 34", "0044 20 7946 0958",
+    "555-0199", "4111 1111 1111 1112",
+]
+
+
+@pytest.mark.parametrize("number", NATIONAL)
+@pytest.mark.parametrize("around", ["call me at {} after lunch", "(at {}), 2 or 3 times", "at {}. 20 days", "at {} 4/5, or +1 743 555 3000"])
+def test_numbers_in_groups_are_candidates_as_a_whole(number, around):
+    # Invented phone numbers and a card number with a wrong check digit.
+    text = around.format(number)
+    values = pii._values(text, pii.base_spans(text))
+    assert number in [value for kind, _, _, seed, value, *_ in values if kind in (2, 3) and not seed]
+    assert all(text[start:stop] == value for _, start, stop, _, value, *_ in values)
+
+
+def test_context_finds_national_numbers_with_their_area_codes(spark):
+    # Invented phone numbers.
+    rows = [(i, f"please call me at +1 743 555 {3000 + i} after lunch") for i in range(20)]
+    rows += [(100 + i, f"please call me at {number} after lunch") for i, number in enumerate(NATIONAL[:-1])]
+    found = {r.doc_id: r.spans for r in pii.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[100 + i] for i in range(len(NATIONAL) - 1)] == [f"phone:18:{18 + len(number)}" for number in NATIONAL[:-1]]
+
+
 def test_main_text_leaves_the_rest_of_the_page_out():
     # An invented page with unclosed elements and markup inside a script.
     page = """<html><head><title>T</title><script>var t="</p>";</script></head><body><nav><li><a href=x>Home page, news</a></nav>

@@ -40,6 +40,11 @@ _FORMS = (
     ("phone", re.compile(r"\+?(?:[().-]*[0-9]){7,12}")),
 )
 
+#: Digits between spaces, and cards in their usual groups.
+_PIECE = re.compile(r"[+(]?[0-9]++(?:[().-]{1,2}[0-9]++)*+\)?+(?!\w|@|[.,:/-][0-9])")
+_AREA = re.compile(r"[0-9]+\)")
+_CARD_GROUPS = re.compile(r"(?:[0-9]{4}(?:[ -][0-9]{4}){3}(?:[ -][0-9]{3})?|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})(?!\w|[.,:/-][0-9])")
+
 #: Kind of tokens whose form fits no identifier.
 _OTHER = -1
 
@@ -92,19 +97,56 @@ def _context(text: str, start: int, stop: int) -> tuple[str | None, str | None]:
     return " ".join(before) if len(before) == 2 else None, " ".join(after) if len(after) == 2 else None
 
 
+def _number(text: str, start: int) -> tuple[int, int] | None:
+    """``(kind, stop)`` of a card or phone number that starts here and is written in groups between single spaces.
+
+    A phone number is complete with ten digits, twelve if 00 stands before the
+    country's, or with a group of seven, so that it does not run into numbers after it.
+    """
+    card = _CARD_GROUPS.match(text, start)
+    if card:
+        return 2, card.end()
+    full = 12 if text.startswith("00", start) else 10
+    digits, at, found = 0, start, None
+    while piece := _PIECE.match(text, at):
+        size = sum(map(str.isdigit, piece.group()))
+        digits += size
+        if digits > 15:
+            break
+        if digits >= 7 and size > 1:
+            # A bracket around the whole number is not part of it.
+            found = 3, piece.end() - (text.count(")", start, piece.end()) > text.count("(", start, piece.end()))
+        if digits >= full or size >= 7 or piece.group()[-1] == ")" and found and found[1] < piece.end():
+            break
+        if not text.startswith(" ", piece.end()):
+            break
+        at = piece.end() + 1
+    return found
+
+
 def _values(text: str, spans: list[tuple[int, int, int]]) -> list[tuple]:
     """Seeds, values of a fitting form and other tokens with digits or @, each with its context."""
     found = [(k, a, b, True, text[a:b], *_context(text, a, b)) for k, a, b in spans]
     taken = sorted((a, b) for _, a, b in spans)
-    at = 0
+    at = done = 0
     for m in _TOKEN.finditer(text):
+        if m.start() < done:
+            continue
         value = m.group().strip(".,;:!?\"'()[]<>")
         kind = next((k for k, (_, form) in enumerate(_FORMS) if form.fullmatch(value)), _OTHER) if len(value) < 100 else _OTHER
         start = text.index(value, m.start())
+        stop = start + len(value)
         while at < len(taken) and taken[at][1] <= start:
             at += 1
-        if at == len(taken) or taken[at][0] >= start + len(value):
-            found.append((kind, start, start + len(value), False, value[:100], *_context(text, start, start + len(value))))
+        free = taken[at][0] if at < len(taken) else len(text)
+        if kind in (_OTHER, 3):
+            opening = start - (text[m.start() : start].endswith("(") and _AREA.match(text, start) is not None)
+            number = _number(text, opening)
+            if number and stop <= number[1] <= free:
+                start, (kind, stop) = opening, number
+        if stop <= free:
+            found.append((kind, start, stop, False, text[start:stop][:100], *_context(text, start, stop)))
+            done = stop
     return found
 
 
