@@ -127,6 +127,23 @@ def test_main_text_without_an_article_element():
     assert html_text.main_text(page).count("\n") == 4
 
 
+BODY = "".join(f"<p>Sentence {i}, with some words, and a full stop.</p>" for i in range(5))
+ARTICLE = f"<article><header class='entry-header'><h1>Title</h1></header>{BODY}<div class='related-posts'><a href=/>More</a></div></article>"
+
+
+@pytest.mark.parametrize("page", [
+    "<div id='page' class='has-sidebar'>{}</div>", "<div class=no-sidebar><nav>Home</nav>{}</div>", "<body><form action=/>{}</form><footer>Us</footer>",
+    "<form><div class='page with-comments'><div class=sidebar>News</div>{}</div></form>", "{}<div class=comments><p>" + "So good, really! " * 90 + "</div>",
+    "<nav>" + "<a href=/>A long entry of the menu</a> " * 90 + "</nav>{}", "{}<aside><article>Another article, in short.</article></aside>",
+])
+def test_elements_around_the_article_are_kept_whatever_their_names(page):
+    # Invented pages.
+    sentences = [f"Sentence {i}, with some words, and a full stop." for i in range(5)]
+    assert html_text.main_text(page.format(ARTICLE)).split("\n") == ["Title", *sentences]
+    if "<aside>" not in page:
+        assert html_text.main_text(page.format(f"<div>{BODY}</div>")).split("\n") == sentences
+
+
 def test_pages_table(spark):
     pages = spark.createDataFrame([(1, "u", None, "t"), (2, None, "<p>a</p>" * 3000, "t")], "page_id long, url string, html string, text string")
     assert {r.page_id: r.n_chars for r in html_text.extract_text(pages).collect()} == {1: 0, 2: 5999}

@@ -5,6 +5,10 @@ down with their classes and ids. Content paths hold much text and punctuation pe
 do not. Both ratios are summed per path, smoothed over neighbouring blocks and
 fused into one score, and paths that reach a share of the best one are content,
 together with whatever else lies in the best path's article.
+
+Elements that a tag or name marks as menus, notices and the like are left out,
+unless they hold the article or most of the page's text. Where a name only
+contains such a word ("entry-header"), the scores decide.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -36,7 +41,7 @@ _INLINE = frozenset(
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-#: Elements that never hold the main text.
+#: Elements that do not hold the main text, unless the page's markup is broken or a form spans it.
 _ASIDE = frozenset("nav footer aside form button menu dialog head".split())
 
 #: Words in class, id or role that mark such elements.
@@ -46,6 +51,8 @@ _ASIDE_WORDS = frozenset(
     " newsletter notice pagination popup promo related reply respond share sharing sidebar social sponsor sponsored"
     " subscribe toolbar widget".split()
 )
+#: Names of what readers wrote or may read next, which can be longer than the article.
+_REPLIES = frozenset("comment comments disqus related reply respond".split())
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 _WORDS = re.compile(r"[a-z0-9]+")
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？；：]")
@@ -54,71 +61,127 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？；：]")
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
-def _marks(attributes: str) -> list[str]:
-    """Words of an element's classes, ids and roles."""
-    return _WORDS.findall(" ".join(_NAMED.findall(attributes)).lower()) if "=" in attributes else []
+class Block(NamedTuple):
+    """A block's tag path and text, and whether it lies in an element whose name only contains a word for asides."""
 
+    path: tuple[str, ...]
+    text: str
+    doubtful: bool = False
 
-def _is_aside(tag: str, marks: list[str], in_article: bool) -> bool:
-    if tag in _ASIDE or tag == "header" and not in_article:
-        return True
-    return tag not in ("html", "body", "article", "main") and not _ASIDE_WORDS.isdisjoint(marks)
+
+class _Aside:
+    """An element marked as a menu, notice or the like."""
+
+    def __init__(self, sure: bool, may_span: bool, may_hold: bool):
+        self.sure, self.may_span, self.may_hold = sure, may_span, may_hold
+        self.size, self.has_article, self.kept = 0, False, False
 
 
-def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
-    """``(tag path, text)`` of the page's blocks in order, those of menus, notices and the like left out."""
-    stack: list[tuple[str, str, bool]] = []  # open block elements: tag, name in the path, whether left out
-    blocks, parts = [], []
+def _names(attributes: str) -> list[str]:
+    """An element's classes, ids and roles."""
+    return " ".join(_NAMED.findall(attributes)).lower().replace('"', " ").replace("'", " ").split() if "=" in attributes else []
+
+
+def _aside(tag: str, names: list[str], in_article: bool) -> _Aside | None:
+    if tag in _ASIDE or tag == "header" and not in_article:
+        return _Aside(True, tag in ("form", "header"), _REPLIES.isdisjoint(names))
+    if tag in ("html", "body", "article", "main"):
+        return None
+    # The header of an article holds its title.
+    words = [found for name in names if (found := set(_WORDS.findall(name)) - ({"header"} if in_article else set()))]
+    if any(found <= _ASIDE_WORDS for found in words):
+        return _Aside(True, True, _REPLIES.isdisjoint(names))
+    return None if all(found.isdisjoint(_ASIDE_WORDS) for found in words) else _Aside(False, True, True)
+
+
+def _keep_main(found: list[tuple[tuple[str, ...], str, int, tuple[_Aside, ...]]]) -> None:
+    """Mark the asides that hold the article or most of the page's text, links not counted, as kept."""
+    total = free = free_article = 0
+    asides = {}
+    for path, text, linked, around in found:
+        size, in_article = len(text) - linked, any(name.split()[0] in ("article", "main") for name in path)
+        total += size
+        asides |= {id(aside): (aside, around[:i]) for i, aside in enumerate(around)}
+        if around:
+            around[-1].size += size
+            around[-1].has_article |= in_article
+        else:
+            free += size
+            free_article += size * in_article
+    # Inner ones first: what they keep counts for the elements around them.
+    for aside, around in sorted(asides.values(), key=lambda x: -len(x[1])):
+        holds_article = aside.has_article and aside.size > free
+        holds_most = aside.may_span and 2 * aside.size > total and aside.size > 4 * free_article
+        aside.kept = aside.may_hold and (holds_article or holds_most)
+        if aside.kept and around:
+            around[-1].size += aside.size
+            around[-1].has_article |= aside.has_article
+
+
+def text_blocks(html: str) -> list[Block]:
+    """The page's blocks in order, those of menus, notices and the like left out."""
+    stack: list[tuple[str, str, _Aside | None]] = []  # open block elements: tag, name in the path, whether marked as an aside
+    found, parts = [], []
+    linked, in_link = 0, False
 
     def end_block() -> None:
+        nonlocal linked
         text = " ".join("".join(parts).split())
+        if text:
+            around = tuple(aside for _, _, aside in stack if aside)
+            found.append((tuple(name for _, name, _ in stack), text, min(linked, len(text)), around))
         parts.clear()
-        if text and not (stack and stack[-1][2]):
-            blocks.append((tuple(name for _, name, _ in stack), text))
+        linked = 0
 
     for m in _PART.finditer(html):
         if m["text"]:
             parts.append(unescape(m["text"]))
+            linked += len(parts[-1]) * in_link
             continue
         tag = (m["tag"] or "").lower()
         if tag == "br":
             parts.append(" ")
         if not tag or tag in _EMPTY and tag != "hr":
             continue
+        if tag == "a":
+            in_link = not m["end"]
         if tag in _INLINE:
             # An inline element that is left out as a whole is a block of its own.
-            if m["end"] or not _is_aside(tag, _marks(m["attributes"]), True):
+            aside = None if m["end"] else _aside(tag, _names(m["attributes"]), True)
+            if not (aside and aside.sure):
                 if not (m["end"] and stack and stack[-1][0] == tag):
                     continue
         end_block()
         if tag == "hr":
             continue
         if m["end"]:
+            in_link = False
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             if depth is not None:
                 del stack[depth:]
             continue
         while stack and (stack[-1][0] == "p" or stack[-1][0] in _ENDS.get(tag, ())):
             stack.pop()
-        outside = bool(stack) and stack[-1][2]
         in_article = any(open_tag in ("article", "main") for open_tag, *_ in stack)
-        marks = _marks(m["attributes"])
-        stack.append((tag, " ".join([tag, *marks]), outside or _is_aside(tag, marks, in_article)))
+        names = _names(m["attributes"])
+        stack.append((tag, " ".join([tag, *_WORDS.findall(" ".join(names))]), _aside(tag, names, in_article)))
     end_block()
-    return blocks
+    _keep_main(found)
+    left = [(path, text, [aside.sure for aside in around if not aside.kept]) for path, text, _, around in found]
+    return [Block(path, text, bool(sure)) for path, text, sure in left if not any(sure)]
 
 
-def _scores(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], float]:
+def _scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     """Fused text and punctuation ratio of every tag path."""
     sums = defaultdict(lambda: [0, 0, 0])
-    for path, text in blocks:
+    for path, text, _ in blocks:
         of_path = sums[path]
         of_path[0] += 1
         of_path[1] += len(text)
         of_path[2] += len(_PUNCTUATION.findall(text))
-    ratios = [(sums[path][1] / sums[path][0], sums[path][2] / sums[path][0]) for path, _ in blocks]
+    ratios = [(sums[path][1] / sums[path][0], sums[path][2] / sums[path][0]) for path, *_ in blocks]
     scores = defaultdict(float)
-    for i, (path, _) in enumerate(blocks):
+    for i, (path, *_) in enumerate(blocks):
         near = ratios[max(0, i - 1) : i + 2]
         length, marks = (sum(x) / len(near) for x in zip(*near))
         scores[path] += length * (1 + marks) / sums[path][0]
@@ -134,7 +197,9 @@ def main_text(html: str | None) -> str:
     best = max(scores, key=lambda path: (scores[path], path))
     article = next((i + 1 for i, name in enumerate(best) if name.split()[0] in ("article", "main")), max(1, len(best) - 1))
     return "\n".join(
-        text for path, text in blocks if path[:article] == best[:article] or scores[path] >= SHARE * scores[best]
+        text
+        for path, text, doubtful in blocks
+        if path[:article] == best[:article] and not doubtful or scores[path] >= SHARE * scores[best]
     )
 
 
