@@ -144,6 +144,18 @@ def test_elements_around_the_article_are_kept_whatever_their_names(page):
         assert html_text.main_text(page.format(f"<div>{BODY}</div>")).split("\n") == sentences
 
 
+@pytest.mark.parametrize("page", [
+    "<div id=content><h1>Title</h1><div class=text>{}</div><p>The end.</p></div>",
+    "<div class=post><div class=post-header><h1>Title</h1></div><div><div>{}</div></div><div>The end.</div></div>",
+    "<h1>Title</h1><div class=text>{}</div><p>The end.</p>",
+])
+def test_short_blocks_beside_the_text_are_kept(page):
+    # An invented page without an article element.
+    menu = "<div><a href=/>Home</a> | <a href=/news>News</a></div><ul><li>About<li>Contact</ul>"
+    html = f"<html><body>{menu}{page.format(BODY)}<div>Copyright 2020 Ann Example</div></body></html>"
+    assert html_text.main_text(html).split("\n") == ["Title", *(f"Sentence {i}, with some words, and a full stop." for i in range(5)), "The end."]
+
+
 def test_pages_table(spark):
     pages = spark.createDataFrame([(1, "u", None, "t"), (2, None, "<p>a</p>" * 3000, "t")], "page_id long, url string, html string, text string")
     assert {r.page_id: r.n_chars for r in html_text.extract_text(pages).collect()} == {1: 0, 2: 5999}

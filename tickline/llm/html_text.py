@@ -4,7 +4,9 @@ Text blocks are grouped by their tag path, the block elements from the root
 down with their classes and ids. Content paths hold much text and punctuation per block; menus and notices
 do not. Both ratios are summed per path, smoothed over neighbouring blocks and
 fused into one score, and paths that reach a share of the best one are content,
-together with whatever else lies in the best path's article.
+together with whatever else lies in the best path's article. On a page without an
+article element, this is the highest element in which content paths hold most of
+the text, less menus and copyright lines.
 
 Elements that a tag or name marks as menus, notices and the like are left out,
 unless they hold the article or most of the page's text. Where a name only
@@ -55,6 +57,7 @@ _ASIDE_WORDS = frozenset(
 _REPLIES = frozenset("comment comments disqus related reply respond".split())
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 _WORDS = re.compile(r"[a-z0-9]+")
+_COPYRIGHT = re.compile(r"©|\bcopyright\b.*\d{4}|\ball rights reserved\b", re.IGNORECASE)
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？；：]")
 
 #: A new element of the first kind ends an open element of the second.
@@ -62,11 +65,12 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 
 
 class Block(NamedTuple):
-    """A block's tag path and text, and whether it lies in an element whose name only contains a word for asides."""
+    """A block's tag path and text, how much of it is links, and whether a name around it only contains a word for asides."""
 
     path: tuple[str, ...]
     text: str
-    doubtful: bool = False
+    linked: int
+    doubtful: bool
 
 
 class _Aside:
@@ -97,9 +101,11 @@ def _aside(tag: str, names: list[str], in_article: bool) -> _Aside | None:
 def _keep_main(found: list[tuple[tuple[str, ...], str, int, tuple[_Aside, ...]]]) -> None:
     """Mark the asides that hold the article or most of the page's text, links not counted, as kept."""
     total = free = free_article = 0
-    asides = {}
+    asides, in_articles = {}, {}
     for path, text, linked, around in found:
-        size, in_article = len(text) - linked, any(name.split()[0] in ("article", "main") for name in path)
+        if path not in in_articles:
+            in_articles[path] = any(name.split()[0] in ("article", "main") for name in path)
+        size, in_article = len(text) - linked, in_articles[path]
         total += size
         asides |= {id(aside): (aside, around[:i]) for i, aside in enumerate(around)}
         if around:
@@ -167,14 +173,14 @@ def text_blocks(html: str) -> list[Block]:
         stack.append((tag, " ".join([tag, *_WORDS.findall(" ".join(names))]), _aside(tag, names, in_article)))
     end_block()
     _keep_main(found)
-    left = [(path, text, [aside.sure for aside in around if not aside.kept]) for path, text, _, around in found]
-    return [Block(path, text, bool(sure)) for path, text, sure in left if not any(sure)]
+    left = [(block, [aside.sure for aside in around if not aside.kept]) for *block, around in found]
+    return [Block(*block, bool(sure)) for block, sure in left if not any(sure)]
 
 
 def _scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     """Fused text and punctuation ratio of every tag path."""
     sums = defaultdict(lambda: [0, 0, 0])
-    for path, text, _ in blocks:
+    for path, text, *_ in blocks:
         of_path = sums[path]
         of_path[0] += 1
         of_path[1] += len(text)
@@ -188,6 +194,25 @@ def _scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     return scores
 
 
+def _is_title(block: Block) -> bool:
+    return bool(block.path) and block.path[-1].split()[0] == "h1"
+
+
+def _is_menu(block: Block) -> bool:
+    """Whether a block is mostly links, a list's entry without punctuation or a copyright line."""
+    in_list = any(name.split()[0] == "li" for name in block.path) and not _PUNCTUATION.search(block.text)
+    return 2 * block.linked > len(block.text) or in_list or _COPYRIGHT.search(block.text) is not None
+
+
+def _depth_of_content(blocks: list[Block], best: tuple[str, ...], content: set[tuple[str, ...]]) -> int:
+    """Length of the shortest part of the best path below which content paths hold most of the text."""
+    for depth in range(1, len(best)):
+        sizes = [(len(b.text), b.path in content) for b in blocks if b.path[:depth] == best[:depth]]
+        if 2 * sum(size for size, is_content in sizes if is_content) > sum(size for size, _ in sizes):
+            return depth
+    return max(1, len(best) - 1)
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, one a line; empty if there are none."""
     blocks = text_blocks(html or "")
@@ -195,12 +220,19 @@ def main_text(html: str | None) -> str:
         return ""
     scores = _scores(blocks)
     best = max(scores, key=lambda path: (scores[path], path))
-    article = next((i + 1 for i, name in enumerate(best) if name.split()[0] in ("article", "main")), max(1, len(best) - 1))
-    return "\n".join(
-        text
-        for path, text, doubtful in blocks
-        if path[:article] == best[:article] and not doubtful or scores[path] >= SHARE * scores[best]
-    )
+    content = {path for path, score in scores.items() if score >= SHARE * scores[best]}
+    article = next((i + 1 for i, name in enumerate(best) if name.split()[0] in ("article", "main")), None)
+    inner = article or max(1, len(best) - 1)
+    outer = article or _depth_of_content(blocks, best, content)
+
+    def belongs(block: Block) -> bool:
+        if block.path in content:
+            return True
+        if block.path[:outer] != best[:outer] or block.doubtful and not _is_title(block):
+            return False
+        return block.path[:inner] == best[:inner] or not _is_menu(block)
+
+    return "\n".join(block.text for block in blocks if belongs(block))
 
 
 @F.pandas_udf(StringType())
