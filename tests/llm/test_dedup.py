@@ -87,6 +87,13 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
 
 
+def test_texts_that_share_an_id_are_judged_by_themselves(spark):
+    copied, other = "the same words again and again in every row", "a text of its own about quite different things"
+    rows = [(1, copied), (5, copied), (5, other), (7, copied), (None, other)]
+    kept = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, copied), (5, other), (None, other)])
+
+
 @pytest.mark.parametrize("operator", [
     exact_dedup.exact_duplicates, exact_dedup.drop_exact_duplicates, near_dedup.near_duplicates, near_dedup.drop_near_duplicates,
 ])

@@ -159,6 +159,10 @@ def components(links: DataFrame) -> DataFrame:
     )
 
 
+def _digits(fingerprint: Column) -> Column:
+    return F.lower(F.lpad(F.hex(fingerprint), 16, "0"))
+
+
 def near_duplicates(documents: DataFrame, words_per_shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """One row per input row: ``doc_id, fingerprint, component_id``.
 
@@ -176,14 +180,25 @@ def near_duplicates(documents: DataFrame, words_per_shingle: int = 3, max_bits:
     smallest = joined.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = joined.select("root", "fingerprint").join(smallest, "root").select("fingerprint", "component_id")
     result = own.join(named, "fingerprint")
-    return result.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return result.select("doc_id", _digits(F.col("fingerprint")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, words_per_shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """``documents`` with one document of each component: the one with the smallest ``doc_id``.
 
-    Rows without a ``doc_id`` stay, as do all rows that repeat a kept one.
+    Rows without a ``doc_id`` stay, as do all rows that repeat a kept one. Where
+    different texts share a ``doc_id``, each is judged by itself.
     """
     found = saved(near_duplicates(documents, words_per_shingle, max_bits), "near-duplicates")
-    dropped = found.filter("doc_id > component_id").select("doc_id").distinct()
-    return documents.join(bounded_broadcast(dropped, BROADCAST_ROWS), "doc_id", "left_anti").select(documents.columns)
+    dropped = bounded_broadcast(found.filter("doc_id > component_id").select("doc_id").distinct(), BROADCAST_ROWS)
+    kept = documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    # Only rows whose id stands for a dropped and a kept text need their fingerprint again.
+    shared = found.filter("doc_id <= component_id").join(dropped, "doc_id", "left_semi").select("doc_id", "fingerprint")
+    shared = saved(shared.distinct().toDF("shared_id", "shared_fingerprint"), "shared-ids")
+    if shared.isEmpty():
+        return kept
+    ids = bounded_broadcast(shared.select(F.col("shared_id").alias("doc_id")).distinct(), BROADCAST_ROWS)
+    again = documents.join(ids, "doc_id", "left_semi")
+    again = again.withColumn("own_fingerprint", _digits(fingerprint_of(F.col("text"), words_per_shingle)))
+    same = (F.col("doc_id") == F.col("shared_id")) & (F.col("own_fingerprint") == F.col("shared_fingerprint"))
+    return kept.unionByName(again.join(shared, same, "left_semi").select(documents.columns))
