@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickline.llm import byte_bpe, exact_dedup, html_text, mixing, near_dedup, pii, quality
+from tickline.llm import byte_bpe, exact_dedup, hard_negatives, html_text, line_dedup, mixing, near_dedup, pii, quality, resampling
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -54,3 +55,21 @@ def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
 def extract_text(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract_text(_table(spark, root, "pages"))
+
+
+def mine_hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, with every seventh label moved on to stand for labelling errors."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _table(spark, root, "embeddings").withColumn("label", moved)
+    return hard_negatives.hard_negatives(rows, rows.filter("vec_id % 100 = 0"))
+
+
+def draw_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Weight and rank of every document in a draw of those that read like the benchmark."""
+    return resampling.importance_ranks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def drop_common_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of every document, how many of them are common boilerplate, and a digest of the rest."""
+    cleaned = line_dedup.drop_common_lines(_table(spark, root, "documents"))
+    return cleaned.select("doc_id", "lines.*", exact_dedup.text_sha256(F.col("text")).alias("kept_sha256"))
