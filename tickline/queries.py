@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline import session
-from tickline.operators import alerts, bars, envelopes, loads, profile, quotes, reviews, rollups, signals, ticks
+from tickline.operators import alerts, bars, envelopes, loads, patterns, profile, quotes, reviews, rollups, signals, ticks
 from tickline.plans import reports, tables
 from tickline.plans.loads import run_backfill, run_bar_load, run_validated_load
 from tickline.schemas import QUOTE_FRAMES, TICK_COLUMNS
 from tickline.sources.tables import read_table, stream_table, symbol_list
 from tickline.streaming import jobs
+from tickline.streaming.closing import read_closed
 from tickline.streaming.fanout import AlertFanout
 from tickline.streaming.runner import drain
 
@@ -472,6 +473,12 @@ def alert_outcomes(spark, root):
     return reviews.alert_outcomes(_ticks(spark, root))
 
 
+def failed_rebounds(spark, root):
+    """Drop alerts whose recovery ended in a new low within half an hour, over all stored ticks."""
+    _prep(spark)
+    return patterns.failed_rebounds(_ticks(spark, root))
+
+
 def alert_audit(spark, root):
     """Drop alerts missed or doubtful because the provider's change disagrees with stored prices."""
     _prep(spark)
@@ -652,6 +659,34 @@ def stream_final_rollup(spark, root, delay: str = "24 hours"):
     return jobs.read_sink(spark, f"{work}/out", jobs.FINAL_SCHEMA).withColumnRenamed("bucket_start", "minute_timestamp")
 
 
+def stream_alert_outcomes(spark, root):
+    """What each price did in the hour after its drop alert, written once that hour can no longer change."""
+    _prep(spark)
+    out = _drain_ticks(spark, root, "stream_outcomes", jobs.start_alert_outcomes)
+    return read_closed(spark, out, jobs.OUTCOME_SCHEMA)
+
+
+def stream_failed_rebounds(spark, root):
+    """Drop alerts whose recovery ended in a new low within half an hour, to warn of false recoveries."""
+    _prep(spark)
+    out = _drain_ticks(spark, root, "stream_rebounds", jobs.start_failed_rebounds)
+    return read_closed(spark, out, patterns.REBOUND_SCHEMA)
+
+
+def stream_final_sessions(spark, root):
+    """Activity sessions written once, when no tick can extend or join them any more."""
+    _prep(spark)
+    out = _drain_ticks(spark, root, "stream_final_sessions", jobs.start_final_sessions)
+    return jobs.read_sink(spark, out, jobs.SESSION_SCHEMA)
+
+
+def stream_market_breadth(spark, root):
+    """How many symbols stand above and below their previous close in every five minutes."""
+    _prep(spark)
+    out = _drain_ticks(spark, root, "stream_breadth", jobs.start_market_breadth)
+    return jobs.read_sink(spark, out, jobs.BREADTH_SCHEMA)
+
+
 def stream_minute_candles(spark, root):
     """Streaming one-minute candles from per-batch OHLCV partials."""
     _prep(spark)

@@ -26,11 +26,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
 
 from tickline.operators import alerts as alert_ops
-from tickline.operators import quotes, rollups
+from tickline.operators import patterns, quotes, reviews, rollups
 from tickline.operators.ticks import subscribed_ticks
 from tickline.plans.tables import append_tick_batch
 from tickline.schemas import TICK_COLUMNS
 from tickline.schemas import TICKS as TICKS_SCHEMA
+from tickline.streaming.closing import DELAY, start_closing
 from tickline.streaming.runner import consolidate, idempotent_batch_writer, read_batches, read_partials, start
 
 ALERT_SCHEMA = (
@@ -123,6 +124,36 @@ def start_move_alerts(
     return start(writer, checkpoint, trigger, out)
 
 
+OUTCOME_SCHEMA = (
+    "seq BIGINT, symbol STRING, timestamp TIMESTAMP, price DOUBLE, change_percent DOUBLE, later_price DOUBLE, "
+    "later_change DOUBLE, lowest_price DOUBLE, followers BIGINT"
+)
+
+
+def start_alert_outcomes(
+    ticks: DataFrame, out: str, checkpoint: str, within: int = 3600, delay: int = DELAY, every: int = 0,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """What each price did in the ``within`` seconds after its drop alert, written once that time is over for good."""
+
+    def outcomes(near: DataFrame) -> DataFrame:
+        return reviews.alert_outcomes(near, within=within)
+
+    return start_closing(ticks, outcomes, "timestamp", within, out, checkpoint, delay, every, trigger)
+
+
+def start_failed_rebounds(
+    ticks: DataFrame, out: str, checkpoint: str, within: int = 1800, delay: int = DELAY, every: int = 0,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Drop alerts whose recovery ended in a new low within ``within`` seconds, written once."""
+
+    def failed(near: DataFrame) -> DataFrame:
+        return patterns.failed_rebounds(near, within=within)
+
+    return start_closing(ticks, failed, "alert_time", within, out, checkpoint, delay, every, trigger)
+
+
 def read_sink(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """Rows committed by a file-sink query (its log lists the valid files)."""
     return spark.read.schema(schema).parquet(out)
@@ -200,6 +231,65 @@ def start_final_rollup(
     return start(writer, checkpoint, trigger, out)
 
 
+def start_final_sessions(
+    ticks: DataFrame, out: str, checkpoint: str, gap_seconds: int = 1800, delay: str = "24 hours", trigger: dict | None = None
+) -> StreamingQuery:
+    """Append sessions that no tick can extend or join any more (file sink, exactly once).
+
+    Open sessions are kept as sums in checkpointed state, one row per symbol and
+    session, and merged within each task before the shuffle where the session
+    allows ``spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition``.
+    """
+    # Spark joins sessions that touch; a tick exactly one gap later begins a new one here.
+    gap = F.session_window("timestamp", f"{gap_seconds * 1_000_000 - 1} microseconds").alias("session")
+    sessions = ticks.withWatermark("timestamp", delay).groupBy("symbol", gap).agg(
+        F.min("timestamp").alias("session_start"),
+        (F.max("timestamp") + F.make_dt_interval(secs=F.lit(gap_seconds))).alias("session_end"),
+        F.avg("price").alias("avg_price"),
+        F.max("price").alias("max_price"),
+        F.min("price").alias("min_price"),
+        F.sum("volume").cast("bigint").alias("total_volume"),
+        F.count(F.lit(1)).alias("tick_count"),
+    )
+    return start(sessions.drop("session").writeStream.format("parquet").outputMode("append"), checkpoint, trigger, out)
+
+
+SESSION_SCHEMA = (
+    "symbol STRING, session_start TIMESTAMP, session_end TIMESTAMP, avg_price DOUBLE, max_price DOUBLE, "
+    "min_price DOUBLE, total_volume BIGINT, tick_count BIGINT"
+)
+
+
+def start_market_breadth(
+    ticks: DataFrame, out: str, checkpoint: str, width: str = "5 minutes", delay: str = "24 hours", trigger: dict | None = None
+) -> StreamingQuery:
+    """Append, per window of time, how many symbols stand above and below their previous close.
+
+    Two windowed aggregations follow each other in one query: the last change of
+    every symbol in a window, then the count over its symbols. So a busy symbol
+    counts as one row per window in the second one.
+    """
+    # Ticks that do not count still move time on, so they are left out by the aggregates and not by a filter.
+    known = ~F.isnan("change_percent") & (F.col("symbol") != "UNKNOWN")
+    last = ticks.withWatermark("timestamp", delay).groupBy("symbol", F.window("timestamp", width).alias("span")).agg(
+        F.max(F.when(known, F.struct("timestamp", "seq", "change_percent")))["change_percent"].alias("change")
+    )
+    breadth = last.groupBy(F.window(F.window_time("span"), width).alias("w")).agg(
+        F.count("change").alias("active_symbols"),
+        F.count_if(F.col("change") > 0).alias("advancing"),
+        F.count_if(F.col("change") < 0).alias("declining"),
+        F.count_if(F.col("change") == 0).alias("unchanged"),
+        F.avg("change").alias("mean_change"),
+    )
+    rows = breadth.where("active_symbols > 0").select(F.col("w.start").alias("window_start"), *breadth.columns[1:])
+    return start(rows.writeStream.format("parquet").outputMode("append"), checkpoint, trigger, out)
+
+
+BREADTH_SCHEMA = (
+    "window_start TIMESTAMP, active_symbols BIGINT, advancing BIGINT, declining BIGINT, unchanged BIGINT, mean_change DOUBLE"
+)
+
+
 PARTIAL_SCHEMA = (
     "symbol STRING, bucket TIMESTAMP, price_sum DOUBLE, tick_count BIGINT, max_price DOUBLE, "
     "min_price DOUBLE, total_volume BIGINT"
