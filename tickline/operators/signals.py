@@ -58,13 +58,21 @@ def slice_widths(ticks: DataFrame, target_rows: int | None = None, min_width: in
     return stats.select("symbol", width.cast("bigint").alias("slice_width"))
 
 
-def planned_widths(ticks: DataFrame, slice_seconds: int | None, min_width: int = 0) -> int | DataFrame:
+def planned_widths(
+    ticks: DataFrame, slice_seconds: int | None, min_width: int = 0, target_rows: int | None = None
+) -> int | DataFrame:
     """The slice widths to use: ``slice_seconds`` when given; otherwise the
-    per-symbol table, saved once to the checkpoint folder."""
+    per-symbol table, saved once to the checkpoint folder.
+
+    A table that holds no more rows than one slice may needs no slices. Its size
+    comes from the files' footers, so this reads no ticks.
+    """
     if slice_seconds is not None:
         return slice_seconds
+    if ticks.count() <= (TARGET_SLICE_ROWS if target_rows is None else target_rows):
+        return WHOLE_TIMELINE
     checkpoint_root(ticks.sparkSession)
-    return slice_widths(ticks, min_width=min_width).checkpoint()
+    return slice_widths(ticks, target_rows, min_width).checkpoint()
 
 
 def with_slice(ticks: DataFrame, widths: int | DataFrame = DAY_SECONDS) -> DataFrame:
@@ -73,6 +81,8 @@ def with_slice(ticks: DataFrame, widths: int | DataFrame = DAY_SECONDS) -> DataF
     from :func:`slice_widths`, joined as a size-checked broadcast."""
     if isinstance(widths, DataFrame):
         sized = ticks.join(bounded_broadcast(widths), "symbol")
+    elif widths == WHOLE_TIMELINE:
+        return ticks.withColumns({"slice_width": F.lit(widths), "slice": F.lit(0).cast("bigint")})
     else:
         sized = ticks.withColumn("slice_width", F.lit(widths).cast("bigint"))
     return sized.withColumn(
@@ -112,6 +122,8 @@ def framed(ticks: DataFrame, n: int, slice_seconds: int | None, values: list[str
     ``slice_seconds=None`` picks a width per symbol from its tick density."""
     widths = planned_widths(ticks, slice_seconds)
     own = distinct_ticks(ticks.select("symbol", "timestamp", "seq", *values), widths).drop("slice_width")
+    if not isinstance(widths, DataFrame) and widths == WHOLE_TIMELINE:
+        return own.withColumn("own", F.lit(True))
     return own.withColumn("own", F.lit(True)).unionByName(halo_rows(own, n).withColumn("own", F.lit(False)))
 
 

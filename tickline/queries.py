@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline import session
-from tickline.operators import alerts, bars, envelopes, loads, patterns, profile, quotes, reviews, rollups, signals, ticks
+from tickline.operators import (
+    alerts, bars, baselines, envelopes, loads, matching, patterns, profile, quotes, reviews, rollups, signals, summaries, ticks,
+)
 from tickline.plans import reports, tables
 from tickline.plans.loads import run_backfill, run_bar_load, run_validated_load
 from tickline.schemas import QUOTE_FRAMES, TICK_COLUMNS
@@ -356,6 +358,12 @@ def price_anomalies(spark, root, n: int = 60, z: float = 3.0):
     return signals.price_anomalies(_ticks(spark, root), n, z)
 
 
+def adaptive_anomalies(spark, root):
+    """Ticks that leave their symbol's exponentially weighted price baseline."""
+    _prep(spark)
+    return baselines.adaptive_anomalies(_ticks(spark, root))
+
+
 def falling_runs(spark, root, k: int = 3):
     """Runs of at least three consecutive price falls."""
     _prep(spark)
@@ -368,6 +376,22 @@ def approx_price_quantiles(spark, root):
     return rollups.approx_price_quantiles(_ticks(spark, root))
 
 
+def approx_range_quantiles(spark, root, start="2026-02-09 14:30:00", end="2026-02-13 21:00:00"):
+    """Price median and bands per symbol for a range of minutes, from summaries stored per minute."""
+    _prep(spark)
+    path = f"{session.work_dir(spark, 'price_summaries')}/minutes"
+    summaries.store_price_summaries(_ticks(spark, root), path)
+    return summaries.range_quantiles(spark, path, start, end, {"p05": 0.05, "p50": 0.5, "p95": 0.95})
+
+
+def active_symbol_changes(spark, root):
+    """Symbols that appear in or vanish from the feed between trading days, from summaries stored per hour."""
+    _prep(spark)
+    path = f"{session.work_dir(spark, 'symbol_summaries')}/hours"
+    summaries.store_symbol_summaries(_ticks(spark, root), path)
+    return summaries.active_symbol_changes(spark, path)
+
+
 def approx_active_symbols(spark, root):
     """Approximate distinct symbols ticking per hour."""
     _prep(spark)
@@ -491,6 +515,12 @@ def provider_agreement(spark, root):
     return reviews.provider_agreement(_ticks(spark, root), read_table(spark, root, "backup_ticks"))
 
 
+def tick_cross_check(spark, root):
+    """The latest secondary price beside every primary tick, to spot bad prices."""
+    _prep(spark)
+    return matching.tick_cross_check(_ticks(spark, root), read_table(spark, root, "backup_ticks"))
+
+
 def daily_movers(spark, root):
     """The ten biggest risers and fallers of every day in each asset class."""
     _prep(spark)
