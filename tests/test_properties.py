@@ -6,11 +6,13 @@ import base64
 import datetime as dt
 import json
 
+import pyarrow as pa
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tickline.functions.frames import decode_frame
+from tickline.functions.frame_columns import decode_batches
+from tickline.functions.frames import QUOTE_FIELDS, decode_frame
 from tickline.operators import quotes, rollups
 from tests.compare import diff_rows
 
@@ -87,3 +89,32 @@ def test_rollup_partials_merge_to_the_same_result_for_any_batch_split(spark, row
     only_a, only_b = diff_rows(merged.collect(), rollups.rollup_5min(df.drop("batch")).collect())
     assert not only_a and not only_b
     assert sum(r["tick_count"] for r in merged.collect()) == len(rows)
+
+
+def _varint(n: int) -> bytes:
+    out = b""
+    while n >= 0x80:
+        out, n = out + bytes([n & 0x7F | 0x80]), n >> 7
+    return out + bytes([n])
+
+
+FIELDS = st.one_of(
+    st.tuples(st.sampled_from([3, 6, 7, 27, 30, 200]), st.integers(0, 2**64 - 1)).map(lambda f: _varint(f[0] << 3) + _varint(f[1])),
+    st.tuples(st.sampled_from([2, 8, 12, 13]), st.binary(min_size=4, max_size=4)).map(lambda f: _varint(f[0] << 3 | 5) + f[1]),
+    st.tuples(st.sampled_from([1, 5, 9]), st.text(max_size=9)).map(lambda f: _varint(f[0] << 3 | 2) + _varint(len(f[1].encode())) + f[1].encode()),
+    st.binary(max_size=4),
+)
+
+
+@given(st.lists(st.one_of(st.lists(FIELDS, max_size=7).map(lambda f: base64.b64encode(b"".join(f)).decode()), st.text("AQ=g\n é", max_size=8), st.none()), max_size=12))
+@settings(max_examples=300, deadline=None)
+def test_frames_decode_in_bulk_as_one_by_one(frames):
+    rows = pa.record_batch({"seq": range(len(frames)), "received_at": pa.nulls(len(frames)), "frame": pa.array(frames, pa.string())})
+    found = {r["seq"]: r for batch in decode_batches(iter([rows])) for r in batch.to_pylist()}
+    assert sorted(found) == list(range(len(frames)))
+    for seq, text in enumerate(frames):
+        fields, reason = decode_frame(text)
+        assert found[seq]["reason"] == reason and found[seq]["decoded"] == (reason is None)
+        for name, _, _ in QUOTE_FIELDS.values():
+            expected, value = (fields or {}).get(name), found[seq][name]
+            assert value == expected or (value != value and expected != expected), (name, value, expected)

@@ -1,9 +1,8 @@
 """Decoding of base64 protobuf quote frames.
 
 The quote message is small and flat, so a protobuf wire-format reader of a
-few dozen lines decodes it; ``decode_batches`` runs it over Arrow record
-batches inside ``mapInArrow``, so Spark spreads the frames over executors and
-only the per-frame loop is Python.
+few dozen lines decodes it. This is the careful decoder, which says what is wrong
+with a frame; :mod:`tickline.functions.frame_columns` decodes ordinary ones in bulk.
 
 Field numbers, wire types and names of the quote message:
 1 id string, 2 price float32, 3 time sint64 (epoch ms), 5 exchange string,
@@ -16,10 +15,8 @@ from __future__ import annotations
 import base64
 import binascii
 import struct
-from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 
 # field number -> (name, wire type, kind)
 QUOTE_FIELDS = {
@@ -40,8 +37,6 @@ DECODED_SCHEMA = (
     "change_percent DOUBLE, change DOUBLE, price_hint BIGINT"
 )
 
-_NAMES = [name for name, _, _ in QUOTE_FIELDS.values()]
-
 
 class MalformedFrame(ValueError):
     """The bytes are not a well-formed quote message."""
@@ -163,41 +158,3 @@ def decode_frame(text: str | None) -> tuple[dict | None, str | None]:
     if not fields:
         return None, "empty"
     return fields, None
-
-
-def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``mapInArrow`` body: ``(seq, received_at, frame)`` to :data:`DECODED_SCHEMA`."""
-    for batch in batches:
-        frames = batch.column("frame").to_pylist()
-        cols: dict[str, list] = {name: [] for name in _NAMES}
-        decoded: list[bool] = []
-        reasons: list[str | None] = []
-        for text in frames:
-            fields, reason = decode_frame(text)
-            decoded.append(fields is not None)
-            reasons.append(reason)
-            fields = fields or {}
-            for name in _NAMES:
-                cols[name].append(fields.get(name))
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("seq"),
-                batch.column("received_at"),
-                pa.array(decoded, pa.bool_()),
-                pa.array(reasons, pa.string()),
-                pa.array(cols["id"], pa.string()),
-                pa.array(cols["price"], pa.float64()),
-                pa.array(cols["time_ms"], pa.int64()),
-                pa.array(cols["exchange"], pa.string()),
-                pa.array(cols["quote_type"], pa.int32()),
-                pa.array(cols["market_hours"], pa.int32()),
-                pa.array(cols["change_percent"], pa.float64()),
-                pa.array(cols["change"], pa.float64()),
-                pa.array(cols["price_hint"], pa.int64()),
-            ],
-            names=[
-                "seq", "received_at", "decoded", "reason", "id", "price", "time_ms",
-                "exchange", "quote_type", "market_hours", "change_percent", "change",
-                "price_hint",
-            ],
-        )

@@ -129,11 +129,13 @@ def append_tick_batch(ticks: DataFrame, table: str, batch: str, replayed: bool =
     rows = ticks.select(*TICK_COLUMNS, F.lit(batch).alias("batch"), F.to_date("timestamp").alias("day"))
     if replayed:
         days = [r["day"] for r in rows.select("day").distinct().collect()]
-        for day in days:  # the first attempt may have ended before its days were listed
-            spark.sql(f"ALTER TABLE {_quote(table)} ADD IF NOT EXISTS PARTITION (day='{day}')")
-        spark.catalog.refreshTable(table)
+        if days:  # the first attempt may have ended before its days were listed
+            listed = " ".join(f"PARTITION (day='{day}')" for day in days)
+            spark.sql(f"ALTER TABLE {_quote(table)} ADD IF NOT EXISTS {listed}")
+            spark.catalog.refreshTable(table)
         stored = spark.table(table).where(F.col("day").isin(days) & (F.col("batch") == batch))
-        rows = rows.exceptAll(stored.select(rows.columns)).checkpoint()
+        if not stored.isEmpty():
+            rows = rows.exceptAll(stored.select(rows.columns)).checkpoint()
     (
         rows.repartitionByRange("day", "symbol", "timestamp")
         .sortWithinPartitions("day", "symbol", "timestamp", "seq")
@@ -252,13 +254,15 @@ def expire_bars(spark: SparkSession, table: str, as_of: str, target_root: str, k
 def scattered_days(spark: SparkSession, table: str, small_bytes: int) -> list[str]:
     """Closed days (all but the latest) with two or more files under ``small_bytes``.
 
-    File names and sizes come from the scan's metadata: no column is read, and
-    the files are counted by the tasks, not listed one by one in the driver.
+    Only the files' names and sizes are read, not their rows.
     """
-    names = spark.table(table).select("day", "_metadata.file_path", "_metadata.file_size")
-    files = names.groupBy("day", "file_path").agg(F.first("file_size").alias("bytes"))
-    days = files.groupBy("day").agg(F.count_if(F.col("bytes") < small_bytes).alias("small")).orderBy("day").collect()
-    return [r["day"].isoformat() for r in days[:-1] if r["small"] > 1]
+    folders = sorted({name.rsplit("/", 1)[0] for name in spark.table(table).inputFiles()})
+    if not folders:
+        return []
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
+    day = F.regexp_extract("path", r"/day=([0-9-]+)/", 1).alias("day")
+    days = files.groupBy(day).agg(F.count_if(F.col("length") < small_bytes).alias("small")).orderBy("day").collect()
+    return [r["day"] for r in days[:-1] if r["small"] > 1]
 
 
 def compact_days(spark: SparkSession, table: str, target_root: str, file_bytes: int = 1 << 30) -> list[str]:
