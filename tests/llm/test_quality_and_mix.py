@@ -1,7 +1,9 @@
+import math
 import re
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 
 from tests.llm.conftest import SCHEMA, prose
 from tickline.llm import mixing, quality
@@ -34,6 +36,37 @@ def test_figures_match_a_plain_count(documents, rows, labels):
         assert not (r.kept and r.base_failed)
 
 
+def plain_scores(rows: list[tuple], trusted: set[int]) -> list[float | None]:
+    """Counts every word and every pair of endings in dictionaries."""
+
+    def number(n: int, seed: int) -> int:
+        return xxhash.xxh64_intdigest(n.to_bytes(8, "little"), seed)
+
+    def bins(text: str | None) -> list[int]:
+        words = WORD.findall(text or "")
+        ends = [number_of(w[-3:]) for w in words]
+        pairs = [number(b, number(a, 42)) for a, b in zip(ends, ends[1:])] + [number(a, 42) for a in ends[-1:]]
+        return [h % quality.BINS for h in [*map(number_of, words), *pairs]]
+
+    def number_of(word: str) -> int:
+        return xxhash.xxh64_intdigest(word.encode(), 42)
+
+    found = [bins(r[1]) for r in rows]
+    raw = Counter(b for x in found for b in x)
+    good = Counter(b for r, x in zip(rows, found) if r[0] in trusted for b in x)
+    prior = max(good.total() / 2, 1)
+    share = {b: (n + 1) / (raw.total() + quality.BINS) for b, n in raw.items()}
+    ratio = {b: math.log((good[b] + prior * s) / (good.total() + prior) / s) for b, s in share.items()}
+    return [sum(ratio[b] for b in x) / len(x) if x else None for x in found]
+
+
+def test_scores_match_a_plain_count(documents, rows, labels):
+    found = quality.quality_rules(documents, labels).select("doc_id", "text", "quality.score").collect()
+    expected = {(r[0], r[1]): score for r, score in zip(rows, plain_scores(rows, {0, 13}))}
+    for r in found:
+        assert r.score == pytest.approx(expected[r.doc_id, r.text], abs=1e-9)
+
+
 def test_junk_scores_below_unseen_clean_text(spark):
     # Invented prose, and the same kind of prose with symbols at every word.
     clean = [(i, prose(i, 120)) for i in range(200)]

@@ -1,27 +1,24 @@
 """Quality rules: how much more a text reads like trusted documents than like the raw corpus.
 
-The endings of words, alone and in pairs of neighbours, are hashed into a fixed
-number of bins. (Endings tell language, style and junk apart as well as whole
-words do, and rare words share them, so a small trusted set is enough.) The
-bins' relative frequencies over a set of trusted documents and over the whole
-corpus are two multinomials; a text's score is the mean over its endings and
-pairs of the log ratio of the two. Texts below a fixed score, and texts that are too short or
-too repetitive, are rejected.
+Every word is hashed into a fixed number of bins, and so is the pair that its
+ending forms with the ending of the next word, which tells the language and the
+style even where the words are rare. The bins' relative frequencies over a set of
+trusted documents and over the whole corpus are two multinomials; a text's score
+is the mean over its words and pairs of the log ratio of the two. Texts below a
+fixed score, and texts that are too short or too repetitive, are rejected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickline.llm.common import bind, saved, words_of
 
-#: Characters of a word's ending.
+#: Characters of a word's ending in a pair. The words themselves are hashed whole.
 ENDING = 3
 
-#: Bins of the hashed endings and pairs. The model has one number for each.
+#: Bins of the hashed words and pairs. The model has one number for each.
 BINS = 1 << 16
 
 #: Most trusted documents that the target frequencies are taken from.
@@ -33,14 +30,14 @@ THRESHOLD = -0.32
 WINDOW = 8
 
 
-def _endings(words: Column) -> Column:
-    return F.transform(words, lambda w: F.xxhash64(F.substring(w, -ENDING, ENDING)))
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _with_next(ends: Column, use: Callable[[Column, Column], Column]) -> Column:
-    """``use`` of every ending and the hash of its pair with the next; the last one pairs with the end."""
-    following = F.slice(ends, 2, F.greatest(F.size(ends), F.lit(1)))
-    return F.zip_with(ends, following, lambda a, b: use(a, F.xxhash64(a, b)))
+def _pairs(words: Column) -> Column:
+    """Hash of every word's ending with that of the next word; the last one pairs with the end."""
+    ends = F.transform(words, lambda w: F.xxhash64(F.substring(w, -ENDING, ENDING)))
+    return bind(ends, lambda e: F.zip_with(e, F.slice(e, 2, F.greatest(F.size(e), F.lit(1))), lambda a, b: F.xxhash64(a, b)))
 
 
 def _bin(gram: Column) -> Column:
@@ -48,8 +45,8 @@ def _bin(gram: Column) -> Column:
 
 
 def _counts(texts: DataFrame) -> DataFrame:
-    ends = _endings(words_of(F.col("text")))
-    grams = texts.select(F.explode(bind(ends, lambda e: F.concat(e, _with_next(e, lambda _, pair: pair)))).alias("gram"))
+    grams = bind(words_of(F.col("text")), lambda words: F.concat(_hashes(words), _pairs(words)))
+    grams = texts.select(F.explode(grams).alias("gram"))
     return grams.groupBy(_bin(F.col("gram")).alias("bin")).agg(F.count("*").alias("n"))
 
 
@@ -86,9 +83,9 @@ def log_ratios(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     return sums.select(F.transform("bins", ratio).alias("ratios"))
 
 
-def _score(words: Column, ratios: Column) -> Column:
-    """Mean log ratio over a text's endings and pairs; null without words."""
-    ratio_sums = bind(_endings(words), lambda e: _with_next(e, lambda end, pair: ratios[_bin(end)] + ratios[_bin(pair)]))
+def _score(words: Column, hashes: Column, ratios: Column) -> Column:
+    """Mean log ratio over a text's words and pairs; null without words."""
+    ratio_sums = F.zip_with(hashes, _pairs(words), lambda word, pair: ratios[_bin(word)] + ratios[_bin(pair)])
     total = F.aggregate(ratio_sums, F.lit(0.0), lambda total, both: total + both)
     return F.when(F.size(words) > 0, total / (2 * F.size(words)))
 
@@ -148,14 +145,14 @@ def quality_rules(documents: DataFrame, labels: DataFrame, threshold: float = TH
     text = F.coalesce("text", F.lit(""))
 
     def figures(words: Column) -> Column:
-        return F.struct(
+        return bind(_hashes(words), lambda hashes: F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
             _line_repeats(text).cast("long").alias("n_dup_lines"),
-            bind(F.transform(words, lambda w: F.xxhash64(w)), _repeat_words).alias("n_repeat_words"),
-            _score(words, F.col("ratios")).alias("score"),
-        )
+            _repeat_words(hashes).alias("n_repeat_words"),
+            _score(words, hashes, F.col("ratios")).alias("score"),
+        ))
 
     def judged(x: Column) -> Column:
         failed = (x["n_words"] < 20) | (100 * x["n_repeat_words"] > 30 * x["n_words"])
