@@ -57,6 +57,7 @@ def plain_scores(rows: list[tuple], trusted: set[int]) -> list[float | None]:
     prior = max(good.total() / 2, 1)
     share = {b: (n + 1) / (raw.total() + quality.BINS) for b, n in raw.items()}
     ratio = {b: math.log((good[b] + prior * s) / (good.total() + prior) / s) for b, s in share.items()}
+    ratio = {b: r * raw[b] / (raw[b] + quality.RARE) for b, r in ratio.items()}
     return [sum(ratio[b] for b in x) / len(x) if x else None for x in found]
 
 

@@ -1,4 +1,6 @@
+import math
 import os
+import random
 import re
 from collections import Counter
 from hashlib import sha256
@@ -231,3 +233,69 @@ def test_rollups_follow_changes_and_ignore_repeats(spark, tmp_path):
         token_rollups.commit_batch(spark, store, batch, changes, {"words": token_rollups.word_counter})
     totals = {(r.source, r.lang): (r.n_docs, r.n_tokens) for r in token_rollups.token_totals(spark, store).collect()}
     assert totals == {("b", "en"): (1, 3), (None, None): (1, 0)}
+
+
+def test_a_batch_without_effect_is_not_applied_later(spark, tmp_path):
+    store, schema = str(tmp_path / "store"), "doc_id long, source string, lang string, text string, deleted boolean"
+    token_rollups.create_store(spark, store)
+    insert = {i: spark.createDataFrame([(i, "a", "en", "x y", False)], schema) for i in (1, 9)}
+    unknown = spark.createDataFrame([(9, "a", "en", None, True)], schema)
+    for batch, changes in [(1, insert[1]), (2, unknown), (3, insert[9]), (2, unknown)]:
+        token_rollups.commit_batch(spark, store, batch, changes, {"words": token_rollups.word_counter})
+    assert [(r.n_docs, r.n_tokens) for r in token_rollups.token_totals(spark, store).collect()] == [(2, 4)]
+
+
+def test_rollups_equal_a_recount_after_any_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_rollups, "SNAPSHOT_EVERY", 3)
+    draw, schema = random.Random(4), "doc_id long, source string, lang string, text string, deleted boolean"
+    store, current, sent = str(tmp_path / "store"), {}, []
+    token_rollups.create_store(spark, store)
+
+    def send(batch, changes):
+        token_rollups.commit_batch(spark, store, batch, spark.createDataFrame(changes, schema), {"words": token_rollups.word_counter})
+
+    for batch in range(8):
+        ids = draw.sample(range(12), 5)
+        changes = [(i, draw.choice(["a", "b", None]), "en", "w " * draw.randrange(5), draw.random() < 0.3) for i in ids]
+        if batch % 3 == 1:
+            # The same batch, cut short: everything is written but its commit.
+            write = type(spark.range(1).write).parquet
+            with monkeypatch.context() as cut:
+                cut.setattr(type(spark.range(1).write), "parquet", lambda w, path, **k: None if path.endswith("/commits") else write(w, path, **k))
+                send(batch, changes[:3])
+        send(batch, changes)
+        sent.append((batch, changes))
+        send(*draw.choice(sent))
+        for i, source, _, text, deleted in changes:
+            current.pop(i, None)
+            if not deleted:
+                current[i] = (source, len(text.split()))
+        expected = Counter(s for s, _ in current.values())
+        totals = {r.source: (r.n_docs, r.n_tokens) for r in token_rollups.token_totals(spark, store).collect()}
+        assert totals == {s: (n, sum(t for o, t in current.values() if o == s)) for s, n in expected.items()}
+    assert len(list((tmp_path / "store" / "snapshots").iterdir())) >= 2
+
+
+def plain_cosine(a: str, b: str, known: list[str]) -> float:
+    """TF-IDF cosine with one dictionary per text."""
+
+    def terms(text: str) -> Counter:
+        return Counter(re.findall(r"[^\W_]+(?:[.-][^\W_]+)*", text.lower()))
+
+    def vector(text: str) -> dict[str, float]:
+        return {t: (1 + math.log(n)) * (1 + math.log((1 + len(known)) / (1 + sum(t in terms(k) for k in known)))) for t, n in terms(text).items()}
+
+    x, y = vector(a), vector(b)
+    norm = math.sqrt(sum(v * v for v in x.values()) * sum(v * v for v in y.values()))
+    return sum(v * y.get(t, 0) for t, v in x.items()) / norm if norm else 0.0
+
+
+def test_licence_matches_equal_a_plain_cosine():
+    texts = {"A": ("free to use, free to copy", "use version 2.0 only"), "B": ("all rights are reserved",)}
+    known = [w for wordings in texts.values() for w in wordings] + ["to be or not to be"]
+    templates = licenses.Templates(texts, known)
+    for text in ["free to use", "reserved rights, all of them", "", "nothing in common", "to use version 2.0 only"]:
+        expected = [(plain_cosine(text, w, known), licence) for licence, wordings in texts.items() for w in wordings]
+        found = templates.matches(text, 0.1)
+        assert sorted(licence for _, licence in found) == sorted(licence for cosine, licence in expected if cosine >= 0.1)
+        assert sorted(c for c, _ in found) == pytest.approx(sorted(c for c, _ in expected if c >= 0.1))

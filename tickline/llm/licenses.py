@@ -1,28 +1,31 @@
 """Licences of files, from their notices and from the licence files above them.
 
 Notices (lines, and stretches of text across lines, that speak of licences or
-rights, anywhere in a file) and licence files as a whole are compared with short templates, and licence files also with
-the full texts of licences, by the cosine of their TF-IDF vectors. A full text
-outranks a notice, and a notice that names a licence outranks a mere reservation
-of rights, which stands in many licence texts too. A file without a notice of its
-own takes the licence of the nearest directory, upwards from its own, that holds
-a licence file.
+rights, anywhere in a file) and licence files as a whole are compared with short
+templates, and licence files also with the full texts of licences, by the cosine
+of their sparse TF-IDF vectors. Terms are weighed by how many of the known wordings
+and texts have them, so every file is judged by itself and only its path and
+licence are shuffled. A full text outranks a notice, and a notice that names a
+licence outranks a mere reservation of rights, which stands in many licence texts
+too. A file without a notice of its own takes the licence of the nearest directory,
+upwards from its own, that holds a licence file.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from functools import cache
+from collections import Counter, defaultdict
+from functools import cache, lru_cache
+from math import log, sqrt
 from pathlib import Path
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import StructType
 
 from tickline.llm.common import saved
-from tickline.session import bounded_broadcast
 
 #: Licences by SPDX identifier, with customary notices and opening lines of each.
 TEMPLATES = {
@@ -85,45 +88,76 @@ def passages(text: str) -> list[str]:
     return list(found)
 
 
-@F.pandas_udf(ArrayType(StringType()))
-def _passages(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda text: passages(text) if text else [])
+class Templates:
+    """Known wordings as TF-IDF vectors of length one, listed by term.
 
+    A term's weight falls with the number of known texts that have it, and grows
+    with the logarithm of its count, so that common words do not make all long
+    texts alike. Terms that no known text has weigh most.
+    """
 
-def _terms(texts: DataFrame) -> DataFrame:
-    """``id, term, tf`` of ``id, text``."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), F.lit(0))
-    return texts.select("id", F.explode(words).alias("term")).groupBy("id", "term").agg(F.count("*").alias("tf"))
+    def __init__(self, texts: dict[str, tuple[str, ...]], known: list[str]):
+        counts = Counter(term for text in known for term in set(_terms(text)))
+        self.unknown = log(1 + len(known)) + 1
+        self.weights = {term: log((1 + len(known)) / (1 + n)) + 1 for term, n in counts.items()}
+        self.licences: list[str] = []
+        self.entries: dict[str, list[tuple[int, float]]] = defaultdict(list)
+        for licence, wordings in texts.items():
+            for wording in wordings:
+                vector, length = self.vector(wording)
+                for term, weight in vector.items():
+                    self.entries[term].append((len(self.licences), weight / length))
+                self.licences.append(licence)
+
+    def vector(self, text: str) -> tuple[dict[str, float], float]:
+        vector = {t: (1 + log(n)) * self.weights.get(t, self.unknown) for t, n in Counter(_terms(text)).items()}
+        return vector, sqrt(sum(w * w for w in vector.values()))
+
+    def matches(self, text: str, similar: float) -> list[tuple[float, str]]:
+        """Cosine and licence of every wording that is ``similar`` enough."""
+        vector, length = self.vector(text)
+        dots: dict[int, float] = defaultdict(float)
+        for term, weight in vector.items():
+            for place, other in self.entries.get(term, ()):
+                dots[place] += weight * other
+        return [(dot / length, self.licences[place]) for place, dot in dots.items() if dot >= similar * length]
+
+
+def _terms(text: str) -> list[str]:
+    return _WORD.findall(text.lower())
 
 
-def match_templates(
-    notices: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLATES, similar: float = SIMILAR
-) -> DataFrame:
-    """``id, rank, licence, similarity`` of the best template for each ``id, text``, where one is similar enough.
+@cache
+def _known() -> tuple[Templates, Templates]:
+    """The short templates and the full texts, weighed together."""
+    full = licence_texts()
+    known = [text for texts in (*TEMPLATES.values(), *full.values()) for text in texts]
+    return Templates(TEMPLATES, known), Templates(full, known)
 
-    A term's weight falls with the number of notices that have it, templates
-    included, and grows with the logarithm of its count, so that common words do
-    not make all long texts alike. ``rank`` is 0 for a mere reservation of rights, else 1.
-    """
-    listed = [(f"{licence} {i}", text) for licence, texts in templates.items() for i, text in enumerate(texts)]
-    forms = notices.sparkSession.createDataFrame(listed, "id string, text string")
-    own, known = _terms(notices).withColumn("id", F.col("id").cast("string")), _terms(forms)
-    every = saved(own.withColumn("form", F.lit(False)).union(known.withColumn("form", F.lit(True))), "notice-terms")
-    n = notices.count() + len(listed)
-    frequency = every.groupBy("term").agg((F.log((1 + n) / (1 + F.count("*"))) + 1).alias("idf"))
-    weighed = every.join(frequency, "term").select("id", "form", "term", ((1 + F.log("tf")) * F.col("idf")).alias("weight"))
-    length = F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length")
-    lengths = weighed.groupBy("id", "form").agg(length)
-    forms = weighed.filter("form").select(F.col("id").alias("licence"), "term", F.col("weight").alias("by"))
-    dots = weighed.filter("not form").join(F.broadcast(forms), "term")
-    dots = dots.groupBy("id", "licence").agg(F.sum(F.col("weight") * F.col("by")).alias("dot"))
-    dots = dots.join(lengths.filter("not form").select("id", "length"), "id")
-    dots = dots.join(F.broadcast(lengths.filter("form").select(F.col("id").alias("licence"), F.col("length").alias("by"))), "licence")
-    scored = dots.select("id", "licence", (F.col("dot") / (F.col("length") * F.col("by"))).alias("similarity"))
-    scored = scored.withColumn("licence", F.substring_index("licence", " ", 1))
-    scored = scored.withColumn("rank", (F.col("licence") != "Proprietary").cast("int"))
-    best = F.max(F.struct("rank", "similarity", "licence")).alias("best")
-    return scored.filter(F.col("similarity") >= similar).groupBy("id").agg(best).select("id", "best.rank", "best.licence", "best.similarity")
+
+@lru_cache(maxsize=100_000)
+def notice_match(notice: str) -> tuple[int, float, str] | None:
+    """Rank, cosine and licence of the best template: rank 0 for a mere reservation of rights, else 1."""
+    found = _known()[0].matches(notice, SIMILAR)
+    return max(((int(licence != "Proprietary"), cosine, licence) for cosine, licence in found), default=None)
+
+
+def own_licence(text: str, whole: bool) -> tuple[int, float, str] | None:
+    """The best match of all notices of a file, or, with rank 2, of a ``whole`` licence file with a full text."""
+    found = [notice_match(line) for line in text.split("\n") if _NOTICE.search(line)]
+    found += map(notice_match, passages(text))
+    if whole and text:
+        found += [notice_match.__wrapped__(text), *((2, *match) for match in _known()[1].matches(text, SAME_TEXT))]
+    return max(filter(None, found), default=None)
+
+
+_MATCH = StructType().add("rank", "integer").add("similarity", "double").add("licence", "string")
+
+
+@F.pandas_udf(_MATCH)
+def _own_licence(texts: pd.Series, whole: pd.Series) -> pd.DataFrame:
+    found = [own_licence(text, entire) or (None, None, None) for text, entire in zip(texts, whole)]
+    return pd.DataFrame(found, columns=_MATCH.names, dtype=object)
 
 
 def scan_licences(files: DataFrame) -> DataFrame:
@@ -138,20 +172,11 @@ def scan_licences(files: DataFrame) -> DataFrame:
     a null path inherits nothing; repeated rows get equal results; an empty
     table gives an empty result; other columns are ignored.
     """
-    rows = files.select("path", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("path").rlike(LICENCE_FILE), F.lit(False)).alias("whole"))
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(NOTICE))
-    around = _passages(F.when(F.col("text").rlike(NOTICE), F.col("text")))
-    units = F.array_distinct(F.concat(lines, around, F.when(F.col("whole"), F.array("text")).otherwise(F.array().cast("array<string>"))))
-    ids = F.transform(units, lambda u: F.struct(F.sha2(u, 256).alias("id"), u.alias("text"), (F.col("whole") & (u == F.col("text"))).alias("entire")))
-    rows = saved(rows.select("path", "whole", ids.alias("units"), F.monotonically_increasing_id().alias("row")), "notices")
-    # The same notice stands in very many files: each wording is compared once.
-    wordings = saved(rows.select(F.inline("units")).groupBy("id").agg(F.first("text").alias("text"), F.max("entire").alias("entire")), "wordings")
-    texts = match_templates(wordings.filter("entire"), licence_texts(), SAME_TEXT).withColumn("rank", F.lit(2))
-    matches = saved(match_templates(wordings).unionByName(texts), "matches")
-    units = rows.select("row", F.explode("units.id").alias("id")).join(bounded_broadcast(matches), "id")
-    own = units.groupBy("row").agg(F.max(F.struct("rank", "similarity", "licence")).alias("own"))
-    rows = rows.select("row", "path", "whole", F.regexp_replace("path", r"/?[^/]*$", "").alias("directory"))
-    rows = saved(rows.join(own, "row", "left"), "own-licences")
+    text, whole = F.coalesce("text", F.lit("")), F.coalesce(F.col("path").rlike(LICENCE_FILE), F.lit(False))
+    asked = F.when(whole | text.rlike(NOTICE), text).otherwise("")
+    rows = files.select("path", whole.alias("whole"), _own_licence(asked, whole).alias("own"))
+    rows = rows.withColumn("own", F.when(F.col("own.licence").isNotNull(), F.col("own")))
+    rows = saved(rows.withColumn("directory", F.regexp_replace("path", r"/?[^/]*$", "")), "own-licences")
 
     held = rows.filter("whole and own is not null").groupBy("directory").agg(F.max("own").alias("held"))
     parts = F.split("directory", "/")

@@ -21,11 +21,14 @@ ENDING = 3
 #: Bins of the hashed words and pairs. The model has one number for each.
 BINS = 1 << 16
 
+#: A bin that the corpus fills this often counts half as much as a frequent one: a rare word tells little of a text.
+RARE = 10
+
 #: Most trusted documents that the target frequencies are taken from.
 TRUSTED_LIMIT = 50_000
 
 #: Lowest mean log ratio of a kept text.
-THRESHOLD = -0.32
+THRESHOLD = -0.25
 
 WINDOW = 8
 
@@ -61,8 +64,8 @@ def log_ratios(documents: DataFrame, trusted: DataFrame) -> DataFrame:
 
     The raw frequencies are smoothed by one per bin. The trusted ones are mixed
     with the raw ones, one part to two, so that a bin without trusted texts
-    counts the same for a small corpus and a large one. Without trusted
-    documents every ratio is zero.
+    counts the same for a small corpus and a large one. Bins that are rare in
+    the corpus count less. Without trusted documents every ratio is zero.
     """
     texts = documents.select("doc_id", "text")
     raw = _counts(texts).withColumnRenamed("n", "raw")
@@ -78,7 +81,8 @@ def log_ratios(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     def ratio(b: Column) -> Column:
         raw_share = (b["raw"] + 1) / (F.col("all_raw") + BINS)
         prior = F.greatest(F.col("all_good") / 2, F.lit(1.0))
-        return F.log((b["good"] + prior * raw_share) / (F.col("all_good") + prior) / raw_share)
+        known = b["raw"] / (b["raw"] + RARE)
+        return known * F.log((b["good"] + prior * raw_share) / (F.col("all_good") + prior) / raw_share)
 
     return sums.select(F.transform("bins", ratio).alias("ratios"))
 
