@@ -87,6 +87,13 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
 
 
+def test_columns_may_have_any_name(spark):
+    copied, other = "the same words again and again in every row", "a text of its own about quite different things"
+    rows = [(1, copied, "a", "b"), (5, copied, "a", "b"), (5, other, "a", "b")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, shared_id string, own_fingerprint string")
+    assert Counter(map(tuple, near_dedup.drop_near_duplicates(table).collect())) == Counter([rows[0], rows[2]])
+
+
 def test_texts_that_share_an_id_are_judged_by_themselves(spark):
     copied, other = "the same words again and again in every row", "a text of its own about quite different things"
     rows = [(1, copied), (5, copied), (5, other), (7, copied), (None, other)]

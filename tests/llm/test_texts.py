@@ -29,6 +29,14 @@ def test_every_token_has_its_own_slot(vocabulary):
     assert all(vocabulary.encode_piece(token) == [rank] for rank, token in vocabulary.tokens.items())
 
 
+@pytest.mark.parametrize("sizes", [range(1, 60), range(256, 1025, 41), [30_030]])
+def test_vocabularies_of_any_size_get_a_perfect_hash(sizes):
+    for n in sizes:
+        keys = [f"token {i}".encode() for i in range(n)]
+        found = byte_bpe.PerfectHash(keys)
+        assert [found.index(key) for key in keys] == list(range(n))
+
+
 def test_encoding_matches_the_public_tokenizer(documents, rows, ranks, vocabulary):
     public = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
     expected = Counter((r[0], np.array(public.encode_ordinary(r[1] or ""), "<u4").tobytes(), (r[1] or "").encode()) for r in rows)

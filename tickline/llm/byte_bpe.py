@@ -27,6 +27,10 @@ _pieces = regex.compile(SPLIT).findall
 REMEMBERED = 1_000_000
 
 
+#: Odd 64-bit factor that spreads the shifts of a key over all slots, whatever their number.
+_MIX = 0x9E3779B97F4A7C15
+
+
 class PerfectHash:
     """Minimal perfect hash: every key has a slot of its own in a table with no free slots.
 
@@ -55,7 +59,8 @@ class PerfectHash:
             start, step = self._start(hashes[members]), self._step(hashes[members])
             shift, tries = 0, np.arange(16, dtype=np.uint64)[:, None]
             while True:
-                places = ((start + (tries + np.uint64(shift)) * step) % np.uint64(n)).astype(np.int64)
+                mixed = (start + (tries + np.uint64(shift)) * step) * np.uint64(_MIX)
+                places = (mixed >> np.uint64(32)).astype(np.int64) % n
                 fits = free[places].all(axis=1)
                 ordered = np.sort(places, axis=1)
                 fits &= (ordered[:, 1:] != ordered[:, :-1]).all(axis=1)
@@ -84,7 +89,10 @@ class PerfectHash:
         """Index of the only key that ``key`` can be equal to."""
         value = xxhash.xxh64_intdigest(key)
         shift = self.shifts[value % self.groups]
-        return self.slots[-1 - shift if shift < 0 else (self._start(value) + shift * self._step(value)) % self.n]
+        if shift < 0:
+            return self.slots[-1 - shift]
+        mixed = (self._start(value) + shift * self._step(value)) * _MIX & 0xFFFFFFFFFFFFFFFF
+        return self.slots[(mixed >> 32) % self.n]
 
 
 class _Remembered(dict):

@@ -128,7 +128,8 @@ def training_documents(documents: DataFrame, **mix) -> DataFrame:
     A document that the mix takes in part is used whole if at least half of it
     is taken. Rows that repeat a ``doc_id`` all follow the first of them.
     """
-    mixed = mix_sources(documents, **mix).filter("taken > 0").dropDuplicates(["doc_id"])
+    first = F.min(F.struct("positions", "taken", "size")).alias("first")
+    mixed = mix_sources(documents, **mix).filter("taken > 0").groupBy("doc_id").agg(first).select("doc_id", "first.*")
     whole = F.slice("positions", 1, F.round(F.col("taken") / F.col("size")).cast("int"))
     uses = saved(mixed.select(F.col("doc_id").alias("id"), F.explode(whole).alias("position")), "positions")
     rows = documents.select(F.struct("*").alias("row"))

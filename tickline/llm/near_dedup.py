@@ -198,7 +198,8 @@ def drop_near_duplicates(documents: DataFrame, words_per_shingle: int = 3, max_b
     if shared.isEmpty():
         return kept
     ids = bounded_broadcast(shared.select(F.col("shared_id").alias("doc_id")).distinct(), BROADCAST_ROWS)
-    again = documents.join(ids, "doc_id", "left_semi")
-    again = again.withColumn("own_fingerprint", _digits(fingerprint_of(F.col("text"), words_per_shingle)))
-    same = (F.col("doc_id") == F.col("shared_id")) & (F.col("own_fingerprint") == F.col("shared_fingerprint"))
-    return kept.unionByName(again.join(shared, same, "left_semi").select(documents.columns))
+    again = documents.join(ids, "doc_id", "left_semi").select(F.struct(documents.columns).alias("row"))
+    own = _digits(fingerprint_of(F.col("row.text"), words_per_shingle))
+    again = again.withColumn("own_fingerprint", own)
+    same = (F.col("row.doc_id") == F.col("shared_id")) & (F.col("own_fingerprint") == F.col("shared_fingerprint"))
+    return kept.unionByName(again.join(shared, same, "left_semi").select("row.*"))
