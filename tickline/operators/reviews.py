@@ -16,7 +16,8 @@ from tickline.session import bounded_broadcast
 
 
 def _priced(value: str) -> Column:
-    return (F.col(value) > 0) & ~F.isnan(value)
+    # Spark orders NaN above infinity.
+    return (F.col(value) > 0) & (F.col(value) < float("inf"))
 
 
 def _sent(ticks: DataFrame) -> DataFrame:
@@ -118,17 +119,24 @@ def provider_agreement(primary: DataFrame, secondary: DataFrame) -> DataFrame:
     )
 
 
+def close_moves(bars: DataFrame, max_gap_days: int = 4) -> DataFrame:
+    """``symbol, date, close, prev_close, prev_date`` where the previous bar is at most ``max_gap_days`` older.
+
+    Of a symbol's bars for one day, the one loaded last counts.
+    """
+    latest = bars.groupBy("symbol", "date").agg(F.max_by("close", "seq").alias("close")).where(_priced("close"))
+    before = Window.partitionBy("symbol").orderBy("date")
+    moves = latest.withColumns({"prev_close": F.lag("close").over(before), "prev_date": F.lag("date").over(before)})
+    return moves.where(F.date_diff("date", "prev_date") <= max_gap_days)
+
+
 def daily_movers(bars: DataFrame, directory: DataFrame, top: int = 10, max_gap_days: int = 4) -> DataFrame:
     """The ``top`` risers and fallers of every day in each asset class.
 
     A bar counts as loaded last and is compared with the symbol's previous bar,
     if that is at most ``max_gap_days`` older.
     """
-    latest = bars.groupBy("symbol", "date").agg(F.max_by("close", "seq").alias("close")).where(_priced("close"))
-    before = Window.partitionBy("symbol").orderBy("date")
-    moves = latest.withColumns({"prev_close": F.lag("close").over(before), "prev_date": F.lag("date").over(before)})
-    moves = moves.where(F.date_diff("date", "prev_date") <= max_gap_days)
-    moves = moves.withColumn("change_pct", (F.col("close") - F.col("prev_close")) / F.col("prev_close") * 100)
+    moves = close_moves(bars, max_gap_days).withColumn("change_pct", (F.col("close") - F.col("prev_close")) / F.col("prev_close") * 100)
     classes = bounded_broadcast(directory.select("symbol", "asset_class").distinct())
     moves = moves.where("change_pct != 0").join(classes, "symbol")
     moves = moves.withColumn("direction", F.when(F.col("change_pct") > 0, "up").otherwise("down"))

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tickline import session
 from tickline.operators import (
-    alerts, bars, baselines, envelopes, loads, matching, patterns, profile, quotes, reviews, rollups, signals, summaries, ticks,
+    alerts, bars, baselines, correlations, envelopes, loads, matching, notifications, patterns, profile, quotes, reviews,
+    rollups, signals, summaries, ticks,
 )
 from tickline.plans import reports, tables
 from tickline.plans.loads import run_backfill, run_bar_load, run_validated_load
@@ -503,6 +504,12 @@ def failed_rebounds(spark, root):
     return patterns.failed_rebounds(_ticks(spark, root))
 
 
+def alert_notifications(spark, root):
+    """Drop alerts thinned to one an hour per symbol, so that subscribers are not flooded."""
+    _prep(spark)
+    return notifications.alert_notifications(_ticks(spark, root))
+
+
 def alert_audit(spark, root):
     """Drop alerts missed or doubtful because the provider's change disagrees with stored prices."""
     _prep(spark)
@@ -527,6 +534,12 @@ def daily_movers(spark, root):
     return reviews.daily_movers(_bars(spark, root), read_table(spark, root, "symbol_directory"))
 
 
+def return_correlations(spark, root):
+    """How alike any two symbols move from day to day, to find related symbols and hedges."""
+    _prep(spark)
+    return correlations.return_correlations(_bars(spark, root))
+
+
 # ------------------------------------------------------- table upkeep
 
 
