@@ -7,6 +7,7 @@ products there give the sums of all its pairs at once.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 from math import ceil
 
@@ -87,7 +88,8 @@ def return_correlations(
     common dates are all equal. A task holds the returns of two blocks of symbols.
     """
     change = ((F.col("close") - F.col("prev_close")) / F.col("prev_close")).alias("return")
-    returns = close_moves(bars, max_gap_days).select("symbol", F.unix_date("date").alias("day"), change)
+    moves = close_moves(bars, max_gap_days, highest=sys.float_info.max)
+    returns = moves.select("symbol", F.unix_date("date").alias("day"), change)
     listed = F.sort_array(F.collect_list(F.struct("day", "return"))).alias("r")
     series = returns.groupBy("symbol").agg(listed).where(F.size("r") >= least_days)
     blocks = ceil(bars.select("symbol").distinct().count() / block_symbols) or 1

@@ -16,8 +16,7 @@ from tickline.session import bounded_broadcast
 
 
 def _priced(value: str) -> Column:
-    # Spark orders NaN above infinity.
-    return (F.col(value) > 0) & (F.col(value) < float("inf"))
+    return (F.col(value) > 0) & ~F.isnan(value)
 
 
 def _sent(ticks: DataFrame) -> DataFrame:
@@ -119,12 +118,15 @@ def provider_agreement(primary: DataFrame, secondary: DataFrame) -> DataFrame:
     )
 
 
-def close_moves(bars: DataFrame, max_gap_days: int = 4) -> DataFrame:
+def close_moves(bars: DataFrame, max_gap_days: int = 4, highest: float | None = None) -> DataFrame:
     """``symbol, date, close, prev_close, prev_date`` where the previous bar is at most ``max_gap_days`` older.
 
-    Of a symbol's bars for one day, the one loaded last counts.
+    Of a symbol's bars for one day, the one loaded last counts. Closes above
+    ``highest`` are left out like those that are no price.
     """
     latest = bars.groupBy("symbol", "date").agg(F.max_by("close", "seq").alias("close")).where(_priced("close"))
+    if highest is not None:
+        latest = latest.where(F.col("close") <= highest)
     before = Window.partitionBy("symbol").orderBy("date")
     moves = latest.withColumns({"prev_close": F.lag("close").over(before), "prev_date": F.lag("date").over(before)})
     return moves.where(F.date_diff("date", "prev_date") <= max_gap_days)
