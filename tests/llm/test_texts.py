@@ -98,6 +98,15 @@ def test_context_finds_as_many_numbers_as_the_rules_know(spark):
     assert found == {doc_id: int(100 <= doc_id < 200) for doc_id, _ in rows}
 
 
+def test_context_finds_long_values_and_compares_them_whole(spark):
+    # Invented addresses; the fixed rules need a dot after the @.
+    rows = [(i, f"please write to ann{i}@example.org before noon") for i in range(20)]
+    long = "a" * 150 + "-{}@intranet"
+    rows += [(100, f"please write to {long.format(1)} before noon"), (101, f"see {long.format(1)}"), (102, f"see {long.format(2)}")]
+    found = {r.doc_id: r.n_added for r in pii.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[i] for i in (100, 101, 102)] == [1, 1, 0]
+
+
 NATIONAL = [
     "415 555 2671", "(415) 555-2671", "(415)555-2671", "1 415 555 2671", "415.555.2671", "020 7946 0958", "01 99 00 12 34", "0044 20 7946 0958",
     "555-0199", "4111 1111 1111 1112",
@@ -166,6 +175,19 @@ def test_short_blocks_beside_the_text_are_kept(page):
     assert html_text.main_text(html).split("\n") == ["Title", *(f"Sentence {i}, with some words, and a full stop." for i in range(5)), "The end."]
 
 
+def test_scores_find_boxes_in_the_article_that_no_name_gives_away(monkeypatch):
+    def long(i: int) -> str:
+        return f"Paragraph {i} tells, at some length, what happened on that day; it names people, places, and the hour. " * 3
+
+    boxes = '<div class="zq7">Shoes for less</div>', '<ul id="k2"><li>Sport<li>Money<li>Travel</ul>'
+    own = '<div class="lead">{}</div><h2 class="x1">Later</h2><p class="end">Short end.</p>'.format(long(9))
+    page = f"<body><article><h1>Title</h1><p>{long(1)}</p>{boxes[0]}<p>{long(2)}</p>{boxes[1]}<p>{long(3)}</p>{own}</article></body>"
+    expected = ["Title", *(long(i).strip() for i in (1, 2, 3, 9)), "Later", "Short end."]
+    assert html_text.main_text(page).split("\n") == expected
+    monkeypatch.setattr(html_text, "_scores", lambda blocks, *_: {block.path: 1.0 for block in blocks})
+    assert "Shoes for less" in html_text.main_text(page) and "Money" in html_text.main_text(page)
+
+
 def test_pages_table(spark):
     pages = spark.createDataFrame([(1, "u", None, "t"), (2, None, "<p>a</p>" * 3000, "t")], "page_id long, url string, html string, text string")
     assert {r.page_id: r.n_chars for r in html_text.extract_text(pages).collect()} == {1: 0, 2: 5999}

@@ -4,7 +4,8 @@ Text blocks are grouped by their tag path, the block elements from the root
 down with their classes and ids. Content paths hold much text and punctuation per block; menus and notices
 do not. Both ratios are summed per path, smoothed over neighbouring blocks and
 fused into one score, and paths that reach a share of the best one are content,
-together with whatever else lies in the best path's article. On a page without an
+together with what else lies in the best path's article, less boxes of its own name
+("div promo7") all of whose paths score far below the best. On a page without an
 article element, this is the highest element in which content paths hold most of
 the text, less menus and copyright lines.
 
@@ -27,6 +28,8 @@ from pyspark.sql.types import StringType
 
 #: Share of the best path's score that content outside its article must reach.
 SHARE = 0.5
+#: Share that some path of a named box inside the article must reach, and how much a neighbouring block counts there.
+BOX_SHARE, NEAR = 0.2, 0.1
 
 _PART = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -41,6 +44,8 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong"
     " sub sup time tt u var wbr".split()
 )
+#: Elements that set a part of the page apart. Paragraphs, headings and quotes never do.
+_BOXES = frozenset("div ul ol dl table".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 #: Elements that do not hold the main text, unless the page's markup is broken or a form spans it.
@@ -177,8 +182,8 @@ def text_blocks(html: str) -> list[Block]:
     return [Block(*block, bool(sure)) for block, sure in left if not any(sure)]
 
 
-def _scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
-    """Fused text and punctuation ratio of every tag path."""
+def _scores(blocks: list[Block], near_weight: float = 1.0) -> dict[tuple[str, ...], float]:
+    """Fused text and punctuation ratio of every tag path, each block smoothed with its neighbours at ``near_weight``."""
     sums = defaultdict(lambda: [0, 0, 0])
     for path, text, *_ in blocks:
         of_path = sums[path]
@@ -188,12 +193,31 @@ def _scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     ratios = [(sums[path][1] / sums[path][0], sums[path][2] / sums[path][0]) for path, *_ in blocks]
     scores = defaultdict(float)
     for i, (path, *_) in enumerate(blocks):
-        near = ratios[max(0, i - 1) : i + 2]
-        length, marks = (sum(x) / len(near) for x in zip(*near))
+        near = [(1.0 if j == i else near_weight, *ratios[j]) for j in range(max(0, i - 1), min(i + 2, len(blocks)))]
+        total = sum(weight for weight, *_ in near)
+        length, marks = (sum(x[0] * x[k] for x in near) / total for k in (1, 2))
         scores[path] += length * (1 + marks) / sums[path][0]
     return scores
 
 
+def _box(path: tuple[str, ...], depth: int) -> tuple[str, ...] | None:
+    """The outermost box with a name of its own below ``depth``."""
+    ends = (i + 1 for i in range(depth, len(path)) if " " in path[i] and path[i].split()[0] in _BOXES)
+    return next((path[:end] for end in ends), None)
+
+
+def _poor_boxes(blocks: list[Block], article: tuple[str, ...]) -> set[tuple[str, ...]]:
+    """Boxes in the article, such as adverts and menus, in which no path comes near the article's best."""
+    inside = [block for block in blocks if block.path[: len(article)] == article]
+    scores = _scores(inside, NEAR)
+    boxes = defaultdict(float)
+    for path, score in scores.items():
+        box = _box(path, len(article))
+        if box:
+            boxes[box] = max(boxes[box], score)
+    return {box for box, score in boxes.items() if score < BOX_SHARE * max(scores.values())}
+
+
 def _is_title(block: Block) -> bool:
     return bool(block.path) and block.path[-1].split()[0] == "h1"
 
@@ -224,8 +248,11 @@ def main_text(html: str | None) -> str:
     article = next((i + 1 for i, name in enumerate(best) if name.split()[0] in ("article", "main")), None)
     inner = article or max(1, len(best) - 1)
     outer = article or _depth_of_content(blocks, best, content)
+    poor = _poor_boxes(blocks, best[:article]) if article else set()
 
     def belongs(block: Block) -> bool:
+        if poor and not _is_title(block) and _box(block.path, article) in poor and block.path[:article] == best[:article]:
+            return False
         if block.path in content:
             return True
         if block.path[:outer] != best[:outer] or block.doubtful and not _is_title(block):

@@ -12,6 +12,7 @@ missed.
 from __future__ import annotations
 
 import re
+from hashlib import sha256
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -124,16 +125,21 @@ def _number(text: str, start: int) -> tuple[int, int] | None:
     return found
 
 
+def _compared(value: str) -> str:
+    """What values are compared by: long ones by a digest, so that a huge token is not carried along."""
+    return value if len(value) <= 64 else sha256(value.encode("utf-8", "surrogatepass")).hexdigest()
+
+
 def _values(text: str, spans: list[tuple[int, int, int]]) -> list[tuple]:
     """Seeds, values of a fitting form and other tokens with digits or @, each with its context."""
-    found = [(k, a, b, True, text[a:b], *_context(text, a, b)) for k, a, b in spans]
+    found = [(k, a, b, True, _compared(text[a:b]), *_context(text, a, b)) for k, a, b in spans]
     taken = sorted((a, b) for _, a, b in spans)
     at = done = 0
     for m in _TOKEN.finditer(text):
         if m.start() < done:
             continue
         value = m.group().strip(".,;:!?\"'()[]<>")
-        kind = next((k for k, (_, form) in enumerate(_FORMS) if form.fullmatch(value)), _OTHER) if len(value) < 100 else _OTHER
+        kind = next((k for k, (_, form) in enumerate(_FORMS) if form.fullmatch(value)), _OTHER)
         start = text.index(value, m.start())
         stop = start + len(value)
         while at < len(taken) and taken[at][1] <= start:
@@ -145,7 +151,7 @@ def _values(text: str, spans: list[tuple[int, int, int]]) -> list[tuple]:
             if number and stop <= number[1] <= free:
                 start, (kind, stop) = opening, number
         if stop <= free:
-            found.append((kind, start, stop, False, text[start:stop][:100], *_context(text, start, stop)))
+            found.append((kind, start, stop, False, _compared(text[start:stop]), *_context(text, start, stop)))
             done = stop
     return found
 
