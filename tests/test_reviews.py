@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+import pytest
+
 from tickline.operators import loads, reviews
 from tickline.plans import tables
 from tickline.plans.loads import run_backfill, run_validated_load
 from tickline.schemas import BAR_PAYLOADS, PROVIDER_ANSWERS, TICKS
+from tickline.session import lookup_join
 
 T0 = dt.datetime(2026, 2, 2, 14, 30)
 
@@ -29,6 +32,15 @@ def test_an_alert_is_followed_for_exactly_one_hour(spark):
     assert (found[6]["followers"], found[6]["later_price"], found[6]["lowest_price"]) == (0, None, None)
 
 
+@pytest.mark.parametrize("max_rows", [0, 100])
+def test_a_lookup_table_of_any_size_gives_the_same_join(spark, max_rows):
+    rows = spark.range(1000).selectExpr("id", "if(id % 3 = 0, 'BUSY', concat('S', id % 7)) AS symbol")
+    lookup = spark.createDataFrame([("BUSY", 1), ("S1", 2), ("S2", 3), ("X", 4)], "symbol string, value int")
+    found = lookup_join(rows, lookup, ["symbol"], max_rows=max_rows)
+    assert found.columns == ["symbol", "id", "value"]
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, rows.join(lookup, "symbol").collect()))
+
+
 def _payload(fetch_id, run_id, records):
     return fetch_id, run_id, 0, "A", T0, "A", records, len(records), None, None
 

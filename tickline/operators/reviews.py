@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickline.operators.alerts import DROP_THRESHOLD, _drops
-from tickline.session import bounded_broadcast
+from tickline.session import bounded_broadcast, lookup_join
 
 
 def _priced(value: str) -> Column:
@@ -85,7 +85,7 @@ def alert_audit(ticks: DataFrame, threshold: float = DROP_THRESHOLD, max_gap_day
     bases = closes.select(
         "symbol", "day", F.lag("last.price").over(before).alias("base_price"), F.lag("day").over(before).alias("base_day")
     ).where(F.date_diff("day", "base_day") <= max_gap_days)
-    judged = sent.join(bounded_broadcast(bases.drop("base_day")), ["symbol", "day"])
+    judged = lookup_join(sent, bases.drop("base_day"), ["symbol", "day"])
     judged = judged.withColumn("own_change", (F.col("price") - F.col("base_price")) / F.col("base_price") * 100)
     own, given = F.col("own_change") <= threshold, _drops(F.col("change_percent"), threshold)
     finding = F.when(own & ~given, "missed").when(given & ~own, "doubtful")

@@ -52,6 +52,22 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], parts: int = 32, max_rows: int = 200_000) -> DataFrame:
+    """Inner join of many ``rows`` with a ``lookup`` table that grows with time.
+
+    The lookup table is stored once, so that counting it does not work it out twice.
+    Up to ``max_rows`` it is broadcast. Beyond, ``rows`` are dealt into ``parts`` per
+    key and the lookup rows copied into each, so a busy key does not meet in one task.
+    """
+    checkpoint_root(rows.sparkSession)
+    lookup = lookup.checkpoint()
+    if lookup.count() <= max_rows:
+        return rows.join(F.broadcast(lookup), keys)
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), F.lit(parts)).cast("int"))
+    copied = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return dealt.join(copied, [*keys, "_part"]).drop("_part")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread an input with fewer partitions than the cluster has cores.
 
