@@ -7,10 +7,10 @@ import uuid
 
 import pytest
 
-from tickline.operators import loads, reviews
+from tickline.operators import breakouts, loads, reviews
 from tickline.plans import tables
 from tickline.plans.loads import run_backfill, run_validated_load
-from tickline.schemas import BAR_PAYLOADS, PROVIDER_ANSWERS, TICKS
+from tickline.schemas import BAR_PAYLOADS, DAILY_BARS, PROVIDER_ANSWERS, TICKS
 from tickline.session import lookup_join
 
 T0 = dt.datetime(2026, 2, 2, 14, 30)
@@ -41,6 +41,23 @@ def test_a_lookup_table_of_any_size_gives_the_same_join(spark, max_rows):
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, rows.join(lookup, "symbol").collect()))
 
 
+def test_breakouts_leave_the_range_of_the_year_before(spark):
+    def bar(seq, date, high, low, symbol="A"):
+        return seq, dt.date.fromisoformat(date), symbol, low, high, low, low, 1
+
+    def tick(seq, minute, price, symbol="A"):
+        return seq, T0 + dt.timedelta(minutes=minute), symbol, price, 1, 0.0
+
+    old = [bar(1, "2025-02-01", 90.0, 1.0), bar(2, "2025-02-02", 20.0, 11.0)]  # the first is 366 days old
+    new = [bar(3, "2026-02-01", 50.0, 10.0), bar(4, "2026-02-01", 15.0, 12.0)]  # loaded again, lower
+    odd = [bar(5, "2026-02-02", 99.0, 0.5), bar(6, "2026-01-05", float("inf"), 12.0), bar(7, "2026-01-06", float("nan"), 12.0)]
+    rows = [tick(1, 0, 20.0), tick(2, 1, 20.5), tick(3, 1, 21.0), tick(4, 2, 10.9), tick(5, 3, 0.0), tick(6, 0, 99.0, "B")]
+    rows += [tick(7, 1440, 99.5), tick(7, 1440, 99.5), tick(8, 1441, 0.5)]
+    found = breakouts.range_breakouts(spark.createDataFrame(rows, TICKS), spark.createDataFrame(old + new + odd, DAILY_BARS))
+    got = sorted((r["seq"], r["side"], r["passed_price"], r["bars"]) for r in found.collect())
+    assert got == [(2, "high", 20.0, 2), (4, "low", 11.0, 2), (7, "high", 99.0, 2)]
+
+
 def _payload(fetch_id, run_id, records):
     return fetch_id, run_id, 0, "A", T0, "A", records, len(records), None, None
 

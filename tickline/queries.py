@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tickline import session
 from tickline.operators import (
-    alerts, bars, baselines, correlations, envelopes, loads, matching, notifications, patterns, profile, quotes, reviews,
-    rollups, signals, summaries, ticks,
+    alerts, bars, baselines, breakouts, correlations, envelopes, loads, matching, notifications, patterns, profile, quotes,
+    reviews, rollups, signals, summaries, ticks,
 )
 from tickline.plans import reports, tables
 from tickline.plans.loads import run_backfill, run_bar_load, run_validated_load
@@ -540,6 +540,12 @@ def return_correlations(spark, root):
     return correlations.return_correlations(_bars(spark, root))
 
 
+def range_breakouts(spark, root, past_days: int = 365):
+    """The first tick of each symbol and day outside the price range of the year before."""
+    _prep(spark)
+    return breakouts.range_breakouts(_ticks(spark, root), _bars(spark, root), past_days)
+
+
 # ------------------------------------------------------- table upkeep
 
 
