@@ -77,6 +77,18 @@ def test_cards_and_addresses():
     assert len(pii.base_spans(text)) == 5
 
 
+def test_every_kind_is_counted_by_itself(spark):
+    # Invented identifiers; the card number is a public test number.
+    parts = ["ann@example.org", "10.2.3.4", "4111 1111 1111 1111", "+1 (743) 555-3824"]
+    wanted = [(0, 0, 0, 0), (1, 0, 0, 0), (0, 1, 0, 0), (0, 0, 1, 0), (0, 0, 0, 1), (3, 1, 0, 2), (0, 2, 4, 1)]
+    rows = [(i, " / ".join(part for part, n in zip(parts, counts) for _ in range(n))) for i, counts in enumerate(wanted)]
+    found = {r.doc_id: r for r in pii.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for _, r in sorted(found.items())] == wanted
+    for i, text in rows:
+        listed = ",".join(f"{list(RULES)[kind]}:{start}:{stop}" for kind, start, stop in plain_spans(text))
+        assert found[i].base_sha256 == sha256(listed.encode()).hexdigest()
+
+
 def test_context_finds_numbers_the_rules_miss(spark):
     # Invented phone numbers.
     rows = [(i, f"please call me at +1 743 555 {3000 + i} after lunch") for i in range(20)]

@@ -193,6 +193,10 @@ def trusted_values(values: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     return found
 
 
+def _count(spans: Column, kind: int) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def _listed(spans: Column) -> Column:
     names = F.array(*map(F.lit, KINDS))
     text = F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["stop"]))
@@ -216,9 +220,7 @@ def personal_data(documents: DataFrame) -> DataFrame:
     span = F.struct("kind", "start", "stop")
     added = values.filter("not seed").join(trusted, ["kind", "value"]).groupBy("row").agg(F.collect_list(span).alias("added"))
     rows = rows.join(added, "row", "left").withColumn("added", F.coalesce("added", F.array().cast(f"array<struct<{_SPAN}>>")))
-    counts = [
-        F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)
-    ]
+    counts = [_count(F.col("base"), kind).alias(f"n_{name}") for kind, name in enumerate(KINDS)]
     return rows.select(
         "doc_id",
         *counts,
