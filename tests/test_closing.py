@@ -4,6 +4,7 @@ micro-batches, and unharmed by a restart or a batch that runs twice."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 import pyarrow as pa
@@ -68,7 +69,11 @@ def land(days: list[list[tuple]], folder: str, files_per_day: int, first: int =
         for part in range(files_per_day):
             columns = zip(*rows[part * step : (part + 1) * step])
             table = pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
-            pq.write_table(table, f"{folder}/day-{d}-{part}.parquet")
+            path = f"{folder}/day-{d}-{part}.parquet"
+            pq.write_table(table, path)
+            # A stream reads files by their time, which can be the same for files written in quick succession.
+            landed = (T0 + dt.timedelta(hours=d, minutes=part)).timestamp()
+            os.utime(path, (landed, landed))
 
 
 def same(found, expected):
