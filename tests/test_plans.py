@@ -84,3 +84,8 @@ def test_sliced_signals_read_the_ticks_once(spark, root):
         # Every other use of the ticks reads the shuffled rows again.
         once = final.count("FileScan parquet") == 1 and "ReusedExchange" in final
         assert "Union" in final and once, job
+
+
+def test_signals_of_counted_ticks_shuffle_them_once(spark, root):
+    for job in (jobs.price_anomalies, jobs.trailing_stats, jobs.price_changed):
+        assert plan(job(spark, root)).count("Exchange") == 1, job

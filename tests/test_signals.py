@@ -170,6 +170,28 @@ def test_busy_symbols_get_narrower_slices(spark, sample, monkeypatch):
     )
 
 
+@pytest.mark.parametrize("often", [40, 400])
+def test_copies_at_the_edges_of_slices(spark, monkeypatch, often):
+    """Ticks delivered again count once, in their own slice and in the frames of the next."""
+    rng, start = random.Random(3), dt.datetime(2026, 2, 2)
+    rows = [(i, start + dt.timedelta(minutes=i), "HOT" if i % 4 else "B", rng.choice([9.0, 10.0, 11.0, 30.0]), i % 7, 0.0) for i in range(1200)]
+    rows += rows[::3] + [rows[599]] * often + [rows[58]] * 3  # the last ticks of two hours among them
+    df = spark.createDataFrame(rows, TICKS)
+    monkeypatch.setattr(signals, "TARGET_SLICE_ROWS", 150)
+    widths = signals.planned_widths(df, None)
+    assert {r["slice_width"] for r in widths.collect()} <= {3600, 300}
+    assert signals.few_copies(widths) == (often < 150)
+    trailing = {r["seq"]: r for r in signals.trailing_stats(df, 60).collect()}
+    changed = {r["seq"]: r["prev_price"] for r in signals.price_changed(df).collect()}
+    assert signals.trailing_stats(df, 60).count() == len(trailing) == 1200
+    for seq_rows in _by_symbol(rows).values():
+        for i, r in enumerate(seq_rows):
+            frame = seq_rows[max(0, i - 60): i + 1]
+            assert trailing[r[0]]["frame_rows"] == len(frame)
+            assert trailing[r[0]]["total_volume"] == sum(x[4] for x in frame)
+            assert changed[r[0]] == (seq_rows[i - 1][3] if i else None)
+
+
 def test_a_stray_timestamp_does_not_widen_slices(spark):
     ticks = spark.range(5000).selectExpr("'A' AS symbol", "timestamp_seconds(1770000000 + id % 3600) AS timestamp")
     stray = spark.sql("SELECT 'A' AS symbol, timestamp_seconds(5) AS timestamp")

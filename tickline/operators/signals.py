price_anomalies: shuffle the ticks once

Symptom: price_anomalies shuffled every tick twice, first to drop copies and then to group each symbol's time slices.
Evidence: over 2.02 million ticks (0.03 GB) it wrote 102 MB of shuffle data and read 148 MB; the two shuffles of all ticks wrote 49 and 45 MB.
Fix: ticks go straight to their time slice, where copies lie side by side once sorted and are dropped in passing. If a tick may have more copies than a slice should hold rows, copies are still dropped before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 521 -> 486 s, shuffle 0.99 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.50 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 269 -> 84 MB; at 6 GB of input CPU 2016 -> 1746 s, shuffle 5.88 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 3.04 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 571 -> 235 MB; with hot keys, at 1 GB of input CPU 498 -> 431 s, shuffle 0.99 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.49 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 269 -> 201 MB.

@@ -9,16 +9,18 @@ a *halo*: copies of exactly the ticks from earlier slices that its frames
 reach back to. Windows then run per ``(symbol, slice)``; results are exact,
 and no task holds more than one slice of one symbol plus ``n`` halo rows.
 
-Copies of a tick are dropped with a map-side partial aggregate before any
-shuffle; the unique ticks are then clustered by ``(symbol, slice)``. The halo
-comes from the same clustered ticks, so they are read once: the last ``n`` of
-each slice are gathered, and a window over slices, not ticks, picks the last
-``n`` of them before each slice.
+The ticks are shuffled once, by ``(symbol, slice)``. Copies of a tick meet there
+and lie side by side once the slice is sorted for its frames, so they are dropped
+in passing. Only where one tick may have more copies than a slice should hold rows
+are copies dropped before, with a map-side partial aggregate. The halo comes from
+the same clustered ticks, so they are read once: the last ``n`` of each slice are
+gathered, and a window over slices, not ticks, picks the last ``n`` of them before
+each slice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickline.session import bounded_broadcast, checkpoint_root
@@ -43,6 +45,9 @@ def slice_widths(ticks: DataFrame, target_rows: int | None = None, min_width: in
     A busy symbol gets narrow slices and so spreads over many tasks; a quiet
     one keeps day slices and needs few halo copies. The table has one row per
     symbol and comes from a partial aggregate, so it is cheap to build.
+
+    ``crowded`` marks symbols with more than ``target_rows`` in one hour. Copies
+    of a tick share its hour, so no tick of another symbol has more copies.
     """
     target_rows = TARGET_SLICE_ROWS if target_rows is None else target_rows
     secs = F.unix_seconds("timestamp")
@@ -55,7 +60,7 @@ def slice_widths(ticks: DataFrame, target_rows: int | None = None, min_width: in
         width = F.when(rate * w <= target_rows, F.lit(w)).otherwise(width)
     # A symbol whose whole history fits one slice needs no slicing at all.
     width = F.when(F.col("n") <= target_rows, F.lit(WHOLE_TIMELINE)).otherwise(width)
-    return stats.select("symbol", width.cast("bigint").alias("slice_width"))
+    return stats.select("symbol", width.cast("bigint").alias("slice_width"), (F.col("busiest") > target_rows).alias("crowded"))
 
 
 def planned_widths(
@@ -80,7 +85,7 @@ def with_slice(ticks: DataFrame, widths: int | DataFrame = DAY_SECONDS) -> DataF
     symbol). ``widths`` is one width for every symbol, or a per-symbol table
     from :func:`slice_widths`, joined as a size-checked broadcast."""
     if isinstance(widths, DataFrame):
-        sized = ticks.join(bounded_broadcast(widths), "symbol")
+        sized = ticks.join(bounded_broadcast(widths.select("symbol", "slice_width")), "symbol")
     elif widths == WHOLE_TIMELINE:
         return ticks.withColumns({"slice_width": F.lit(widths), "slice": F.lit(0).cast("bigint")})
     else:
@@ -101,13 +106,25 @@ def distinct_ticks(ticks: DataFrame, widths: int | DataFrame = DAY_SECONDS) -> D
     return with_slice(ticks, widths).dropDuplicates(["symbol", "slice", "seq"]).repartition("symbol", "slice")
 
 
+def few_copies(widths: int | DataFrame) -> bool:
+    """Whether the ticks were counted and no tick has more copies than a slice should hold rows."""
+    return isinstance(widths, DataFrame) and widths.where("crowded").isEmpty()
+
+
+def without_copies(rows: DataFrame, order: WindowSpec) -> DataFrame:
+    """Drops every tick that follows a copy of itself in ``order``, which must sort by time and ``seq``."""
+    again = F.lag("seq").over(order).eqNullSafe(F.col("seq")) & F.lag("timestamp").over(order).eqNullSafe(F.col("timestamp"))
+    return rows.withColumn("again", again).where(~F.col("again")).drop("again")
+
+
 def halo_rows(own: DataFrame, n: int) -> DataFrame:
-    """For every ``(symbol, slice)``, copies of the symbol's last ``n`` ticks before it.
+    """For every ``(symbol, slice)``, the symbol's last ``n`` different ticks before it.
 
     They lie in the ``n`` slices before it, among the last ``n`` ticks of each.
     """
     from_end = Window.partitionBy("symbol", "slice").orderBy(F.desc("timestamp"), F.desc("seq"))
-    last = own.withColumn("from_end", F.row_number().over(from_end)).where(F.col("from_end") <= n)
+    last = own.withColumn("from_end", F.dense_rank().over(from_end)).where(F.col("from_end") <= n)
+    last = without_copies(last, from_end)
     tick = F.struct("timestamp", "seq", *[c for c in own.columns if c not in ("symbol", "slice", "timestamp", "seq")])
     tails = last.groupBy("symbol", "slice").agg(F.sort_array(F.collect_list(tick)).alias("tail"))
     earlier = Window.partitionBy("symbol").orderBy("slice").rowsBetween(-n, -1)
@@ -121,10 +138,15 @@ def framed(ticks: DataFrame, n: int, slice_seconds: int | None, values: list[str
     their ``n``-tick frames need, clustered by ``(symbol, slice)``.
     ``slice_seconds=None`` picks a width per symbol from its tick density."""
     widths = planned_widths(ticks, slice_seconds)
-    own = distinct_ticks(ticks.select("symbol", "timestamp", "seq", *values), widths).drop("slice_width")
+    ticks = ticks.select("symbol", "timestamp", "seq", *values)
     if not isinstance(widths, DataFrame) and widths == WHOLE_TIMELINE:
-        return own.withColumn("own", F.lit(True))
-    return own.withColumn("own", F.lit(True)).unionByName(halo_rows(own, n).withColumn("own", F.lit(False)))
+        return without_copies(with_slice(ticks, widths).withColumn("own", F.lit(True)), _order())
+    if few_copies(widths):
+        own = with_slice(ticks, widths).repartition("symbol", "slice").drop("slice_width")
+    else:
+        own = distinct_ticks(ticks, widths).drop("slice_width")
+    halo = halo_rows(own, n).withColumn("own", F.lit(False))
+    return without_copies(own.withColumn("own", F.lit(True)).unionByName(halo), _order())
 
 
 def _order(*extra) -> Window:
