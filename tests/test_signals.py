@@ -192,6 +192,19 @@ def test_copies_at_the_edges_of_slices(spark, monkeypatch, often):
             assert changed[r[0]] == (seq_rows[i - 1][3] if i else None)
 
 
+def test_only_symbols_larger_than_a_slice_are_sliced(spark, monkeypatch):
+    start = dt.datetime(2026, 2, 2)
+    rows = [(i, start + dt.timedelta(minutes=i), ("HOT", "HOT", "q", None)[i % 4], float(i % 9), 1, 0.0) for i in range(800)]
+    rows.append((800, dt.datetime(1969, 12, 1), "q", 5.0, 1, 0.0))
+    df = spark.createDataFrame(rows, TICKS)
+    monkeypatch.setattr(signals, "TARGET_SLICE_ROWS", 500)  # fewer than all ticks, more than any symbol has
+    assert signals.planned_widths(df, None) == signals.WHOLE_TIMELINE
+    monkeypatch.setattr(signals, "TARGET_SLICE_ROWS", 300)
+    assert [r["symbol"] for r in signals.planned_widths(df, None).collect()] == ["HOT"]
+    found = {r["seq"]: r["frame_rows"] for r in signals.trailing_stats(df, 60).collect()}
+    assert found == {r[0]: min(i, 60) + 1 for seq_rows in _by_symbol(rows).values() for i, r in enumerate(seq_rows)}
+
+
 def test_a_stray_timestamp_does_not_widen_slices(spark):
     ticks = spark.range(5000).selectExpr("'A' AS symbol", "timestamp_seconds(1770000000 + id % 3600) AS timestamp")
     stray = spark.sql("SELECT 'A' AS symbol, timestamp_seconds(5) AS timestamp")

trailing_stats: cut only symbols larger than a time slice

Symptom: once a table held more than two million ticks, trailing_stats read the shuffled ticks of every symbol a second time to look for earlier ticks across slice edges, and joined a width for every symbol.
Evidence: over 20.2 million ticks (0.25 GB), with one symbol above two million, it wrote 548 MB of shuffle data and read 1,040 MB; before ticks were shuffled only once it was 1,249 and 1,786 MB.
Fix: the table of slice widths lists only symbols with more ticks than a slice may hold, so it stays small with any number of symbols. All others keep their history whole and are read once; without any large symbol there are no slices at all. In return, ticks are scanned once more where large and small symbols stand side by side. Ticks without a symbol are now kept in large tables as in small ones.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 589 -> 435 s, shuffle 1.22 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.55 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 84 MB; at 6 GB of input CPU 2031 -> 1558 s, shuffle 7.25 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 3.37 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 638 -> 268 MB; with hot keys, at 1 GB of input CPU 510 -> 446 s, shuffle 1.21 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.54 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -15,7 +15,7 @@ in passing. Only where one tick may have more copies than a slice should hold ro
 are copies dropped before, with a map-side partial aggregate. The halo comes from
 the same clustered ticks, so they are read once: the last ``n`` of each slice are
 gathered, and a window over slices, not ticks, picks the last ``n`` of them before
-each slice.
+each slice. Symbols whose whole history fits a slice are kept apart and need no halo.
 """
 
 from __future__ import annotations
@@ -66,33 +66,37 @@ def slice_widths(ticks: DataFrame, target_rows: int | None = None, min_width: in
 def planned_widths(
     ticks: DataFrame, slice_seconds: int | None, min_width: int = 0, target_rows: int | None = None
 ) -> int | DataFrame:
-    """The slice widths to use: ``slice_seconds`` when given; otherwise the
-    per-symbol table, saved once to the checkpoint folder.
+    """The slice widths to use: ``slice_seconds`` when given; otherwise a table of
+    the symbols with more ticks than one slice may hold, saved once to the
+    checkpoint folder. It stays small however many symbols there are.
 
-    A table that holds no more rows than one slice may needs no slices. Its size
-    comes from the files' footers, so this reads no ticks.
+    Without such a symbol there are no slices. A table that holds no more rows
+    than one slice may has none; its size comes from the files' footers, so this
+    reads no ticks.
     """
     if slice_seconds is not None:
         return slice_seconds
     if ticks.count() <= (TARGET_SLICE_ROWS if target_rows is None else target_rows):
         return WHOLE_TIMELINE
     checkpoint_root(ticks.sparkSession)
-    return slice_widths(ticks, target_rows, min_width).checkpoint()
+    widths = slice_widths(ticks, target_rows, min_width).where(F.col("slice_width") < WHOLE_TIMELINE).checkpoint()
+    return WHOLE_TIMELINE if widths.isEmpty() else widths
 
 
 def with_slice(ticks: DataFrame, widths: int | DataFrame = DAY_SECONDS) -> DataFrame:
     """Adds ``slice_width`` and ``slice`` (the tick's slice number within its
     symbol). ``widths`` is one width for every symbol, or a per-symbol table
-    from :func:`slice_widths`, joined as a size-checked broadcast."""
+    from :func:`planned_widths`, joined as a size-checked broadcast; symbols
+    that it leaves out have one slice."""
     if isinstance(widths, DataFrame):
-        sized = ticks.join(bounded_broadcast(widths.select("symbol", "slice_width")), "symbol")
+        sized = ticks.join(bounded_broadcast(widths.select("symbol", "slice_width")), "symbol", "left")
+        sized = sized.withColumn("slice_width", F.coalesce("slice_width", F.lit(WHOLE_TIMELINE)))
     elif widths == WHOLE_TIMELINE:
         return ticks.withColumns({"slice_width": F.lit(widths), "slice": F.lit(0).cast("bigint")})
     else:
         sized = ticks.withColumn("slice_width", F.lit(widths).cast("bigint"))
-    return sized.withColumn(
-        "slice", F.floor(F.unix_seconds("timestamp") / F.col("slice_width")).cast("bigint")
-    )
+    number = F.floor(F.unix_seconds("timestamp") / F.col("slice_width")).cast("bigint")
+    return sized.withColumn("slice", F.when(F.col("slice_width") < WHOLE_TIMELINE, number).otherwise(0))
 
 
 def distinct_ticks(ticks: DataFrame, widths: int | DataFrame = DAY_SECONDS) -> DataFrame:
@@ -141,12 +145,17 @@ def framed(ticks: DataFrame, n: int, slice_seconds: int | None, values: list[str
     ticks = ticks.select("symbol", "timestamp", "seq", *values)
     if not isinstance(widths, DataFrame) and widths == WHOLE_TIMELINE:
         return without_copies(with_slice(ticks, widths).withColumn("own", F.lit(True)), _order())
-    if few_copies(widths):
-        own = with_slice(ticks, widths).repartition("symbol", "slice").drop("slice_width")
-    else:
-        own = distinct_ticks(ticks, widths).drop("slice_width")
+    rows = with_slice(ticks, widths)
+    sliced = rows.where(F.col("slice_width") < WHOLE_TIMELINE)
+    if not few_copies(widths):
+        sliced = sliced.dropDuplicates(["symbol", "slice", "seq"])
+    own = sliced.drop("slice_width").repartition("symbol", "slice")
     halo = halo_rows(own, n).withColumn("own", F.lit(False))
-    return without_copies(own.withColumn("own", F.lit(True)).unionByName(halo), _order())
+    found = own.withColumn("own", F.lit(True)).unionByName(halo)
+    if isinstance(widths, DataFrame):
+        whole = rows.where(F.col("slice_width") == WHOLE_TIMELINE).drop("slice_width").repartition("symbol", "slice")
+        found = found.unionByName(whole.withColumn("own", F.lit(True)))
+    return without_copies(found, _order())
 
 
 def _order(*extra) -> Window:
