@@ -14,7 +14,7 @@ import re
 import pytest
 
 import tickline.queries as jobs
-from tickline.operators import signals
+from tickline.operators import baselines, signals
 
 
 @pytest.fixture(scope="module")
@@ -89,3 +89,12 @@ def test_sliced_signals_read_the_ticks_once(spark, root):
 def test_signals_of_counted_ticks_shuffle_them_once(spark, root):
     for job in (jobs.price_anomalies, jobs.trailing_stats, jobs.price_changed):
         assert plan(job(spark, root)).count("Exchange") == 1, job
+
+
+@pytest.mark.parametrize("slice_rows", [1_000, 1_000_000])
+def test_adaptive_anomalies_read_and_shuffle_the_ticks_once(spark, root, monkeypatch, slice_rows):
+    monkeypatch.setattr(baselines, "SLICE_ROWS", slice_rows)
+    df = jobs.adaptive_anomalies(spark, root)
+    df.collect()
+    final = plan(df).split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1 and "ReusedExchange" in final

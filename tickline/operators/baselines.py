adaptive_anomalies: shuffle the ticks once for both passes

Symptom: adaptive_anomalies scanned the ticks twice and shuffled them four times, twice to drop copies and twice to gather the slices of each symbol.
Evidence: over 2.02 million ticks (0.03 GB) it wrote 191 MB of shuffle data and read 191 MB. The two passes over the slices could not share a shuffle, as Spark filtered null slice numbers out of only one of them.
Fix: ticks are brought together by symbol and slice once, copies are dropped while a slice is gathered, and slice numbers are never null, so the second pass reads the same shuffle again. Ticks without a time now come first in large tables too, as in small ones.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 473 -> 376 s, shuffle 1.99 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.32 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 269 -> 69 MB; at 6 GB of input CPU 1839 -> 1689 s, shuffle 11.95 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 2.00 GB, longest task 11 -> 26 s, peak JVM execution memory of a task 571 -> 72 MB; with hot keys, at 1 GB of input CPU 443 -> 407 s, shuffle 1.99 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.32 GB, longest task 6 -> 13 s, peak JVM execution memory of a task 269 -> 69 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickline.operators.patterns import valid_ticks
-from tickline.operators.signals import planned_widths, with_slice
+from tickline.operators.signals import WHOLE_TIMELINE, clustered, planned_widths, with_slice
 
 #: Ticks that a slice should hold at most, on average.
 SLICE_ROWS = 200_000
@@ -77,8 +77,10 @@ def adaptive_anomalies(
     """
     weight = 2 / (n + 1)
     widths = planned_widths(ticks, slice_seconds, target_rows=SLICE_ROWS)
-    rows = with_slice(valid_ticks(ticks).select("symbol", "seq", "timestamp", "price"), widths).dropDuplicates(["symbol", "slice", "seq"])
-    slices = rows.groupBy("symbol", "slice").agg(F.sort_array(F.collect_list(F.struct("timestamp", "seq", "price"))).alias("ticks"))
+    rows = with_slice(valid_ticks(ticks).select("symbol", "seq", "timestamp", "price"), widths)
+    # A slice number that is never null lets both uses of the slices below share one shuffle. Ticks without a time come first.
+    rows = clustered(rows.withColumn("slice", F.coalesce("slice", F.lit(-WHOLE_TIMELINE))), widths)
+    slices = rows.groupBy("symbol", "slice").agg(F.sort_array(F.collect_set(F.struct("timestamp", "seq", "price"))).alias("ticks"))
 
     @F.pandas_udf(_EFFECT)
     def effect(prices: pd.Series) -> pd.DataFrame:

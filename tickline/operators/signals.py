@@ -115,6 +115,16 @@ def few_copies(widths: int | DataFrame) -> bool:
     return isinstance(widths, DataFrame) and widths.where("crowded").isEmpty()
 
 
+def clustered(sliced: DataFrame, widths: int | DataFrame) -> DataFrame:
+    """Ticks of :func:`with_slice` brought together by symbol and slice. Their copies
+    come along, unless a tick may have so many that they would fill a task."""
+    if not isinstance(widths, DataFrame) and widths == WHOLE_TIMELINE:
+        return sliced.repartition("symbol")
+    if not few_copies(widths):
+        sliced = sliced.dropDuplicates(["symbol", "slice", "seq"])
+    return sliced.repartition("symbol", "slice")
+
+
 def without_copies(rows: DataFrame, order: WindowSpec) -> DataFrame:
     """Drops every tick that follows a copy of itself in ``order``, which must sort by time and ``seq``."""
     again = F.lag("seq").over(order).eqNullSafe(F.col("seq")) & F.lag("timestamp").over(order).eqNullSafe(F.col("timestamp"))
@@ -146,10 +156,7 @@ def framed(ticks: DataFrame, n: int, slice_seconds: int | None, values: list[str
     if not isinstance(widths, DataFrame) and widths == WHOLE_TIMELINE:
         return without_copies(with_slice(ticks, widths).withColumn("own", F.lit(True)), _order())
     rows = with_slice(ticks, widths)
-    sliced = rows.where(F.col("slice_width") < WHOLE_TIMELINE)
-    if not few_copies(widths):
-        sliced = sliced.dropDuplicates(["symbol", "slice", "seq"])
-    own = sliced.drop("slice_width").repartition("symbol", "slice")
+    own = clustered(rows.where(F.col("slice_width") < WHOLE_TIMELINE), widths).drop("slice_width")
     halo = halo_rows(own, n).withColumn("own", F.lit(False))
     found = own.withColumn("own", F.lit(True)).unionByName(halo)
     if isinstance(widths, DataFrame):
